@@ -1,31 +1,43 @@
-"""Numeric parsing of id text."""
+"""Numeric reading of id text."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedsmith.functions.text import col_of
+from feedsmith.functions.text import col_of, strip_text
 
 # Wide enough for any BIGINT and nine decimal places, so '7', '7.0' and '7e0' compare equal
 # while '7.5' stays apart.
 NUMBER_TYPE = "decimal(38,9)"
 
+# A decimal or scientific-notation number such as '7', '-7', '7.0', '.5', '7.' or '7e0'.
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def is_number(c: Column | str) -> Column:
+    """True when the text, with white space around it ignored, is a decimal or
+    scientific-notation number; false for null."""
+    return F.coalesce(strip_text(c).rlike(NUMBER_PATTERN), F.lit(False))
+
 
 def to_number(c: Column | str) -> Column:
-    """Text read as a number: surrounding white space ignored, decimal or scientific notation
-    accepted, null for anything else (empty, prefixed, words)."""
-    return col_of(c).cast("string").try_cast(NUMBER_TYPE)
+    """The text read as a number, or null when it is not one (empty, prefixed, words)."""
+    text = strip_text(c)
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast(NUMBER_TYPE))
 
 
 def to_whole_id(c: Column | str) -> Column:
-    """A BIGINT id when the text is a whole number that fits BIGINT, else null."""
-    number = to_number(c)
-    return F.when(number == F.floor(number), number.try_cast("bigint"))
-
+    """A BIGINT id when the text is a whole number that fits BIGINT, else null.
 
-def is_number(c: Column | str) -> Column:
-    return to_number(c).isNotNull()
+    Wholeness is checked on both the decimal and the double reading, so a fraction beyond the
+    decimal's nine places ('7.0000000001') is not taken for a whole number.
+    """
+    text = strip_text(c)
+    number = to_number(c)
+    approx = text.try_cast("double")
+    whole = (number == F.floor(number)) & (approx == F.floor(approx))
+    return F.when(whole, number.try_cast("bigint"))
 
 
 def to_nullable_int(c: Column | str) -> Column:
