@@ -63,3 +63,12 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
             f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder shared by all executors"
         )
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` as Parquet to a new folder under the shared checkpoint folder and read it
+    back: one job, and later jobs start from the written table instead of the whole lineage."""
+    spark = df.sparkSession
+    path = shared_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
