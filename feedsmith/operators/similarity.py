@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsmith.functions.similarity import lcs_length, min_lcs_column, min_lcs_for, score_from_lcs
-from feedsmith.operators.joins import key_join
+from feedsmith.operators.joins import BROADCAST_MAX_ROWS, DEFAULT_BROADCAST_MAX_ROWS, key_join
+from feedsmith.session import conf_int
 from feedsmith.session import materialize
 
 PAD_START = "\u0002"
@@ -68,11 +69,16 @@ def _choose_q(lengths: list[int], threshold: int, approximate: bool, gram: int |
     raise ValueError(f"q = {gram} gives no overlap guarantee at threshold {threshold}")
 
 
-def _tokens(name: F.Column, q: int) -> F.Column:
-    """Occurrence-numbered q-grams of the padded name."""
+def _grams(name: F.Column, q: int) -> F.Column:
+    """The q-grams of the name padded with q-1 start and end marks."""
     padded = F.concat(F.lit(PAD_START * (q - 1)), name, F.lit(PAD_END * (q - 1)))
     count = F.length(padded) - F.lit(q - 1)
-    grams = F.transform(F.sequence(F.lit(1), count), lambda i: F.substr(padded, i, F.lit(q)))
+    return F.transform(F.sequence(F.lit(1), count), lambda i: F.substr(padded, i, F.lit(q)))
+
+
+def _numbered(grams: F.Column) -> F.Column:
+    """Each gram tagged with how often it occurred before, so multisets compare as sets.
+    ``grams`` must be a column reference, so the array is built once per name."""
     return F.transform(
         grams,
         lambda g, i: F.concat(
@@ -81,25 +87,39 @@ def _tokens(name: F.Column, q: int) -> F.Column:
     )
 
 
-def _indexed_prefixes(strings: DataFrame, threshold: int, approximate: bool, gram: int | None) -> tuple[int, DataFrame]:
-    """q and (id, len, in_left, in_right, tok, pos) for the prefix tokens of every distinct
-    string; ``pos`` is the token's 1-based rank in the rarest-first order."""
+def _indexed_prefixes(strings: DataFrame, threshold: int, approximate: bool, gram: int | None) -> tuple[int, DataFrame, dict]:
+    """q, (id, len, in_left, in_right, tok, pos) for the prefix tokens of every distinct string
+    (``pos`` is the token's 1-based rank in the rarest-first order), and row counts derived
+    from per-length statistics: strings, tokens, and prefix rows on each side."""
     spark = strings.sparkSession
-    lengths = [r[0] for r in strings.select("len").distinct().collect()]
-    q, table = _choose_q(lengths, threshold, approximate, gram)
+    stats = strings.groupBy("len").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("in_left").alias("nl"), F.count_if("in_right").alias("nr")
+    ).collect()
+    q, table = _choose_q([r["len"] for r in stats], threshold, approximate, gram)
+    sizes = {
+        "strings": sum(r["n"] for r in stats),
+        "tokens": sum(r["n"] * (r["len"] + q - 1) for r in stats),
+        "left_prefix": sum(r["nl"] * table[r["len"]] for r in stats),
+        "right_prefix": sum(r["nr"] * table[r["len"]] for r in stats),
+    }
+    max_rows = conf_int(spark, BROADCAST_MAX_ROWS, DEFAULT_BROADCAST_MAX_ROWS)
     prefix = spark.createDataFrame([(n, p) for n, p in table.items()], "len int, plen int")
     # One row per distinct name length, built on the driver: its size is known.
     sized = key_join(strings, prefix, "len", "inner", null_safe=False, broadcast=True).filter(F.col("plen") > 0)
-    exploded = sized.select("id", "len", "in_left", "in_right", "plen", F.explode(_tokens(F.col("s"), q)).alias("tok"))
+    exploded = sized.withColumn("_grams", _grams(F.col("s"), q)).select(
+        "id", "len", "in_left", "in_right", "plen", F.explode(_numbered(F.col("_grams"))).alias("tok")
+    )
     frequency = exploded.groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
-    ranked = key_join(exploded, frequency, "tok", "inner", null_safe=False)
+    # There are at most as many distinct tokens as tokens.
+    ranked = key_join(exploded, frequency, "tok", "inner", null_safe=False, broadcast=sizes["tokens"] <= max_rows or None)
     ordered = ranked.groupBy("id", "len", "in_left", "in_right", "plen").agg(
         F.sort_array(F.collect_list(F.struct("df", "tok"))).alias("ordered")
     )
     kept = ordered.select(
         "id", "len", "in_left", "in_right", F.posexplode(F.slice("ordered", F.lit(1), F.col("plen"))).alias("i", "e")
     )
-    return q, kept.select("id", "len", "in_left", "in_right", F.col("e.tok").alias("tok"), (F.col("i") + 1).alias("pos"))
+    rows = kept.select("id", "len", "in_left", "in_right", F.col("e.tok").alias("tok"), (F.col("i") + 1).alias("pos"))
+    return q, rows, {k: v <= max_rows for k, v in sizes.items()}
 
 
 def overlap_bound_column(q: int, threshold: int, total_length: F.Column) -> F.Column:
@@ -137,11 +157,11 @@ def similar_pairs(
     strings = materialize(
         strings.withColumn("len", F.length("s")).withColumn("id", F.monotonically_increasing_id()), "similarity-names"
     )
-    q, prefixes = _indexed_prefixes(strings, threshold, approximate, gram)
+    q, prefixes, small = _indexed_prefixes(strings, threshold, approximate, gram)
     prefixes = materialize(prefixes, "similarity-prefixes")
     lp = prefixes.filter("in_left").select(F.col("id").alias("ia"), F.col("len").alias("la"), "tok", F.col("pos").alias("pa"))
     rp = prefixes.filter("in_right").select(F.col("id").alias("ib"), F.col("len").alias("lb"), "tok", F.col("pos").alias("pb"))
-    shared = key_join(lp, rp, "tok", "inner", null_safe=False)
+    shared = key_join(lp, rp, "tok", "inner", null_safe=False, broadcast=small["right_prefix"] or None)
     total = F.col("la") + F.col("lb")
     needed = min_lcs_column(threshold, total)
     bound = overlap_bound_column(q, threshold, total)
@@ -154,8 +174,9 @@ def similar_pairs(
     if self_join:
         candidates = candidates.filter(F.col("ia") != F.col("ib"))
     names = strings.select("id", "s")
-    with_a = key_join(candidates, names.select(F.col("id").alias("ia"), F.col("s").alias("a")), "ia", "inner", null_safe=False)
-    with_b = key_join(with_a, names.select(F.col("id").alias("ib"), F.col("s").alias("b")), "ib", "inner", null_safe=False)
+    known = small["strings"] or None
+    with_a = key_join(candidates, names.select(F.col("id").alias("ia"), F.col("s").alias("a")), "ia", "inner", null_safe=False, broadcast=known)
+    with_b = key_join(with_a, names.select(F.col("id").alias("ib"), F.col("s").alias("b")), "ib", "inner", null_safe=False, broadcast=known)
     if self_join:
         with_b = with_b.filter(F.col("a") < F.col("b"))
     plausible = with_b.filter(F.levenshtein("a", "b") <= total - F.lit(2) * needed)
