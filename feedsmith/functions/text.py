@@ -58,3 +58,8 @@ def na_to_null(c: Column | str, tokens: list[str] | None = None) -> Column:
 def is_blank(c: Column | str) -> Column:
     """True when the text is null or only white space."""
     return F.coalesce(F.length(strip_text(c)) == 0, F.lit(True))
+
+
+def to_join_key(c: Column | str) -> Column:
+    """Text form of a key column, so a column that is null on every row still joins to text."""
+    return col_of(c).cast("string")

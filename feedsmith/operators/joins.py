@@ -162,3 +162,24 @@ def dictionary(lookup: DataFrame, key: str, value: str, order_by: str | None = N
 def exclude_known(feed: DataFrame, feed_key: str, known: DataFrame, known_key: str) -> DataFrame:
     """Rows of ``feed`` whose key is not among ``known``; null keys are kept and nothing is deduplicated."""
     return key_join(feed, known.select(quoted(known_key)), [(feed_key, known_key)], "left_anti", null_safe=False)
+
+
+def encode_join(feed: DataFrame, lookup: DataFrame, column: str, id_name: str, lookup_id: str = "id", lookup_name: str = "name") -> DataFrame:
+    """Replace ``column`` by ``id_name`` from an exact left join on the lookup's names; a name
+    held by several lookup rows multiplies feed rows, a miss gives a null id."""
+    from feedsmith.operators.columns import drop_if_present
+
+    feed = drop_if_present(feed, [id_name]).withColumn(column, quoted(column).cast("string"))
+    ids = lookup.select(quoted(lookup_id).cast("bigint").alias(id_name), quoted(lookup_name))
+    return drop_if_present(lookup_join(feed, ids, column, lookup_name), [column])
+
+
+def dictionary_lookup(
+    feed: DataFrame, lookup: DataFrame, column: str, id_name: str, lookup_id: str = "id", lookup_name: str = "name", order_by: str | None = None
+) -> DataFrame:
+    """Add ``id_name``: one id per name (the last lookup row by ``order_by``, else the largest
+    id), so the feed's row count holds."""
+    one = dictionary(lookup, lookup_name, lookup_id, order_by).select(
+        quoted(lookup_name).alias("_fs_name"), quoted(lookup_id).alias(id_name)
+    )
+    return key_join(feed, one, [(column, "_fs_name")], "left", null_safe=True)

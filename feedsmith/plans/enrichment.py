@@ -21,6 +21,7 @@ from feedsmith.operators.columns import (
     quoted,
     require_columns,
 )
+from feedsmith.operators.aggregates import unmatched_values
 from feedsmith.operators.joins import dictionary, key_join, lookup_join
 from feedsmith.plans.common import RUN_TS
 from feedsmith.sources.csv import write_csv
@@ -79,11 +80,6 @@ def _encode_industry_keeping_name(feed: DataFrame, industries: DataFrame) -> Dat
     return lookup_join(feed, lookup, "industry", "name")
 
 
-def unmatched_values(df: DataFrame, name: str, id_column: str) -> DataFrame:
-    """Distinct names that got no id; a null name is not a miss."""
-    return df.filter(quoted(name).isNotNull() & quoted(id_column).isNull()).select(quoted(name)).distinct()
-
-
 def match_sample(df: DataFrame, columns: list[str], n: int = SAMPLE_SIZE) -> DataFrame:
     """The first ``n`` distinct combinations in ascending order (nulls first), ranked from 1."""
     order = [quoted(c).asc_nulls_first() for c in columns]

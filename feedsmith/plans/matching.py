@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsmith.functions.text import normalize_name
+from feedsmith.operators.columns import quoted
 from feedsmith.operators.components import connected_components
 from feedsmith.operators.joins import key_join
 from feedsmith.operators.similarity import similar_pairs
@@ -55,6 +56,26 @@ def closest_companies(feed: DataFrame, companies: DataFrame, threshold: int = MA
     return key_join(names, best, "name_norm", "left", null_safe=False).select("name_norm", "company_id", "matched_name", "score")
 
 
+def fuzzy_lookup(
+    feed: DataFrame, lookup: DataFrame, feed_key: str, lookup_key: str, lookup_id: str, threshold: int = MATCH_THRESHOLD
+) -> DataFrame:
+    """Give each feed row the id of the lookup row whose normalized ``lookup_key`` is most
+    similar to its normalized ``feed_key`` (score >= ``threshold``, ties to the smallest id),
+    as ``matched_<lookup_id>``, with ``matched_name`` and ``match_score``; one output row per
+    feed row."""
+    names = feed.select(normalize_name(quoted(feed_key)).alias("a"))
+    known = lookup.select(
+        quoted(lookup_id).alias("_fs_id"), quoted(lookup_key).alias("matched_name"), normalize_name(quoted(lookup_key)).alias("b")
+    ).filter(F.col("b").isNotNull())
+    pairs = similar_pairs(names, known.select("b"), threshold)
+    scored = key_join(pairs, known, "b", "inner", null_safe=False)
+    best = best_match(scored, "a", "_fs_id", ["matched_name"]).select(
+        F.col("a").alias("_fs_norm"), F.col("_fs_id").alias(f"matched_{lookup_id}"), "matched_name", F.col("score").alias("match_score")
+    )
+    keyed = feed.withColumn("_fs_norm", normalize_name(quoted(feed_key)))
+    return key_join(keyed, best, "_fs_norm", "left", null_safe=False).drop("_fs_norm")
+
+
 def match_feed(feed: DataFrame, companies: DataFrame, threshold: int = MATCH_THRESHOLD) -> DataFrame:
     """Every listing with ``company_id`` replaced by its closest company's id (or null),
     plus ``matched_name`` and ``match_score``; one output row per listing."""

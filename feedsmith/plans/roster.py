@@ -61,6 +61,16 @@ def compare_summaries(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFr
     )
 
 
+def new_keys(old: DataFrame, new: DataFrame, key: str = KEY) -> DataFrame:
+    """Summaries of keys present only in the new snapshot, with all their titles."""
+    return key_join(new, old.select(key), key, "left_anti", null_safe=False)
+
+
+def changed_keys(old: DataFrame, new: DataFrame, key: str = KEY) -> DataFrame:
+    """Keys in both snapshots whose count differs or that gained titles."""
+    return compare_summaries(old, new, [key]).filter(F.col("change_type") == CHANGED)
+
+
 def diff_snapshots(old_rows: DataFrame, new_rows: DataFrame, key: str = KEY, value: str = VALUE) -> DataFrame:
     """Compare two snapshots by key: (change_type, ID, old_count, new_count, new_titles_added),
     ordered by key."""

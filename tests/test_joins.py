@@ -91,3 +91,24 @@ def test_inner_join_of_same_lineage(spark):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
     other = df.select("k", df.v.alias("w"))
     assert sorted(tuple(r) for r in key_join(df, other, "k", "inner").collect()) == [(1, "a", "a"), (2, "b", "b")]
+
+
+def test_encode_and_dictionary_lookups(spark):
+    from feedsmith.operators.joins import dictionary_lookup, encode_join
+
+    feed = spark.createDataFrame([("a", "Nursing"), ("b", None), ("c", "x")], "k string, industry string")
+    lookup = spark.createDataFrame([(1, "Nursing"), (5, "Nursing"), (9, None)], "id long, name string")
+    encoded = sorted((r.k, r.industry_id) for r in encode_join(feed, lookup, "industry", "industry_id").collect())
+    assert encoded == [("a", 1), ("a", 5), ("b", 9), ("c", None)]
+    one = sorted((r.k, r.industry_id) for r in dictionary_lookup(feed, lookup, "industry", "industry_id").collect())
+    assert one == [("a", 5), ("b", 9), ("c", None)]
+
+
+def test_keyed_aggregates(spark):
+    from feedsmith.operators.aggregates import count_by_key, distinct_pairs, has_rows, value_set_by_key
+
+    df = spark.createDataFrame([("1", "b"), ("1", ""), ("1", "a"), ("1", "b"), ("2", "")], "ID string, Title string")
+    assert {r.ID: r["count"] for r in count_by_key(df, "ID").collect()} == {"1": 4, "2": 1}
+    assert {r.ID: list(r["values"]) for r in value_set_by_key(df, "ID", "Title").collect()} == {"1": ["a", "b"], "2": []}
+    assert distinct_pairs(df, ["ID", "Title"]).count() == 4
+    assert has_rows(df).first()[0] is True and has_rows(df.limit(0)).first()[0] is False

@@ -90,3 +90,12 @@ def test_random_strings_equal_brute_force(spark, threshold):
     assert got == expected
     self_pairs = {(r.a, r.b) for r in similar_pairs(a, None, threshold).collect()}
     assert self_pairs == {(x, y) for x in left for y in left if x < y and score_of(x, y) >= threshold}
+
+
+def test_generic_fuzzy_lookup(spark):
+    from feedsmith.plans.matching import fuzzy_lookup
+
+    feed = spark.createDataFrame([("Acme  Corp.",), ("globe",), ("kitten",), (None,)], "vendor string")
+    lookup = spark.createDataFrame([(2, "ACME CORP"), (1, "acme corp"), (3, "Globex")], "vid long, vname string")
+    rows = {r.vendor: (r.matched_vid, r.match_score) for r in fuzzy_lookup(feed, lookup, "vendor", "vname", "vid").collect()}
+    assert rows == {"Acme  Corp.": (1, 95), "globe": (3, 91), "kitten": (None, None), None: (None, None)}
