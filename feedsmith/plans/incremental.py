@@ -20,6 +20,7 @@ from feedsmith.functions.stamps import run_stamp_iso
 from feedsmith.operators.columns import conform_closed, drop_required, quoted, require_columns, with_constants
 from feedsmith.operators.joins import dictionary, exclude_known, key_join
 from feedsmith.plans.common import RUN_TS
+from feedsmith.session import materialize
 from feedsmith.sources.csv import write_csv
 from feedsmith.sources.tables import read_table
 
@@ -244,8 +245,8 @@ def upsert_postings(
     New job ids are inserted and a job is replaced only by a later fetch (ties to the smallest
     job_ref, which the table keeps for that purpose). The table is partitioned by a hash bucket
     of job_id; only buckets the feed touches are read and rewritten, with dynamic partition
-    overwrite, so reruns and restarts leave one row per job. The merged rows are checkpointed to
-    the shared checkpoint folder before the overwrite, so the write never reads its own target.
+    overwrite, so reruns and restarts leave one row per job. The merged rows are first written
+    to the shared checkpoint folder, so the overwrite never reads its own target.
     """
     spark = postings.sparkSession
     data_path = f"{target_path.rstrip('/')}/data"
@@ -272,7 +273,7 @@ def upsert_postings(
     merged = candidates.groupBy("job_id").agg(
         F.min_by(F.struct(*[quoted(c) for c in columns]), order).alias("_row")
     ).select("job_id", *[F.col(f"_row.`{c}`").alias(c) for c in columns])
-    merged = merged.checkpoint(eager=True)
+    merged = materialize(merged, "postings-merge")
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -112,3 +112,20 @@ def test_keyed_aggregates(spark):
     assert {r.ID: list(r["values"]) for r in value_set_by_key(df, "ID", "Title").collect()} == {"1": ["a", "b"], "2": []}
     assert distinct_pairs(df, ["ID", "Title"]).count() == 4
     assert has_rows(df).first()[0] is True and has_rows(df.limit(0)).first()[0] is False
+
+
+@pytest.mark.parametrize("strategy", ["shuffle", "hot keys", "salted"])
+def test_enrichment_is_the_same_under_every_strategy(spark, tables_mid, strategy):
+    from feedsmith.plans.enrichment import enrich_listing_feed
+
+    expected = Counter(tuple(r) for r in enrich_listing_feed(spark, tables_mid).collect())
+    forced = dict(STRATEGIES[strategy])
+    if HOT_KEY_ROWS in forced and forced[HOT_KEY_ROWS] == 2:
+        forced[HOT_KEY_ROWS] = 40
+    with settings(spark, **forced):
+        df = enrich_listing_feed(spark, tables_mid)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        got = Counter(tuple(r) for r in df.collect())
+    assert got == expected
+    if strategy != "shuffle":
+        assert "Union" in plan
