@@ -4,13 +4,15 @@ Strategy, decided per join:
 
 1. If the lookup side has at most ``feedsmith.join.broadcastMaxRows`` rows (checked with a bounded
    ``limit(n + 1).count()``), it is broadcast: no shuffle of the feed, and hot keys cost nothing.
-2. Otherwise the feed's hot keys (more than ``feedsmith.join.hotKeyRows`` rows each; at most
-   ``MAX_HOT_KEYS`` of them, so the list is bounded) are split off. Hot feed rows join only the
-   lookup rows of hot keys, broadcast when that slice is small and salted across
-   ``feedsmith.join.saltBuckets`` tasks when it is not. The cold rest takes an ordinary shuffle
-   join, where no key is large enough to overload one task.
-
-Null keys are ordinary values for the split, so a flood of null keys is treated like any hot key.
+2. Otherwise the feed's hot keys are found: keys with more than ``feedsmith.join.hotKeyRows``
+   rows, at most ``MAX_HOT_KEYS`` of them, so the list is bounded. Each hot key gets as many salt
+   buckets as its row count needs (up to ``feedsmith.join.maxSaltBuckets``); its feed rows are
+   spread over them by a hash of the whole row, and only its lookup rows are copied to every
+   bucket. One shuffle join on (key, salt) then does the work, with no task holding more than
+   about ``hotKeyRows`` rows of one key.
+
+Null keys are ordinary values for hot-key detection, so a flood of null keys is split like any
+hot key.
 """
 
 from __future__ import annotations
@@ -20,16 +22,17 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedsmith.operators.columns import quoted
 from feedsmith.session import conf_int
 
 BROADCAST_MAX_ROWS = "feedsmith.join.broadcastMaxRows"
 HOT_KEY_ROWS = "feedsmith.join.hotKeyRows"
-SALT_BUCKETS = "feedsmith.join.saltBuckets"
+SALT_BUCKETS = "feedsmith.join.maxSaltBuckets"
 DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
 DEFAULT_HOT_KEY_ROWS = 100_000
-DEFAULT_SALT_BUCKETS = 32
+DEFAULT_SALT_BUCKETS = 4096
 MAX_HOT_KEYS = 10_000
 
 _L = "_fs_left"
@@ -65,16 +68,6 @@ def _plain_join(left: DataFrame, right: DataFrame, pairs, how: str, null_safe: b
     return joined.select(*left_cols, *right_cols)
 
 
-def _salted_join(left: DataFrame, right: DataFrame, pairs, how: str, null_safe: bool, buckets: int) -> DataFrame:
-    """Spread each key's feed rows over ``buckets`` tasks by a hash of the whole row; the lookup
-    rows of those keys are copied to every bucket."""
-    salt = "_fs_salt"
-    salted_left = left.withColumn(salt, F.pmod(F.xxhash64(*[quoted(c) for c in left.columns]), F.lit(buckets)))
-    salted_right = right.withColumn(salt, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
-    joined = _plain_join(salted_left, salted_right, pairs + [(salt, salt)], how, null_safe)
-    return joined.drop(salt)
-
-
 def key_join(
     left: DataFrame,
     right: DataFrame,
@@ -102,33 +95,37 @@ def key_join(
 
     left_keys = [lk for lk, _ in pairs]
     right_keys = [rk for _, rk in pairs]
-    hot_threshold = conf_int(spark, HOT_KEY_ROWS, DEFAULT_HOT_KEY_ROWS)
+    hot_threshold = max(1, conf_int(spark, HOT_KEY_ROWS, DEFAULT_HOT_KEY_ROWS))
+    max_buckets = max(1, conf_int(spark, SALT_BUCKETS, DEFAULT_SALT_BUCKETS))
     hot_rows = (
         left.groupBy(*[quoted(k) for k in left_keys])
         .count()
         .filter(F.col("count") > hot_threshold)
         .orderBy(F.desc("count"))
         .limit(MAX_HOT_KEYS)
-        .drop("count")
         .collect()
     )
     if not hot_rows:
         return _plain_join(left, right, pairs, how, null_safe)
 
+    salt, buckets = "_fs_salt", "_fs_buckets"
     key_schema = left.select(*[quoted(k) for k in left_keys]).schema
-    hot = spark.createDataFrame(hot_rows, schema=key_schema)
+    hot = spark.createDataFrame(
+        [(*row[:-1], min(max_buckets, -(-row[-1] // hot_threshold))) for row in hot_rows],
+        schema=key_schema.add(buckets, T.IntegerType(), False),
+    )
     same = [(k, k) for k in left_keys]
-    left_hot = _plain_join(left, F.broadcast(hot), same, "left_semi", True)
-    left_cold = _plain_join(left, F.broadcast(hot), same, "left_anti", True)
-    hot_right_names = hot.toDF(*right_keys)
-    right_hot = _plain_join(right, F.broadcast(hot_right_names), [(k, k) for k in right_keys], "left_semi", True)
-    if row_count_at_most(right_hot, max_rows):
-        hot_part = _plain_join(left_hot, F.broadcast(right_hot), pairs, how, null_safe)
-    else:
-        buckets = conf_int(spark, SALT_BUCKETS, DEFAULT_SALT_BUCKETS)
-        hot_part = _salted_join(left_hot, right_hot, pairs, how, null_safe, buckets)
-    cold_part = _plain_join(left_cold, right, pairs, how, null_safe)
-    return hot_part.unionByName(cold_part)
+    flagged = _plain_join(left, F.broadcast(hot), same, "left", True)
+    salted_left = flagged.withColumn(
+        salt, F.when(F.col(buckets).isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(*[quoted(c) for c in left.columns]), F.col(buckets)).cast("int"))
+    ).drop(buckets)
+    hot_on_right = hot.toDF(*right_keys, buckets)
+    flagged_right = _plain_join(right, F.broadcast(hot_on_right), [(k, k) for k in right_keys], "left", True)
+    salted_right = flagged_right.withColumn(
+        salt, F.explode(F.when(F.col(buckets).isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col(buckets) - 1)))
+    ).drop(buckets)
+    joined = _plain_join(salted_left, salted_right, pairs + [(salt, salt)], how, null_safe)
+    return joined.drop(salt)
 
 
 def suffix_clashes(left: DataFrame, right: DataFrame, right_keys) -> tuple[DataFrame, DataFrame]:

@@ -39,7 +39,7 @@ STRATEGIES = {
     "broadcast": {},
     "shuffle": {BROADCAST_MAX_ROWS: 1, HOT_KEY_ROWS: 1_000_000},
     "hot keys": {BROADCAST_MAX_ROWS: 1, HOT_KEY_ROWS: 2},
-    "salted": {BROADCAST_MAX_ROWS: 0, HOT_KEY_ROWS: 2},
+    "salted": {BROADCAST_MAX_ROWS: 0, HOT_KEY_ROWS: 1, "feedsmith.join.maxSaltBuckets": 3},
 }
 
 
@@ -128,4 +128,4 @@ def test_enrichment_is_the_same_under_every_strategy(spark, tables_mid, strategy
         got = Counter(tuple(r) for r in df.collect())
     assert got == expected
     if strategy != "shuffle":
-        assert "Union" in plan
+        assert "xxhash64" in plan
