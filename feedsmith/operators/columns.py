@@ -12,8 +12,13 @@ BOM = "\ufeff"
 BOM_AS_LATIN1 = "\u00ef\u00bb\u00bf"
 
 
+def backticked(name: str) -> str:
+    """A column name quoted for use as a select string."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def quoted(name: str):
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(backticked(name))
 
 
 def clean_header(name: str) -> str:
@@ -43,7 +48,7 @@ def select_exact(df: DataFrame, names: list[str]) -> DataFrame:
     """Select columns by exact, case-sensitive name, even when names differ only by case."""
     lowered = [c.lower() for c in df.columns]
     if len(set(lowered)) == len(lowered):
-        return df.select(*[quoted(n) for n in names])
+        return df.select(*[backticked(n) for n in names])
     positions = {c: i for i, c in enumerate(df.columns)}
     placeholder = [f"_pos{i}" for i in range(len(df.columns))]
     return df.toDF(*placeholder).select(*[placeholder[positions[n]] for n in names]).toDF(*names)

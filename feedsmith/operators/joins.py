@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedsmith.operators.columns import quoted
+from feedsmith.operators.columns import backticked, quoted
 from feedsmith.session import conf_int
 
 BROADCAST_MAX_ROWS = "feedsmith.join.broadcastMaxRows"
@@ -60,11 +60,11 @@ def _plain_join(left: DataFrame, right: DataFrame, pairs, how: str, null_safe: b
         lc, rc = _ref(_L, lk), _ref(_R, rk)
         conditions.append(lc.eqNullSafe(rc) if null_safe else lc == rc)
     joined = left.alias(_L).join(right.alias(_R), reduce(and_, conditions), how)
-    left_cols = [_ref(_L, c).alias(c) for c in left.columns]
+    left_cols = [f"{_L}.{backticked(c)}" for c in left.columns]
     if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
         return joined.select(*left_cols)
     right_keys = {rk for _, rk in pairs}
-    right_cols = [_ref(_R, c).alias(c) for c in right.columns if c not in right_keys]
+    right_cols = [f"{_R}.{backticked(c)}" for c in right.columns if c not in right_keys]
     return joined.select(*left_cols, *right_cols)
 
 

@@ -45,13 +45,23 @@ SAMPLE_SIZE = 10
 
 @dataclass
 class Enrichment:
-    """Load-ready rows and the side reports of one enrichment run (all lazy DataFrames)."""
+    """Load-ready rows and the side reports of one enrichment run; reports are built on use."""
 
     rows: DataFrame
-    unmatched_industries: DataFrame
+    matched: DataFrame
     extras: list[str]
-    company_sample: DataFrame
-    industry_sample: DataFrame
+
+    @property
+    def unmatched_industries(self) -> DataFrame:
+        return unmatched_values(self.matched, "industry", "industry_id")
+
+    @property
+    def company_sample(self) -> DataFrame:
+        return match_sample(self.rows, ["company_name", "company_id"])
+
+    @property
+    def industry_sample(self) -> DataFrame:
+        return match_sample(self.rows, ["company_name", "industry_id"])
 
 
 def attach_company_ids(feed: DataFrame, companies: DataFrame) -> DataFrame:
@@ -100,18 +110,11 @@ def enrich_feed(
     require_columns(feed, ["company_name", "industry"], "listing feed")
     with_company = attach_company_ids(feed, companies)
     with_industry = _encode_industry_keeping_name(with_company, industries)
-    unmatched = unmatched_values(with_industry, "industry", "industry_id")
     stamped = drop_if_present(with_industry, ["industry"]).withColumns(
         {"created_at": run_stamp_sql(run_ts), "posted_at": run_stamp_sql(run_ts)}
     )
     rows, extras = conform_open(stamped, layout or LISTING_LAYOUT)
-    return Enrichment(
-        rows=rows,
-        unmatched_industries=unmatched,
-        extras=extras,
-        company_sample=match_sample(rows, ["company_name", "company_id"]),
-        industry_sample=match_sample(rows, ["company_name", "industry_id"]),
-    )
+    return Enrichment(rows=rows, matched=with_industry, extras=extras)
 
 
 def enrich_feed_one_per_row(

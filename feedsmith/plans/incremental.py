@@ -74,9 +74,21 @@ POSTING_COLUMNS = ["job_ref", "title", "industry", "expires_at", "salary_min", "
 
 @dataclass
 class IncrementalLoad:
+    """Load-ready rows of one run; the audit and the unmatched industries are built on use."""
+
     rows: DataFrame
-    audit: DataFrame
-    unmatched_industries: DataFrame
+    encoded: DataFrame
+    postings: DataFrame
+    loaded_ids: DataFrame
+    ref: str = "job_ref"
+
+    @property
+    def audit(self) -> DataFrame:
+        return audit_exclusion(self.postings, self.loaded_ids, self.ref)
+
+    @property
+    def unmatched_industries(self) -> DataFrame:
+        return self.encoded.filter(F.col("industry").isNotNull() & F.col("industry_id").isNull()).select("industry").distinct()
 
 
 def with_job_id(postings: DataFrame, ref: str = "job_ref", name: str = JOB_KEY) -> DataFrame:
@@ -129,9 +141,6 @@ def prepare_load(
     require_columns(postings, [ref, "industry", "title", "expires_at", "salary_min", "salary_max", "description"], "posting feed")
     kept = exclude_loaded(postings, loaded_ids, ref)
     encoded = industry_ids(kept, industries)
-    unmatched = (
-        encoded.filter(F.col("industry").isNotNull() & F.col("industry_id").isNull()).select("industry").distinct()
-    )
     stamp = run_stamp_iso(run_ts)
     constants = {
         "company_name": profile.company_name,
@@ -154,7 +163,7 @@ def prepare_load(
         }
     )
     rows = conform_closed(drop_required(shaped, [ref, "industry"]), LOAD_LAYOUT)
-    return IncrementalLoad(rows=rows, audit=audit_exclusion(postings, loaded_ids, ref), unmatched_industries=unmatched)
+    return IncrementalLoad(rows=rows, encoded=encoded, postings=postings, loaded_ids=loaded_ids, ref=ref)
 
 
 def report_load(load: IncrementalLoad, output_path: str, max_listed: int = 100) -> dict:

@@ -8,7 +8,6 @@ newlines, doubled quotes, surrounding spaces and bare empty fields as they are.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedsmith.functions.arrays import array_to_text

@@ -44,3 +44,24 @@ def test_no_cartesian_products(spark, tables_small):
 def test_scan_reads_only_needed_columns(spark, tables_small):
     plan = _plan(roster.diff_roster_snapshots(spark, tables_small))
     assert "sponsor" not in plan and "occupation_code" not in plan
+
+
+def test_partitioning_changes_nothing(spark, tables_small):
+    from collections import Counter
+
+    jobs = [
+        enrichment.enrich_listing_feed,
+        enrichment.match_rates_by_day,
+        incremental.latest_posting_per_job,
+        roster.diff_roster_history,
+        matching.fuzzy_company_lookup,
+    ]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for partitions in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            results.append([Counter(tuple(map(str, r)) for r in job(spark, tables_small).collect()) for job in jobs])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
