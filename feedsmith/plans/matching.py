@@ -145,6 +145,20 @@ def closest_industries(feed: DataFrame, industries: DataFrame, threshold: int =
     return key_join(misses, best, "a", "left", null_safe=False).select("industry", "industry_id", "matched_name", "score")
 
 
+def posting_industry_suggestions_of(
+    postings: DataFrame, loaded_ids: DataFrame, industries: DataFrame, threshold: int = MATCH_THRESHOLD
+) -> DataFrame:
+    """For posting industry texts that the load's exact dictionary leaves without an id (among
+    postings that survive the already-loaded exclusion), the closest known industry, with how
+    many kept postings carry each text."""
+    from feedsmith.plans.incremental import exclude_loaded
+
+    kept = exclude_loaded(postings.select("job_ref", "industry"), loaded_ids)
+    counts = kept.filter(F.col("industry").isNotNull()).groupBy("industry").agg(F.count(F.lit(1)).alias("postings"))
+    suggestions = closest_industries(kept, industries, threshold)
+    return key_join(suggestions, counts, "industry", "inner", null_safe=False)
+
+
 def company_clusters(companies: DataFrame, threshold: int = CLUSTER_THRESHOLD) -> DataFrame:
     """Companies linked by near-identical names (score >= ``threshold``, chained transitively):
     cluster_id = the smallest company_id of the cluster, cluster_size = its companies."""
@@ -201,6 +215,11 @@ def fuzzy_industry_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return closest_industries(listings, industries)
 
 
+def posting_industry_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    postings, loaded, industries = _read(spark, tables_dir, "postings", "loaded_ids", "industries")
+    return posting_industry_suggestions_of(postings, loaded, industries)
+
+
 def company_name_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     (companies,) = _read(spark, tables_dir, "companies")
     return company_clusters(companies)

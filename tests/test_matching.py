@@ -99,3 +99,21 @@ def test_generic_fuzzy_lookup(spark):
     lookup = spark.createDataFrame([(2, "ACME CORP"), (1, "acme corp"), (3, "Globex")], "vid long, vname string")
     rows = {r.vendor: (r.matched_vid, r.match_score) for r in fuzzy_lookup(feed, lookup, "vendor", "vname", "vid").collect()}
     assert rows == {"Acme  Corp.": (1, 95), "globe": (3, 91), "kitten": (None, None), None: (None, None)}
+
+
+def test_posting_industry_suggestions(spark, tables):
+    postings = read_table(spark, tables, "postings")
+    industries = [(r.id, r.name) for r in read_table(spark, tables, "industries").collect()]
+    names = {n for _, n in industries}
+    kept_texts = [r.industry for r in matching.posting_industry_suggestions(spark, tables).collect()]
+    rows = {r.industry: (r.industry_id, r.score, r.postings) for r in matching.posting_industry_suggestions(spark, tables).collect()}
+    assert len(kept_texts) == len(rows) and not (set(rows) & names)
+    for text, (iid, score, count) in rows.items():
+        best = None
+        a = brute.normalize(text)
+        for i, n in industries:
+            b = brute.normalize(n)
+            if a and b and score_of(a, b) >= 85 and (best is None or (-score_of(a, b), i) < (-best[1], best[0])):
+                best = (i, score_of(a, b))
+        assert (iid, score) == (best or (None, None)) and count > 0
+    assert postings.count() >= sum(v[2] for v in rows.values())
