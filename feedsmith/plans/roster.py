@@ -71,13 +71,15 @@ def changed_keys(old: DataFrame, new: DataFrame, key: str = KEY) -> DataFrame:
     return compare_summaries(old, new, [key]).filter(F.col("change_type") == CHANGED)
 
 
-def diff_snapshots(old_rows: DataFrame, new_rows: DataFrame, key: str = KEY, value: str = VALUE) -> DataFrame:
+def diff_snapshots(
+    old_rows: DataFrame, new_rows: DataFrame, key: str = KEY, value: str = VALUE, ordered: bool = True
+) -> DataFrame:
     """Compare two snapshots by key: (change_type, ID, old_count, new_count, new_titles_added),
-    ordered by key."""
+    ordered by key for the report; reports built on top pass ``ordered=False`` to skip the sort."""
     old = summarize(clean_roster(old_rows, key, value), [key], key, value)
     new = summarize(clean_roster(new_rows, key, value), [key], key, value)
-    report = compare_summaries(old, new, [key])
-    return report.select(*REPORT_COLUMNS).orderBy(quoted(key))
+    report = compare_summaries(old, new, [key]).select(*REPORT_COLUMNS)
+    return report.orderBy(quoted(key)) if ordered else report
 
 
 def diff_csv_files(spark: SparkSession, old_path: str, new_path: str, report_path: str) -> bool:
@@ -111,9 +113,9 @@ def _side(rows: DataFrame, date) -> DataFrame:
     return rows.filter(F.col("snapshot_date") == F.lit(date))
 
 
-def diff_latest(rows: DataFrame) -> DataFrame:
+def diff_latest(rows: DataFrame, ordered: bool = True) -> DataFrame:
     old_date, new_date = latest_pair(rows)
-    return diff_snapshots(_side(rows, old_date), _side(rows, new_date))
+    return diff_snapshots(_side(rows, old_date), _side(rows, new_date), ordered=ordered)
 
 
 def diff_history(rows: DataFrame) -> DataFrame:
@@ -198,11 +200,11 @@ def roster_summary_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def roster_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return change_counts(diff_latest(_roster(spark, tables_dir)))
+    return change_counts(diff_latest(_roster(spark, tables_dir), ordered=False))
 
 
 def roster_has_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return has_changes(diff_latest(_roster(spark, tables_dir)))
+    return has_changes(diff_latest(_roster(spark, tables_dir), ordered=False))
 
 
 def vanished_roster_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,7 +220,7 @@ def roster_id_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def new_roster_titles_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return added_titles_by_title(diff_latest(_roster(spark, tables_dir)))
+    return added_titles_by_title(diff_latest(_roster(spark, tables_dir), ordered=False))
 
 
 # ---- reference SQL (DuckDB, tables registered as views under their names) ---------------------
