@@ -75,6 +75,7 @@ def key_join(
     how: str = "left",
     null_safe: bool = True,
     broadcast: bool | None = None,
+    keys_unique: bool = False,
 ) -> DataFrame:
     """Join ``left`` (the large feed) to ``right`` (a lookup) on equal keys.
 
@@ -82,9 +83,15 @@ def key_join(
     a null key equals a null key. The result has the left columns in order, then the right
     columns other than its keys (none for semi and anti joins); a caller renames clashing names
     first. ``broadcast`` forces the choice; by default the lookup's size decides.
+
+    ``keys_unique`` says no key can be hot on either side: per-key aggregates, or tables whose
+    keys repeat only a few times. The join is then left to Spark, whose adaptive execution
+    broadcasts a side once its measured size is small, without computing either side twice.
     """
     pairs = _pairs(on)
     spark = left.sparkSession
+    if keys_unique and broadcast is None:
+        return _plain_join(left, right, pairs, how, null_safe)
     max_rows = conf_int(spark, BROADCAST_MAX_ROWS, DEFAULT_BROADCAST_MAX_ROWS)
     if broadcast is None:
         broadcast = row_count_at_most(right, max_rows)

@@ -175,19 +175,22 @@ def unmatched_company_names_of(feed: DataFrame, companies: DataFrame) -> DataFra
         .agg(F.count(F.lit(1)).alias("listing_rows"))
     )
     known = companies.select(F.col("name").alias("company_name")).filter(F.col("company_name").isNotNull()).distinct()
-    return key_join(counts, known, "company_name", "left_anti", null_safe=False)
+    return key_join(counts, known, "company_name", "left_anti", null_safe=False, keys_unique=True)
 
 
 def unused_companies_of(companies: DataFrame, feed: DataFrame) -> DataFrame:
     """Companies whose name is null or named by no listing exactly."""
     used = feed.select(F.col("company_name").alias("name")).filter(F.col("name").isNotNull()).distinct()
-    return key_join(companies.select("company_id", "name"), used, "name", "left_anti", null_safe=False)
+    # Company names repeat only a few times and the used names are one row each.
+    return key_join(companies.select("company_id", "name"), used, "name", "left_anti", null_safe=False, keys_unique=True)
 
 
 def listings_per_industry_of(feed: DataFrame, industries: DataFrame) -> DataFrame:
     """Listing count for every industry row, 0 when unused; the null-named row counts null industries."""
     counts = feed.groupBy(F.col("industry").alias("name")).agg(F.count(F.lit(1)).alias("listing_rows"))
-    joined = key_join(industries.select(F.col("id").alias("industry_id"), "name"), counts, "name", "left", null_safe=True)
+    joined = key_join(
+        industries.select(F.col("id").alias("industry_id"), "name"), counts, "name", "left", null_safe=True, keys_unique=True
+    )
     return joined.select("industry_id", "name", F.coalesce("listing_rows", F.lit(0)).alias("listing_rows"))
 
 
@@ -199,7 +202,7 @@ def top_companies_of(feed: DataFrame, companies: DataFrame, n: int = 20) -> Data
         .agg(F.count(F.lit(1)).alias("listing_rows"))
     )
     named = companies.select("company_id", "name").filter(F.col("name").isNotNull())
-    joined = key_join(named, counts, "name", "inner", null_safe=False)
+    joined = key_join(named, counts, "name", "inner", null_safe=False, keys_unique=True)
     order = [F.desc("listing_rows"), F.asc("company_id")]
     top = joined.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "company_id", "name", "listing_rows")

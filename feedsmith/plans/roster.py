@@ -45,7 +45,7 @@ def compare_summaries(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFr
     """Report rows for keys of ``new`` that are absent from ``old`` or changed count or gained
     titles. Both inputs have one row per key, so the join never multiplies rows."""
     old_side = old.select(*keys, F.col("row_count").alias("old_count"), F.col("titles").alias("old_titles"))
-    joined = key_join(new, old_side, keys, "left", null_safe=False)
+    joined = key_join(new, old_side, keys, "left", null_safe=False, keys_unique=True)
     added = added_values(F.col("titles"), F.col("old_titles"))
     report = joined.select(
         *[quoted(k) for k in keys],
@@ -63,7 +63,7 @@ def compare_summaries(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFr
 
 def new_keys(old: DataFrame, new: DataFrame, key: str = KEY) -> DataFrame:
     """Summaries of keys present only in the new snapshot, with all their titles."""
-    return key_join(new, old.select(key), key, "left_anti", null_safe=False)
+    return key_join(new, old.select(key), key, "left_anti", null_safe=False, keys_unique=True)
 
 
 def changed_keys(old: DataFrame, new: DataFrame, key: str = KEY) -> DataFrame:
@@ -130,7 +130,8 @@ def diff_history(rows: DataFrame) -> DataFrame:
         [(p, d) for p, d in zip(dates, dates[1:])], "snapshot_date date, compared_at date"
     )
     summary = summarize(clean_roster(rows), ["snapshot_date", KEY])
-    old = key_join(summary, following, "snapshot_date", "inner", null_safe=False).drop("snapshot_date")
+    # One row per snapshot date, built on the driver: its size is known.
+    old = key_join(summary, following, "snapshot_date", "inner", null_safe=False, broadcast=True).drop("snapshot_date")
     new = summary.filter(F.col("snapshot_date") > F.lit(dates[0])) if dates else summary
     new = new.withColumnRenamed("snapshot_date", "compared_at")
     report = compare_summaries(old, new, ["compared_at", KEY])
@@ -149,7 +150,7 @@ def vanished_ids(rows: DataFrame) -> DataFrame:
     old_date, new_date = latest_pair(rows)
     old = summarize(clean_roster(_side(rows, old_date)), [KEY])
     new_ids = clean_roster(_side(rows, new_date)).select(KEY).distinct()
-    gone = key_join(old, new_ids, KEY, "left_anti", null_safe=False)
+    gone = key_join(old, new_ids, KEY, "left_anti", null_safe=False, keys_unique=True)
     return gone.select(KEY, F.col("row_count").alias("old_count"), F.col("titles").alias("old_titles"))
 
 
@@ -158,7 +159,7 @@ def removed_titles(rows: DataFrame) -> DataFrame:
     old_date, new_date = latest_pair(rows)
     old = summarize(clean_roster(_side(rows, old_date)), [KEY])
     new = summarize(clean_roster(_side(rows, new_date)), [KEY]).select(KEY, F.col("titles").alias("new_titles"))
-    both = key_join(old, new, KEY, "inner", null_safe=False)
+    both = key_join(old, new, KEY, "inner", null_safe=False, keys_unique=True)
     removed = both.select(KEY, F.sort_array(F.array_except("titles", "new_titles")).alias("titles_removed"))
     return removed.filter(F.size("titles_removed") > 0)
 
