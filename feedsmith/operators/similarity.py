@@ -88,7 +88,7 @@ def _numbered(grams: F.Column) -> F.Column:
 
 
 def _indexed_prefixes(strings: DataFrame, threshold: int, approximate: bool, gram: int | None) -> tuple[int, DataFrame, dict]:
-    """q, (id, len, in_left, in_right, tok, pos) for the prefix tokens of every distinct string
+    """q, (id, len, plen, in_left, in_right, tok, pos) for the prefix tokens of every distinct string
     (``pos`` is the token's 1-based rank in the rarest-first order), and row counts derived
     from per-length statistics: strings, tokens, and prefix rows on each side."""
     spark = strings.sparkSession
@@ -116,9 +116,9 @@ def _indexed_prefixes(strings: DataFrame, threshold: int, approximate: bool, gra
         F.sort_array(F.collect_list(F.struct("df", "tok"))).alias("ordered")
     )
     kept = ordered.select(
-        "id", "len", "in_left", "in_right", F.posexplode(F.slice("ordered", F.lit(1), F.col("plen"))).alias("i", "e")
+        "id", "len", "plen", "in_left", "in_right", F.posexplode(F.slice("ordered", F.lit(1), F.col("plen"))).alias("i", "e")
     )
-    rows = kept.select("id", "len", "in_left", "in_right", F.col("e.tok").alias("tok"), (F.col("i") + 1).alias("pos"))
+    rows = kept.select("id", "len", "plen", "in_left", "in_right", F.col("e.tok").alias("tok"), (F.col("i") + 1).alias("pos"))
     return q, rows, {k: v <= max_rows for k, v in sizes.items()}
 
 
@@ -159,18 +159,29 @@ def similar_pairs(
     )
     q, prefixes, small = _indexed_prefixes(strings, threshold, approximate, gram)
     prefixes = materialize(prefixes, "similarity-prefixes")
-    lp = prefixes.filter("in_left").select(F.col("id").alias("ia"), F.col("len").alias("la"), "tok", F.col("pos").alias("pa"))
-    rp = prefixes.filter("in_right").select(F.col("id").alias("ib"), F.col("len").alias("lb"), "tok", F.col("pos").alias("pb"))
+    lp = prefixes.filter("in_left").select(
+        F.col("id").alias("ia"), F.col("len").alias("la"), F.col("plen").alias("xa"), "tok", F.col("pos").alias("pa")
+    )
+    rp = prefixes.filter("in_right").select(
+        F.col("id").alias("ib"), F.col("len").alias("lb"), F.col("plen").alias("xb"), "tok", F.col("pos").alias("pb")
+    )
     shared = key_join(lp, rp, "tok", "inner", null_safe=False, broadcast=small["right_prefix"] or None)
     total = F.col("la") + F.col("lb")
     needed = min_lcs_column(threshold, total)
     bound = overlap_bound_column(q, threshold, total)
-    # A qualifying pair's first shared token lies within both names' prefixes for this
-    # particular total length, so rows beyond them can go before the pairs are made distinct.
-    positional = (F.col("pa") <= F.col("la") + F.lit(q - 1) - bound + F.lit(1)) & (
-        F.col("pb") <= F.col("lb") + F.lit(q - 1) - bound + F.lit(1)
+    # If a and b share at least T tokens, their first k + 1 shared tokens in rarity order lie
+    # within each name's first (tokens - T + 1 + k): k = 0 is prefix filtering for this pair's
+    # total length, and k up to what both names indexed gives a count filter as well.
+    own_a = F.col("la") + F.lit(q - 1) - bound + F.lit(1)
+    own_b = F.col("lb") + F.lit(q - 1) - bound + F.lit(1)
+    slack = F.greatest(F.lit(0), F.least(F.col("xa") - own_a, F.col("xb") - own_b))
+    within = shared.filter(
+        (needed <= F.least("la", "lb")) & (F.col("pa") <= own_a + slack) & (F.col("pb") <= own_b + slack)
+    ).select("ia", "la", "ib", "lb", ((F.col("pa") <= own_a) & (F.col("pb") <= own_b)).alias("first"), slack.alias("k"))
+    counted = within.groupBy("ia", "la", "ib", "lb").agg(
+        F.count_if("first").alias("n_first"), F.count(F.lit(1)).alias("n"), F.max("k").alias("k")
     )
-    candidates = shared.filter(positional & (needed <= F.least("la", "lb"))).select("ia", "la", "ib", "lb").distinct()
+    candidates = counted.filter((F.col("n_first") >= 1) & (F.col("n") >= F.col("k") + 1)).select("ia", "la", "ib", "lb")
     if self_join:
         candidates = candidates.filter(F.col("ia") != F.col("ib"))
     names = strings.select("id", "s")
