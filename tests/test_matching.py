@@ -117,3 +117,20 @@ def test_posting_industry_suggestions(spark, tables):
                 best = (i, score_of(a, b))
         assert (iid, score) == (best or (None, None)) and count > 0
     assert postings.count() >= sum(v[2] for v in rows.values())
+
+
+def test_fuzzy_industry_lookup(spark, tables):
+    listings = read_table(spark, tables, "listings")
+    industries = [(r.id, r.name) for r in read_table(spark, tables, "industries").collect()]
+    names = {n for _, n in industries}
+    texts = {r[0] for r in listings.select("industry").collect() if r[0] is not None and r[0] not in names}
+    expected = {}
+    for text in texts:
+        a, best = brute.normalize(text), (None, None, None)
+        for iid, name in industries:
+            b = brute.normalize(name)
+            if a and b and score_of(a, b) >= 85 and (best[2] is None or (-score_of(a, b), iid) < (-best[2], best[0])):
+                best = (iid, name, score_of(a, b))
+        expected[text] = best
+    got = {r.industry: (r.industry_id, r.matched_name, r.score) for r in matching.fuzzy_industry_lookup(spark, tables).collect()}
+    assert got == expected
