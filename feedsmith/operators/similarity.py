@@ -10,8 +10,10 @@ Every pair scoring at least ``threshold`` is found:
    overlaps in T tokens must share a token among each name's first |tokens| - T + 1 (prefix
    filtering; Chaudhuri, Ganti and Kaushik, ICDE 2006). The smallest T over every partner
    length a name can match gives its prefix, so no qualifying pair is missed.
-3. Candidates come from an equi-join on prefix tokens; a hot token is split off by
-   ``key_join``. Candidates then pass a length bound and Spark's Levenshtein bound (the
+3. Candidates come from an equi-join on prefix tokens (a hot token is salted by ``key_join``).
+   For the pair's own total length, its first shared token must sit within both names' own
+   prefixes, and its first k + 1 shared tokens within prefixes extended by k (positional and
+   count filters). Candidates then pass a length bound and Spark's Levenshtein bound (the
    Levenshtein distance never exceeds len a + len b - 2L) before the exact LCS is computed.
 
 q is lowered (3, then 2, then 1) until the overlap bound is positive for every length, which it
@@ -25,8 +27,7 @@ from pyspark.sql import functions as F
 
 from feedsmith.functions.similarity import lcs_length, min_lcs_column, min_lcs_for, score_from_lcs
 from feedsmith.operators.joins import BROADCAST_MAX_ROWS, DEFAULT_BROADCAST_MAX_ROWS, key_join
-from feedsmith.session import conf_int
-from feedsmith.session import materialize
+from feedsmith.session import conf_int, materialize
 
 PAD_START = "\u0002"
 PAD_END = "\u0003"
