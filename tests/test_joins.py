@@ -129,3 +129,21 @@ def test_enrichment_is_the_same_under_every_strategy(spark, tables_mid, strategy
     assert got == expected
     if strategy != "shuffle":
         assert "xxhash64" in plan
+
+
+@pytest.mark.parametrize("strategy", ["shuffle", "hot keys"])
+def test_exclusion_is_the_same_under_every_strategy(spark, data_root, strategy):
+    import os
+
+    from feedsmith.plans.incremental import exclude_loaded_postings, load_audit
+
+    tables = os.path.join(data_root, "odd")
+    expected = Counter(tuple(r) for r in exclude_loaded_postings(spark, tables).collect())
+    audit = tuple(load_audit(spark, tables).first())
+    forced = dict(STRATEGIES[strategy])
+    if forced.get(HOT_KEY_ROWS) == 2:
+        # Rows without a readable number share the null key, which becomes the hot key.
+        forced[HOT_KEY_ROWS] = 5
+    with settings(spark, **forced):
+        assert Counter(tuple(r) for r in exclude_loaded_postings(spark, tables).collect()) == expected
+        assert tuple(load_audit(spark, tables).first()) == audit
