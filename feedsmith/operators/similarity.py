@@ -120,7 +120,20 @@ def _indexed_prefixes(strings: DataFrame, threshold: int, approximate: bool, gra
         "id", "len", "plen", "in_left", "in_right", F.posexplode(F.slice("ordered", F.lit(1), F.col("plen"))).alias("i", "e")
     )
     rows = kept.select("id", "len", "plen", "in_left", "in_right", F.col("e.tok").alias("tok"), (F.col("i") + 1).alias("pos"))
-    return q, rows, {k: v <= max_rows for k, v in sizes.items()}
+    return q, rows, {k: v <= max_rows for k, v in sizes.items()}, max(r["len"] for r in stats)
+
+
+def _within_edit_budget(budget: F.Column, budgets: list[int]) -> F.Column:
+    """levenshtein(a, b) <= budget, using Spark's early-stopping form for each possible budget
+    (a literal each), so a pair far apart costs a band of the table, not all of it."""
+    check = None
+    for limit in budgets:
+        if limit < 0:
+            continue
+        test = F.levenshtein("a", "b", limit) >= 0
+        check = F.when(budget == limit, test) if check is None else check.when(budget == limit, test)
+    fallback = F.levenshtein("a", "b") <= budget
+    return fallback if check is None else check.otherwise(fallback)
 
 
 def overlap_bound_column(q: int, threshold: int, total_length: F.Column) -> F.Column:
@@ -141,6 +154,7 @@ def similar_pairs(
     different strings once (a < b). ``approximate`` indexes shorter prefixes, trading a little
     recall for speed."""
     self_join = right is None
+    spark = left.sparkSession
     lcol = left.columns[0]
     lstr = left.select(F.col(lcol).alias("s")).filter(F.col("s").isNotNull() & (F.length("s") > 0)).distinct()
     if self_join:
@@ -158,7 +172,8 @@ def similar_pairs(
     strings = materialize(
         strings.withColumn("len", F.length("s")).withColumn("id", F.monotonically_increasing_id()), "similarity-names"
     )
-    q, prefixes, small = _indexed_prefixes(strings, threshold, approximate, gram)
+    q, prefixes, small, longest = _indexed_prefixes(strings, threshold, approximate, gram)
+    budgets = sorted({t - 2 * min_lcs_for(threshold, t) for t in range(2, 2 * longest + 1)})
     prefixes = materialize(prefixes, "similarity-prefixes")
     lp = prefixes.filter("in_left").select(
         F.col("id").alias("ia"), F.col("len").alias("la"), F.col("plen").alias("xa"), "tok", F.col("pos").alias("pa")
@@ -166,6 +181,10 @@ def similar_pairs(
     rp = prefixes.filter("in_right").select(
         F.col("id").alias("ib"), F.col("len").alias("lb"), F.col("plen").alias("xb"), "tok", F.col("pos").alias("pb")
     )
+    # The prefix index is small next to the pairs it produces, so it may be read back as a
+    # single partition; spreading the probe side over the cluster's cores keeps the join and its
+    # partial aggregation from running in one task. An explicit count is not coalesced away.
+    lp = lp.repartition(max(2, spark.sparkContext.defaultParallelism), "ia")
     shared = key_join(lp, rp, "tok", "inner", null_safe=False, broadcast=small["right_prefix"] or None)
     total = F.col("la") + F.col("lb")
     needed = min_lcs_column(threshold, total)
@@ -191,7 +210,7 @@ def similar_pairs(
     with_b = key_join(with_a, names.select(F.col("id").alias("ib"), F.col("s").alias("b")), "ib", "inner", null_safe=False, broadcast=known)
     if self_join:
         with_b = with_b.filter(F.col("a") < F.col("b"))
-    plausible = with_b.filter(F.levenshtein("a", "b") <= total - F.lit(2) * needed)
+    plausible = with_b.filter(_within_edit_budget(total - F.lit(2) * needed, budgets))
     # The LCS helper is marked non-deterministic so Catalyst evaluates it once, after the
     # candidates are made distinct, instead of pushing the score filter below the distinct.
     scored = plausible.withColumn("score", score_from_lcs(lcs_length.asNondeterministic()("a", "b"), total))
