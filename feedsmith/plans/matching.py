@@ -29,14 +29,18 @@ def _normalized_companies(companies: DataFrame) -> DataFrame:
     return companies.select("company_id", "name", normalize_name("name").alias("b")).filter(F.col("b").isNotNull())
 
 
-def company_pairs(feed: DataFrame, companies: DataFrame, threshold: int = MATCH_THRESHOLD, approximate: bool = False) -> DataFrame:
-    """(name_norm, company_id, score) for every distinct normalized feed name and company
-    scoring at least ``threshold``."""
+def _named_company_pairs(feed: DataFrame, companies: DataFrame, threshold: int, approximate: bool = False) -> DataFrame:
     names = feed.select(normalize_name("company_name").alias("name_norm"))
     normalized = _normalized_companies(companies)
     pairs = similar_pairs(names, normalized.select("b"), threshold, approximate=approximate)
     joined = key_join(pairs, normalized, [("b", "b")], "inner", null_safe=False)
-    return joined.select(F.col("a").alias("name_norm"), "company_id", "score")
+    return joined.select(F.col("a").alias("name_norm"), "company_id", F.col("name").alias("matched_name"), "score")
+
+
+def company_pairs(feed: DataFrame, companies: DataFrame, threshold: int = MATCH_THRESHOLD, approximate: bool = False) -> DataFrame:
+    """(name_norm, company_id, score) for every distinct normalized feed name and company
+    scoring at least ``threshold``."""
+    return _named_company_pairs(feed, companies, threshold, approximate).select("name_norm", "company_id", "score")
 
 
 def best_match(pairs: DataFrame, key: str, id_column: str, extra: list[str]) -> DataFrame:
@@ -50,10 +54,10 @@ def closest_companies(feed: DataFrame, companies: DataFrame, threshold: int = MA
     """One row per distinct non-empty normalized feed name: the closest company at or above
     ``threshold`` (company_id, matched_name as stored, score), all null without one."""
     names = feed.select(normalize_name("company_name").alias("name_norm")).filter(F.col("name_norm").isNotNull()).distinct()
-    pairs = company_pairs(feed, companies, threshold)
-    named = key_join(pairs, companies.select("company_id", F.col("name").alias("matched_name")), "company_id", "inner", null_safe=False)
-    best = best_match(named, "name_norm", "company_id", ["matched_name"])
-    return key_join(names, best, "name_norm", "left", null_safe=False).select("name_norm", "company_id", "matched_name", "score")
+    best = best_match(_named_company_pairs(feed, companies, threshold), "name_norm", "company_id", ["matched_name"])
+    # Both sides hold one row per normalized name.
+    joined = key_join(names, best, "name_norm", "left", null_safe=False, keys_unique=True)
+    return joined.select("name_norm", "company_id", "matched_name", "score")
 
 
 def fuzzy_lookup(
@@ -142,7 +146,9 @@ def closest_industries(feed: DataFrame, industries: DataFrame, threshold: int =
     pairs = similar_pairs(misses.select("a"), known.select("b"), threshold)
     scored = key_join(pairs, known, "b", "inner", null_safe=False)
     best = best_match(scored, "a", "industry_id", ["matched_name"])
-    return key_join(misses, best, "a", "left", null_safe=False).select("industry", "industry_id", "matched_name", "score")
+    # One suggestion per normalized text; only a few raw texts share a normalized form.
+    joined = key_join(misses, best, "a", "left", null_safe=False, keys_unique=True)
+    return joined.select("industry", "industry_id", "matched_name", "score")
 
 
 def posting_industry_suggestions_of(
