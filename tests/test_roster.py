@@ -73,3 +73,44 @@ def test_csv_files_and_header_only_report(spark, scratch_dir):
     assert diff_csv_files(spark, old_path, old_path, same_path) is False
     lines = [l for p in glob.glob(os.path.join(same_path, "part-*")) for l in open(p, encoding="utf-8").read().splitlines()]
     assert lines == ["change_type,ID,old_count,new_count,new_titles_added"]
+
+
+def _python_diff(old, new):
+    """The comparison rules written directly: strip, count rows, compare title sets."""
+    def summary(rows):
+        out = {}
+        for key, title in rows:
+            key = (key or "").strip()
+            title = (title or "").strip()
+            count, titles = out.get(key, (0, set()))
+            out[key] = (count + 1, titles | ({title} if title else set()))
+        return out
+
+    o, n = summary(old), summary(new)
+    report = []
+    for key in sorted(n, key=lambda k: k.encode("utf-8")):
+        count, titles = n[key]
+        if key not in o:
+            report.append(("new_id", key, 0, count, sorted(titles)))
+        else:
+            added = sorted(titles - o[key][1])
+            if count != o[key][0] or added:
+                report.append(("count_or_title_change", key, o[key][0], count, added))
+    return report
+
+
+def test_random_snapshots_match_the_rules(spark):
+    import random
+
+    rng = random.Random(11)
+    keys = ["1", "01", " 1", "2", "", None, "a　"]
+    titles = ["Cook", "cook", " Cook", "Chef", "", None, " Baker\n", "Zoo"]
+    for _ in range(5):
+        old = [(rng.choice(keys), rng.choice(titles)) for _ in range(rng.randint(0, 25))]
+        new = [(rng.choice(keys), rng.choice(titles)) for _ in range(rng.randint(1, 25))]
+        schema = "ID string, Title string"
+        got = [
+            (r.change_type, r.ID, r.old_count, r.new_count, list(r.new_titles_added))
+            for r in diff_snapshots(spark.createDataFrame(old, schema), spark.createDataFrame(new, schema)).collect()
+        ]
+        assert got == _python_diff(old, new)
