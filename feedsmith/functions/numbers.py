@@ -27,17 +27,28 @@ def to_number(c: Column | str) -> Column:
     return F.when(text.rlike(NUMBER_PATTERN), text.try_cast(NUMBER_TYPE))
 
 
+# Digits before the decimal point beyond which no number fits BIGINT, leading zeros allowed for.
+_MOST_PLACES = 60
+
+
 def to_whole_id(c: Column | str) -> Column:
     """A BIGINT id when the text is a whole number that fits BIGINT, else null.
 
-    Wholeness is checked on both the decimal and the double reading, so a fraction beyond the
-    decimal's nine places ('7.0000000001') is not taken for a whole number.
+    The digits themselves decide: those after the decimal point, moved by the exponent, must all
+    be zeros. So '7', '7.0', '7e0' and '0.7e1' are job 7, and '7.0000000000000000001' is none.
     """
     text = strip_text(c)
-    number = to_number(c)
-    approx = text.try_cast("double")
-    whole = (number == F.floor(number)) & (approx == F.floor(approx))
-    return F.when(whole, number.try_cast("bigint"))
+    exponent_text = F.regexp_extract(text, "[eE]([+-]?[0-9]+)$", 1)
+    exponent = F.when(exponent_text == "", F.lit(0)).otherwise(exponent_text.try_cast("int"))
+    before = F.regexp_extract(text, "^[+-]?([0-9]*)", 1)
+    digits = F.concat(before, F.regexp_extract(text, r"\.([0-9]*)", 1))
+    point = F.greatest(F.length(before).cast("long") + exponent, F.lit(0)).cast("long")
+    within = F.least(point, F.lit(_MOST_PLACES)).cast("int")
+    whole = F.rpad(F.substring(digits, F.lit(1), within), within, "0")
+    rest = F.substring(digits, within + 1, F.length(digits))
+    value = F.concat(F.when(text.startswith("-"), "-").otherwise(""), F.lit("0"), whole).try_cast("bigint")
+    fits = (point <= _MOST_PLACES) | digits.rlike("^0*$")
+    return F.when(text.rlike(NUMBER_PATTERN) & rest.rlike("^0*$") & fits, value)
 
 
 def to_nullable_int(c: Column | str) -> Column:

@@ -1,18 +1,8 @@
-"""Equi-joins of a large feed to a lookup table that stay fast when the lookup is large or a key is hot.
+"""Equi-joins of a large feed to a lookup table.
 
-Strategy, decided per join:
-
-1. If the lookup side has at most ``feedsmith.join.broadcastMaxRows`` rows (checked with a bounded
-   ``limit(n + 1).count()``), it is broadcast: no shuffle of the feed, and hot keys cost nothing.
-2. Otherwise the feed's hot keys are found: keys with more than ``feedsmith.join.hotKeyRows``
-   rows, at most ``MAX_HOT_KEYS`` of them, so the list is bounded. Each hot key gets as many salt
-   buckets as its row count needs (up to ``feedsmith.join.maxSaltBuckets``); its feed rows are
-   spread over them by a hash of the whole row, and only its lookup rows are copied to every
-   bucket. One shuffle join on (key, salt) then does the work, with no task holding more than
-   about ``hotKeyRows`` rows of one key.
-
-Null keys are ordinary values for hot-key detection, so a flood of null keys is split like any
-hot key.
+The joins are plain: Spark broadcasts a side whose size in bytes is small enough, and its adaptive
+execution splits the partitions of hot keys, null ones included. Where only counts or distinct
+values of a key are needed, callers reduce the feed to those before joining.
 """
 
 from __future__ import annotations
@@ -22,28 +12,13 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedsmith.operators.columns import backticked, quoted
-from feedsmith.session import conf_int
-
-BROADCAST_MAX_ROWS = "feedsmith.join.broadcastMaxRows"
-HOT_KEY_ROWS = "feedsmith.join.hotKeyRows"
-SALT_BUCKETS = "feedsmith.join.maxSaltBuckets"
-DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
-DEFAULT_HOT_KEY_ROWS = 100_000
-DEFAULT_SALT_BUCKETS = 4096
-MAX_HOT_KEYS = 10_000
 
 _L = "_fs_left"
 _R = "_fs_right"
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads at most ``limit + 1`` rows per task."""
-    return df.limit(limit + 1).count() <= limit
-
-
 def _ref(alias: str, name: str) -> Column:
     return F.col(f"{alias}.`{name.replace('`', '``')}`")
 
@@ -74,65 +49,17 @@ def key_join(
     on,
     how: str = "left",
     null_safe: bool = True,
-    broadcast: bool | None = None,
-    keys_unique: bool = False,
+    broadcast: bool = False,
 ) -> DataFrame:
     """Join ``left`` (the large feed) to ``right`` (a lookup) on equal keys.
 
     ``on`` is a key name or a list of names or ``(left_key, right_key)`` pairs. With ``null_safe``
     a null key equals a null key. The result has the left columns in order, then the right
     columns other than its keys (none for semi and anti joins); a caller renames clashing names
-    first. ``broadcast`` forces the choice; by default the lookup's size decides.
-
-    ``keys_unique`` says no key can be hot on either side: per-key aggregates, or tables whose
-    keys repeat only a few times. The join is then left to Spark, whose adaptive execution
-    broadcasts a side once its measured size is small, without computing either side twice.
+    first. ``broadcast`` is for sides that the caller knows to be bounded.
     """
     pairs = _pairs(on)
-    spark = left.sparkSession
-    if keys_unique and broadcast is None:
-        return _plain_join(left, right, pairs, how, null_safe)
-    max_rows = conf_int(spark, BROADCAST_MAX_ROWS, DEFAULT_BROADCAST_MAX_ROWS)
-    if broadcast is None:
-        broadcast = row_count_at_most(right, max_rows)
-    if broadcast:
-        return _plain_join(left, F.broadcast(right), pairs, how, null_safe)
-    if left.isStreaming:
-        return _plain_join(left, right, pairs, how, null_safe)
-
-    left_keys = [lk for lk, _ in pairs]
-    right_keys = [rk for _, rk in pairs]
-    hot_threshold = max(1, conf_int(spark, HOT_KEY_ROWS, DEFAULT_HOT_KEY_ROWS))
-    max_buckets = max(1, conf_int(spark, SALT_BUCKETS, DEFAULT_SALT_BUCKETS))
-    hot_rows = (
-        left.groupBy(*[quoted(k) for k in left_keys])
-        .count()
-        .filter(F.col("count") > hot_threshold)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-        .collect()
-    )
-    if not hot_rows:
-        return _plain_join(left, right, pairs, how, null_safe)
-
-    salt, buckets = "_fs_salt", "_fs_buckets"
-    key_schema = left.select(*[quoted(k) for k in left_keys]).schema
-    hot = spark.createDataFrame(
-        [(*row[:-1], min(max_buckets, -(-row[-1] // hot_threshold))) for row in hot_rows],
-        schema=key_schema.add(buckets, T.IntegerType(), False),
-    )
-    same = [(k, k) for k in left_keys]
-    flagged = _plain_join(left, F.broadcast(hot), same, "left", True)
-    salted_left = flagged.withColumn(
-        salt, F.when(F.col(buckets).isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(*[quoted(c) for c in left.columns]), F.col(buckets)).cast("int"))
-    ).drop(buckets)
-    hot_on_right = hot.toDF(*right_keys, buckets)
-    flagged_right = _plain_join(right, F.broadcast(hot_on_right), [(k, k) for k in right_keys], "left", True)
-    salted_right = flagged_right.withColumn(
-        salt, F.explode(F.when(F.col(buckets).isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col(buckets) - 1)))
-    ).drop(buckets)
-    joined = _plain_join(salted_left, salted_right, pairs + [(salt, salt)], how, null_safe)
-    return joined.drop(salt)
+    return _plain_join(left, F.broadcast(right) if broadcast else right, pairs, how, null_safe)
 
 
 def suffix_clashes(left: DataFrame, right: DataFrame, right_keys) -> tuple[DataFrame, DataFrame]:

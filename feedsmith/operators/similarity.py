@@ -10,7 +10,7 @@ Every pair scoring at least ``threshold`` is found:
    overlaps in T tokens must share a token among each name's first |tokens| - T + 1 (prefix
    filtering; Chaudhuri, Ganti and Kaushik, ICDE 2006). The smallest T over every partner
    length a name can match gives its prefix, so no qualifying pair is missed.
-3. Candidates come from an equi-join on prefix tokens (a hot token is salted by ``key_join``).
+3. Candidates come from an equi-join on prefix tokens (adaptive execution splits hot tokens).
    For the pair's own total length, its first shared token must sit within both names' own
    prefixes, and its first k + 1 shared tokens within prefixes extended by k (positional and
    count filters). Candidates then pass a length bound and Spark's Levenshtein bound (the
@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsmith.functions.similarity import lcs_length, min_lcs_column, min_lcs_for, score_from_lcs
-from feedsmith.operators.joins import BROADCAST_MAX_ROWS, DEFAULT_BROADCAST_MAX_ROWS, key_join
-from feedsmith.session import conf_int, materialize
+from feedsmith.operators.joins import key_join
+from feedsmith.session import materialize
 
 PAD_START = "\u0002"
 PAD_END = "\u0003"
@@ -88,22 +88,12 @@ def _numbered(grams: F.Column) -> F.Column:
     )
 
 
-def _indexed_prefixes(strings: DataFrame, threshold: int, approximate: bool, gram: int | None) -> tuple[int, DataFrame, dict]:
+def _indexed_prefixes(strings: DataFrame, threshold: int, approximate: bool, gram: int | None) -> tuple[int, DataFrame, int]:
     """q, (id, len, plen, in_left, in_right, tok, pos) for the prefix tokens of every distinct string
-    (``pos`` is the token's 1-based rank in the rarest-first order), and row counts derived
-    from per-length statistics: strings, tokens, and prefix rows on each side."""
+    (``pos`` is the token's 1-based rank in the rarest-first order), and the longest length."""
     spark = strings.sparkSession
-    stats = strings.groupBy("len").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if("in_left").alias("nl"), F.count_if("in_right").alias("nr")
-    ).collect()
-    q, table = _choose_q([r["len"] for r in stats], threshold, approximate, gram)
-    sizes = {
-        "strings": sum(r["n"] for r in stats),
-        "tokens": sum(r["n"] * (r["len"] + q - 1) for r in stats),
-        "left_prefix": sum(r["nl"] * table[r["len"]] for r in stats),
-        "right_prefix": sum(r["nr"] * table[r["len"]] for r in stats),
-    }
-    max_rows = conf_int(spark, BROADCAST_MAX_ROWS, DEFAULT_BROADCAST_MAX_ROWS)
+    lengths = [row["len"] for row in strings.select("len").distinct().collect()]
+    q, table = _choose_q(lengths, threshold, approximate, gram)
     prefix = spark.createDataFrame([(n, p) for n, p in table.items()], "len int, plen int")
     # One row per distinct name length, built on the driver: its size is known.
     sized = key_join(strings, prefix, "len", "inner", null_safe=False, broadcast=True).filter(F.col("plen") > 0)
@@ -111,8 +101,7 @@ def _indexed_prefixes(strings: DataFrame, threshold: int, approximate: bool, gra
         "id", "len", "in_left", "in_right", "plen", F.explode(_numbered(F.col("_grams"))).alias("tok")
     )
     frequency = exploded.groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
-    # There are at most as many distinct tokens as tokens.
-    ranked = key_join(exploded, frequency, "tok", "inner", null_safe=False, broadcast=sizes["tokens"] <= max_rows or None)
+    ranked = key_join(exploded, frequency, "tok", "inner", null_safe=False)
     ordered = ranked.groupBy("id", "len", "in_left", "in_right", "plen").agg(
         F.sort_array(F.collect_list(F.struct("df", "tok"))).alias("ordered")
     )
@@ -120,7 +109,7 @@ def _indexed_prefixes(strings: DataFrame, threshold: int, approximate: bool, gra
         "id", "len", "plen", "in_left", "in_right", F.posexplode(F.slice("ordered", F.lit(1), F.col("plen"))).alias("i", "e")
     )
     rows = kept.select("id", "len", "plen", "in_left", "in_right", F.col("e.tok").alias("tok"), (F.col("i") + 1).alias("pos"))
-    return q, rows, {k: v <= max_rows for k, v in sizes.items()}, max(r["len"] for r in stats)
+    return q, rows, max(lengths, default=1)
 
 
 def _within_edit_budget(budget: F.Column, budgets: list[int]) -> F.Column:
@@ -172,7 +161,7 @@ def similar_pairs(
     strings = materialize(
         strings.withColumn("len", F.length("s")).withColumn("id", F.monotonically_increasing_id()), "similarity-names"
     )
-    q, prefixes, small, longest = _indexed_prefixes(strings, threshold, approximate, gram)
+    q, prefixes, longest = _indexed_prefixes(strings, threshold, approximate, gram)
     budgets = sorted({t - 2 * min_lcs_for(threshold, t) for t in range(2, 2 * longest + 1)})
     prefixes = materialize(prefixes, "similarity-prefixes")
     lp = prefixes.filter("in_left").select(
@@ -185,7 +174,9 @@ def similar_pairs(
     # single partition; spreading the probe side over the cluster's cores keeps the join and its
     # partial aggregation from running in one task. An explicit count is not coalesced away.
     lp = lp.repartition(max(2, spark.sparkContext.defaultParallelism), "ia")
-    shared = key_join(lp, rp, "tok", "inner", null_safe=False, broadcast=small["right_prefix"] or None)
+    shared = key_join(lp, rp, "tok", "inner", null_safe=False)
+    if self_join:  # each unordered pair once
+        shared = shared.filter(F.col("ia") < F.col("ib"))
     total = F.col("la") + F.col("lb")
     needed = min_lcs_column(threshold, total)
     bound = overlap_bound_column(q, threshold, total)
@@ -202,14 +193,11 @@ def similar_pairs(
         F.count_if("first").alias("n_first"), F.count(F.lit(1)).alias("n"), F.max("k").alias("k")
     )
     candidates = counted.filter((F.col("n_first") >= 1) & (F.col("n") >= F.col("k") + 1)).select("ia", "la", "ib", "lb")
-    if self_join:
-        candidates = candidates.filter(F.col("ia") != F.col("ib"))
     names = strings.select("id", "s")
-    known = small["strings"] or None
-    with_a = key_join(candidates, names.select(F.col("id").alias("ia"), F.col("s").alias("a")), "ia", "inner", null_safe=False, broadcast=known)
-    with_b = key_join(with_a, names.select(F.col("id").alias("ib"), F.col("s").alias("b")), "ib", "inner", null_safe=False, broadcast=known)
+    with_a = key_join(candidates, names.select(F.col("id").alias("ia"), F.col("s").alias("a")), "ia", "inner", null_safe=False)
+    with_b = key_join(with_a, names.select(F.col("id").alias("ib"), F.col("s").alias("b")), "ib", "inner", null_safe=False)
     if self_join:
-        with_b = with_b.filter(F.col("a") < F.col("b"))
+        with_b = with_b.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
     plausible = with_b.filter(_within_edit_budget(total - F.lit(2) * needed, budgets))
     # The LCS helper is marked non-deterministic so Catalyst evaluates it once, after the
     # candidates are made distinct, instead of pushing the score filter below the distinct.

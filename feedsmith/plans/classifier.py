@@ -53,7 +53,7 @@ def train(labelled: DataFrame, smoothing: float = 0.1) -> PipelineModel:
     pipeline = Pipeline(
         stages=[
             labels,
-            RegexTokenizer(inputCol="text", outputCol="tokens", pattern="\\W+", toLowercase=True, minTokenLength=2),
+            RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True, minTokenLength=2),
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=FEATURES),
             IDF(inputCol="tf", outputCol="features", minDocFreq=2),
             NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial"),

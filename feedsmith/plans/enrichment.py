@@ -24,7 +24,7 @@ from feedsmith.operators.columns import (
 from feedsmith.operators.aggregates import unmatched_values
 from feedsmith.operators.joins import dictionary, key_join, lookup_join
 from feedsmith.plans.common import RUN_TS
-from feedsmith.sources.csv import write_csv
+from feedsmith.sources.csv import read_csv_text, write_csv
 from feedsmith.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -98,6 +98,15 @@ def match_sample(df: DataFrame, columns: list[str], n: int = SAMPLE_SIZE) -> Dat
     return ranked.select("rank", *[quoted(c) for c in columns])
 
 
+def write_missed_industries(missed: DataFrame, output_path: str, logger: logging.Logger) -> None:
+    """Write every industry name that got no id, and warn with their number and place."""
+    path = f"{output_path}_unmatched_industries"
+    write_csv(missed, path)
+    count = read_csv_text(missed.sparkSession, path).count()
+    if count:
+        logger.warning("%d industries have no id; they are listed in %s", count, path)
+
+
 def enrich_feed(
     feed: DataFrame,
     companies: DataFrame,
@@ -128,15 +137,13 @@ def enrich_feed_one_per_row(
     return enrich_feed(feed, company_ids, industry_ids, run_ts).rows
 
 
-def report_enrichment(result: Enrichment, output_path: str, max_listed: int = 100) -> None:
-    """Write the load-ready rows as CSV (replacing earlier output) and log the side reports."""
+def report_enrichment(result: Enrichment, output_path: str) -> None:
+    """Write the load-ready rows as CSV (replacing earlier output) and log the side reports. All
+    industries without an id are written beside the rows, in ``<output_path>_unmatched_industries``."""
     write_csv(result.rows, output_path)
-    missed = [r[0] for r in result.unmatched_industries.limit(max_listed + 1).collect()]
-    if missed:
-        more = " (first %d shown)" % max_listed if len(missed) > max_listed else ""
-        log.warning("Unmatched industries (no id assigned)%s: %s", more, missed[:max_listed])
+    write_missed_industries(result.unmatched_industries, output_path, log)
     if result.extras:
-        log.info("Extra columns not in the target layout (appended at end): %s", result.extras)
+        log.info("Columns outside the layout follow at the end: %s", result.extras)
     log.info("Sample company matches: %s", [tuple(r) for r in result.company_sample.collect()])
     log.info("Sample industry matches: %s", [tuple(r) for r in result.industry_sample.collect()])
 
@@ -175,21 +182,21 @@ def unmatched_company_names_of(feed: DataFrame, companies: DataFrame) -> DataFra
         .agg(F.count(F.lit(1)).alias("listing_rows"))
     )
     known = companies.select(F.col("name").alias("company_name")).filter(F.col("company_name").isNotNull()).distinct()
-    return key_join(counts, known, "company_name", "left_anti", null_safe=False, keys_unique=True)
+    return key_join(counts, known, "company_name", "left_anti", null_safe=False)
 
 
 def unused_companies_of(companies: DataFrame, feed: DataFrame) -> DataFrame:
     """Companies whose name is null or named by no listing exactly."""
     used = feed.select(F.col("company_name").alias("name")).filter(F.col("name").isNotNull()).distinct()
     # Company names repeat only a few times and the used names are one row each.
-    return key_join(companies.select("company_id", "name"), used, "name", "left_anti", null_safe=False, keys_unique=True)
+    return key_join(companies.select("company_id", "name"), used, "name", "left_anti", null_safe=False)
 
 
 def listings_per_industry_of(feed: DataFrame, industries: DataFrame) -> DataFrame:
     """Listing count for every industry row, 0 when unused; the null-named row counts null industries."""
     counts = feed.groupBy(F.col("industry").alias("name")).agg(F.count(F.lit(1)).alias("listing_rows"))
     joined = key_join(
-        industries.select(F.col("id").alias("industry_id"), "name"), counts, "name", "left", null_safe=True, keys_unique=True
+        industries.select(F.col("id").alias("industry_id"), "name"), counts, "name", "left", null_safe=True
     )
     return joined.select("industry_id", "name", F.coalesce("listing_rows", F.lit(0)).alias("listing_rows"))
 
@@ -202,7 +209,7 @@ def top_companies_of(feed: DataFrame, companies: DataFrame, n: int = 20) -> Data
         .agg(F.count(F.lit(1)).alias("listing_rows"))
     )
     named = companies.select("company_id", "name").filter(F.col("name").isNotNull())
-    joined = key_join(named, counts, "name", "inner", null_safe=False, keys_unique=True)
+    joined = key_join(named, counts, "name", "inner", null_safe=False)
     order = [F.desc("listing_rows"), F.asc("company_id")]
     top = joined.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "company_id", "name", "listing_rows")

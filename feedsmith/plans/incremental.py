@@ -20,6 +20,7 @@ from feedsmith.functions.stamps import run_stamp_iso
 from feedsmith.operators.columns import conform_closed, drop_required, quoted, require_columns, with_constants
 from feedsmith.operators.joins import dictionary, exclude_known, key_join
 from feedsmith.plans.common import RUN_TS
+from feedsmith.plans.enrichment import write_missed_industries
 from feedsmith.session import materialize
 from feedsmith.sources.csv import write_csv
 from feedsmith.sources.tables import read_table
@@ -104,13 +105,14 @@ def exclude_loaded(postings: DataFrame, loaded_ids: DataFrame, ref: str = "job_r
 
 
 def audit_exclusion(postings: DataFrame, loaded_ids: DataFrame, ref: str = "job_ref") -> DataFrame:
-    """One row: original_rows, removed_rows (already loaded) and kept_rows, in one pass."""
-    keyed = with_job_id(postings.select(quoted(ref)), ref)
+    """One row: original_rows, removed_rows (already loaded) and kept_rows. Rows are counted per job
+    number before the join, so no number is hot there."""
+    keyed = with_job_id(postings.select(quoted(ref)), ref).groupBy(JOB_KEY).agg(F.count("*").alias("rows"))
     known = loaded_ids.select(F.col("job_id").alias(JOB_KEY)).distinct().withColumn("_fs_loaded", F.lit(True))
     flagged = key_join(keyed, known, JOB_KEY, "left", null_safe=False)
+    removed = F.sum(F.when(F.col("_fs_loaded"), F.col("rows")))
     counts = flagged.agg(
-        F.count(F.lit(1)).alias("original_rows"),
-        F.count_if(F.coalesce(F.col("_fs_loaded"), F.lit(False))).alias("removed_rows"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("original_rows"), F.coalesce(removed, F.lit(0)).alias("removed_rows")
     )
     return counts.select("original_rows", "removed_rows", (F.col("original_rows") - F.col("removed_rows")).alias("kept_rows"))
 
@@ -166,15 +168,13 @@ def prepare_load(
     return IncrementalLoad(rows=rows, encoded=encoded, postings=postings, loaded_ids=loaded_ids, ref=ref)
 
 
-def report_load(load: IncrementalLoad, output_path: str, max_listed: int = 100) -> dict:
-    """Write the rows as headed CSV (empty strings as bare fields), log the unmatched industries
-    and return the audit counts."""
+def report_load(load: IncrementalLoad, output_path: str) -> dict:
+    """Write the rows as headed CSV (empty strings as bare fields) and, beside them, all industries
+    without an id; return the audit counts."""
     write_csv(load.rows, output_path)
     audit = load.audit.first().asDict()
-    missed = [r[0] for r in load.unmatched_industries.limit(max_listed + 1).collect()]
-    if missed:
-        log.warning("Industries not found in the lookup: %s", missed[:max_listed])
-    log.info("Original rows: %(original_rows)d; removed: %(removed_rows)d; kept: %(kept_rows)d", audit)
+    write_missed_industries(load.unmatched_industries, output_path, log)
+    log.info("Read %(original_rows)d postings, left out %(removed_rows)d that are loaded, wrote %(kept_rows)d", audit)
     return audit
 
 

@@ -56,7 +56,7 @@ def closest_companies(feed: DataFrame, companies: DataFrame, threshold: int = MA
     names = feed.select(normalize_name("company_name").alias("name_norm")).filter(F.col("name_norm").isNotNull()).distinct()
     best = best_match(_named_company_pairs(feed, companies, threshold), "name_norm", "company_id", ["matched_name"])
     # Both sides hold one row per normalized name.
-    joined = key_join(names, best, "name_norm", "left", null_safe=False, keys_unique=True)
+    joined = key_join(names, best, "name_norm", "left", null_safe=False)
     return joined.select("name_norm", "company_id", "matched_name", "score")
 
 
@@ -147,7 +147,7 @@ def closest_industries(feed: DataFrame, industries: DataFrame, threshold: int =
     scored = key_join(pairs, known, "b", "inner", null_safe=False)
     best = best_match(scored, "a", "industry_id", ["matched_name"])
     # One suggestion per normalized text; only a few raw texts share a normalized form.
-    joined = key_join(misses, best, "a", "left", null_safe=False, keys_unique=True)
+    joined = key_join(misses, best, "a", "left", null_safe=False)
     return joined.select("industry", "industry_id", "matched_name", "score")
 
 

@@ -58,18 +58,23 @@ def read_csv_typed(
     wanted = {f.name: f.dataType for f in types.fields} if isinstance(types, T.StructType) else dict(types)
     columns = []
     for name in text.columns:
-        value = na_to_null(quoted(name), tokens)
         target = wanted.get(name)
-        if target is not None and not (isinstance(target, T.StringType) or target == "string"):
-            value = value.cast(target)
+        if target in (T.DoubleType(), T.FloatType(), "double", "float"):
+            # NaN is a value of these types; the other tokens are no numbers.
+            value = quoted(name).try_cast(target)
+        else:
+            value = na_to_null(quoted(name), tokens)
+            if target is not None and not (isinstance(target, T.StringType) or target == "string"):
+                value = value.cast(target)
         columns.append(value.alias(name))
     return text.select(*columns)
 
 
 def read_csv_encoded(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
     """A feed exported in another encoding, with header names cleaned of white space and
-    byte-order-mark debris."""
-    return normalize_headers(read_csv_text(spark, path, encoding=encoding))
+    byte-order-mark debris, and missing-value tokens as null."""
+    text = normalize_headers(read_csv_text(spark, path, encoding=encoding))
+    return text.select(*[na_to_null(quoted(name), NA_TOKENS).alias(name) for name in text.columns])
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:

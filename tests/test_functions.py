@@ -101,3 +101,13 @@ def test_utc_date_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert df.select(F.lit(1)).count() == 1
+
+
+def test_whole_numbers_are_told_by_their_digits(spark):
+    whole = {"7": 7, "7.0": 7, " 7 ": 7, "7e0": 7, "0.7e1": 7, "700e-2": 7, "-7.": -7, "0e9999": 0, "007": 7,
+             "9223372036854775807": 9223372036854775807, "1.5e3": 1500, "12.50e1": 125}
+    others = ["123456789.0000000001", "7.0000000000000000000000001", "7e-1", "9223372036854775808", "7e60", "7e99999999999",
+              "1234567890.12345678901e10", ".5", "x", "", None, "7d"]
+    df = spark.createDataFrame([(t,) for t in [*whole, *others]], "r string")
+    found = {row.r: row.id for row in df.select("r", to_whole_id("r").alias("id")).collect()}
+    assert found == {**whole, **dict.fromkeys(others)}

@@ -8,8 +8,6 @@ from contextlib import contextmanager
 import pytest
 
 from feedsmith.operators.joins import (
-    BROADCAST_MAX_ROWS,
-    HOT_KEY_ROWS,
     dictionary,
     exclude_known,
     key_join,
@@ -35,12 +33,8 @@ def settings(spark, **values):
                 spark.conf.set(k, v)
 
 
-STRATEGIES = {
-    "broadcast": {},
-    "shuffle": {BROADCAST_MAX_ROWS: 1, HOT_KEY_ROWS: 1_000_000},
-    "hot keys": {BROADCAST_MAX_ROWS: 1, HOT_KEY_ROWS: 2},
-    "salted": {BROADCAST_MAX_ROWS: 0, HOT_KEY_ROWS: 1, "feedsmith.join.maxSaltBuckets": 3},
-}
+SHUFFLED = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.autoBroadcastJoinThreshold": -1}
+STRATEGIES = {"by size": {}, "shuffled": SHUFFLED}
 
 
 @pytest.fixture
@@ -114,36 +108,26 @@ def test_keyed_aggregates(spark):
     assert has_rows(df).first()[0] is True and has_rows(df.limit(0)).first()[0] is False
 
 
-@pytest.mark.parametrize("strategy", ["shuffle", "hot keys", "salted"])
-def test_enrichment_is_the_same_under_every_strategy(spark, tables_mid, strategy):
+def test_enrichment_is_the_same_when_shuffled(spark, tables_mid):
     from feedsmith.plans.enrichment import enrich_listing_feed
 
     expected = Counter(tuple(r) for r in enrich_listing_feed(spark, tables_mid).collect())
-    forced = dict(STRATEGIES[strategy])
-    if HOT_KEY_ROWS in forced and forced[HOT_KEY_ROWS] == 2:
-        forced[HOT_KEY_ROWS] = 40
-    with settings(spark, **forced):
-        df = enrich_listing_feed(spark, tables_mid)
-        plan = df._jdf.queryExecution().executedPlan().toString()
-        got = Counter(tuple(r) for r in df.collect())
-    assert got == expected
-    if strategy != "shuffle":
-        assert "xxhash64" in plan
-
-
-@pytest.mark.parametrize("strategy", ["shuffle", "hot keys"])
-def test_exclusion_is_the_same_under_every_strategy(spark, data_root, strategy):
-    import os
-
-    from feedsmith.plans.incremental import exclude_loaded_postings, load_audit
-
-    tables = os.path.join(data_root, "odd")
-    expected = Counter(tuple(r) for r in exclude_loaded_postings(spark, tables).collect())
-    audit = tuple(load_audit(spark, tables).first())
-    forced = dict(STRATEGIES[strategy])
-    if forced.get(HOT_KEY_ROWS) == 2:
-        # Rows without a readable number share the null key, which becomes the hot key.
-        forced[HOT_KEY_ROWS] = 5
-    with settings(spark, **forced):
-        assert Counter(tuple(r) for r in exclude_loaded_postings(spark, tables).collect()) == expected
-        assert tuple(load_audit(spark, tables).first()) == audit
+    with settings(spark, **SHUFFLED):
+        assert Counter(tuple(r) for r in enrich_listing_feed(spark, tables_mid).collect()) == expected
+
+
+def test_rows_of_a_hot_key_are_split(spark):
+    from pyspark.sql import functions as F
+
+    feed = spark.range(0, 40_000, 1, 8).select(F.lit("Acme").alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    feed = feed.unionByName(spark.range(2000).select(F.col("id").cast("string").alias("k"), F.lit("y").alias("v")))
+    lookup = spark.createDataFrame([("Acme", 1), ("7", 2)], "k string, n int")
+    skew = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    with settings(spark, **SHUFFLED, **skew):
+        joined = key_join(feed, lookup, "k").select("n", "v", F.spark_partition_id().alias("task")).collect()
+    assert len(joined) == 42_000
+    assert max(Counter(row.task for row in joined if row.n == 1).values()) < 20_000

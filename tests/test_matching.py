@@ -137,19 +137,15 @@ def test_fuzzy_industry_lookup(spark, tables):
 
 
 def test_similarity_join_without_broadcasts(spark):
-    from feedsmith.operators.joins import BROADCAST_MAX_ROWS, HOT_KEY_ROWS
-
     rng = random.Random(3)
     left = sorted({"".join(rng.choice("ab c") for _ in range(rng.randint(2, 9))) for _ in range(80)})
     right = sorted({"".join(rng.choice("abc ") for _ in range(rng.randint(2, 9))) for _ in range(80)})
     a = spark.createDataFrame([(s,) for s in left], "s string")
     b = spark.createDataFrame([(s,) for s in right], "s string")
     expected = {(x, y): score_of(x, y) for x in left for y in right if score_of(x, y) >= 85}
-    spark.conf.set(BROADCAST_MAX_ROWS, "1")
-    spark.conf.set(HOT_KEY_ROWS, "3")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         got = {(r.a, r.b): r.score for r in similar_pairs(a, b, 85).collect()}
     finally:
-        spark.conf.unset(BROADCAST_MAX_ROWS)
-        spark.conf.unset(HOT_KEY_ROWS)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert got == expected

@@ -26,7 +26,7 @@ def test_enrichment_report(spark, tables_small, scratch_dir, caplog):
         report_enrichment(result, out)
     back = read_csv_text(spark, out)
     assert back.columns == result.rows.columns and back.count() == result.rows.count()
-    assert "Unmatched industries" in caplog.text and "industries" in result.extras
+    assert "industries have no id" in caplog.text and "industries" in result.extras
     assert result.company_sample.count() == 10
 
 
