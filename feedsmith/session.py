@@ -31,12 +31,6 @@ def build_session(app_name: str = "feedsmith", master: str | None = None, conf:
     return builder.getOrCreate()
 
 
-def conf_int(spark: SparkSession, key: str, default: int) -> int:
-    """An integer session setting, or ``default`` when it is unset."""
-    value = spark.conf.get(key, None)
-    return default if value in (None, "") else int(value)
-
-
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared folder named by ``spark.checkpoint.dir``, or the context's checkpoint folder."""
     sc = spark.sparkContext
