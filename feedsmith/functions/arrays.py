@@ -6,11 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def added_values(new_values: Column, old_values: Column) -> Column:
-    """Sorted values of ``new_values`` missing from ``old_values``; a null old side counts as []."""
-    return F.sort_array(F.array_except(new_values, F.coalesce(old_values, F.array().cast("array<string>"))))
-
-
 def array_to_text(c: Column) -> Column:
     """A list rendered as JSON text for one CSV cell, e.g. ["a","b"]."""
     return F.to_json(c)

@@ -9,11 +9,14 @@ the fixed 30-column layout. The other functions audit that load and keep a keyed
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedsmith.functions.numbers import is_number, to_whole_id
 from feedsmith.functions.stamps import run_stamp_iso
@@ -236,60 +239,74 @@ def refetch_changes(postings: DataFrame) -> DataFrame:
 
 
 UPSERT_COLUMNS = ["job_id", "title", "industry_id", "expires_at", "salary_min", "salary_max", "description", "fetched_at"]
-UPSERT_BUCKETS = 16
+#: Jobs of the first feed for each bucket of a new load table.
+JOBS_PER_BUCKET = 50_000
+_COMMIT = "version long, buckets int, runs map<int,string>"
 
 
 def _upsert_candidates(postings: DataFrame, loaded_ids: DataFrame, industries: DataFrame) -> DataFrame:
-    fresh = latest_per_job(postings)
+    fresh = latest_per_job(postings.select(*POSTING_COLUMNS))
     fresh = key_join(fresh, loaded_ids.select("job_id"), "job_id", "left_anti", null_safe=False)
-    encoded = industry_ids(fresh, industries)
-    return encoded.select(*UPSERT_COLUMNS, "job_ref")
+    return industry_ids(fresh, industries).select("job_id", *POSTING_COLUMNS, "industry_id")
+
+
+def _last_commit(spark: SparkSession, path: str) -> Row | None:
+    """The newest commit record of a load table, if there is one."""
+    try:
+        records = spark.read.schema(_COMMIT).parquet(f"{path}/commits")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return records.orderBy(F.desc("version")).first()
+
+
+def _commit(spark: SparkSession, path: str, version: int, buckets: int, runs: dict[int, str]) -> None:
+    """Switch the table to the given bucket versions; the record is one file, so it appears whole."""
+    record = spark.createDataFrame([(version, buckets, runs)], _COMMIT)
+    record.coalesce(1).write.mode("append").parquet(f"{path}/commits")
+
+
+def _read_buckets(spark: SparkSession, path: str, runs: dict[int, str], schema: StructType) -> DataFrame:
+    if not runs:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{path}/{run}/bucket={bucket}" for bucket, run in sorted(runs.items())])
 
 
 def upsert_postings(
-    postings: DataFrame, loaded_ids: DataFrame, industries: DataFrame, target_path: str, buckets: int = UPSERT_BUCKETS
+    postings: DataFrame, loaded_ids: DataFrame, industries: DataFrame, target_path: str, buckets: int | None = None
 ) -> DataFrame:
-    """Merge the feed into a load table at ``target_path`` keyed by job_id.
+    """Merge the feed into a load table at ``target_path`` keyed by job_id, and return the table.
+
+    New job ids are inserted and a job is replaced only by a later fetch; rows of one time are
+    ordered as in ``latest_per_job``, by columns that the table keeps. The table lies in hash buckets
+    of job_id. Only those that the feed touches are read, and their new versions are written to a
+    folder of this run. One small commit record then switches the table to them. A run that stops
+    before that leaves the table as it was, and any run can be repeated.
 
-    New job ids are inserted and a job is replaced only by a later fetch (ties to the smallest
-    job_ref, which the table keeps for that purpose). The table is partitioned by a hash bucket
-    of job_id; only buckets the feed touches are read and rewritten, with dynamic partition
-    overwrite, so reruns and restarts leave one row per job. The merged rows are first written
-    to the shared checkpoint folder, so the overwrite never reads its own target.
+    ``buckets`` holds for a new table only (by default one for each ``JOBS_PER_BUCKET`` jobs of the
+    feed); choose more for a table that will outgrow its first feed. Run one merge at a time. Folders
+    that the newest record doesn't name are of no more use once no reader is left on them.
     """
-    spark = postings.sparkSession
-    data_path = f"{target_path.rstrip('/')}/data"
-    fresh = _upsert_candidates(postings, loaded_ids, industries).withColumn(
-        "bucket", F.pmod(F.xxhash64("job_id"), F.lit(buckets))
-    )
-    try:
-        existing = spark.read.parquet(data_path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        existing = None
-    if existing is not None:
-        touched = fresh.select("bucket").distinct()
-        current = existing.join(F.broadcast(touched), "bucket", "left_semi").select(*fresh.columns)
-        candidates = fresh.unionByName(current)
-    else:
-        candidates = fresh
-    columns = [c for c in candidates.columns if c != "job_id"]
-    order = F.struct(
-        (-F.unix_micros("fetched_at")).alias("_t"), quoted("job_ref"),
-        *[quoted(c) for c in columns if c not in ("fetched_at", "job_ref")],
-    )
-    merged = candidates.groupBy("job_id").agg(
-        F.min_by(F.struct(*[quoted(c) for c in columns]), order).alias("_row")
-    ).select("job_id", *[F.col(f"_row.`{c}`").alias(c) for c in columns])
-    merged = materialize(merged, "postings-merge")
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(data_path)
-    )
-    return spark.read.parquet(data_path).select(*UPSERT_COLUMNS)
+    spark, path = postings.sparkSession, target_path.rstrip("/")
+    fresh = materialize(_upsert_candidates(postings, loaded_ids, industries), "postings-feed")
+    last = _last_commit(spark, path)
+    count = last.buckets if last else buckets or 1 + fresh.count() // JOBS_PER_BUCKET
+    runs = dict(last.runs) if last else {}
+
+    bucket = F.pmod(F.xxhash64("job_id"), F.lit(count)).cast("int").alias("bucket")
+    touched = [row.bucket for row in fresh.select(bucket).distinct().collect()]
+    if touched:
+        current = _read_buckets(spark, path, {b: runs[b] for b in touched if b in runs}, fresh.schema)
+        candidates = current.withColumn("is_new", F.lit(False)).unionByName(fresh.withColumn("is_new", F.lit(True)))
+        # Equal rows may differ in industry_id if the lookup has changed; the stored one stays.
+        order = F.struct(_latest_first(POSTING_COLUMNS), "is_new")
+        merged = candidates.groupBy("job_id").agg(F.min_by(F.struct(*POSTING_COLUMNS, "industry_id"), order).alias("row"))
+        run = f"run-{uuid.uuid4().hex}"
+        merged.select("job_id", "row.*", bucket).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{path}/{run}")
+        runs |= dict.fromkeys(touched, run)
+        _commit(spark, path, last.version + 1 if last else 1, count, runs)
+    return _read_buckets(spark, path, runs, fresh.schema).select(*UPSERT_COLUMNS)
 
 
 # ---- jobs over stored tables ------------------------------------------------------------------

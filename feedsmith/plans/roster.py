@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsmith.functions.arrays import added_values
 from feedsmith.functions.text import blank_to_empty_stripped
 from feedsmith.operators.columns import quoted, require_columns
 from feedsmith.operators.joins import key_join
@@ -41,45 +40,43 @@ def summarize(rows: DataFrame, by: list[str], key: str = KEY, value: str = VALUE
     )
 
 
-def compare_summaries(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
-    """Report rows for keys of ``new`` that are absent from ``old`` or changed count or gained
-    titles. Both inputs have one row per key, so the join never multiplies rows."""
-    old_side = old.select(*keys, F.col("row_count").alias("old_count"), F.col("titles").alias("old_titles"))
-    joined = key_join(new, old_side, keys, "left", null_safe=False)
-    added = added_values(F.col("titles"), F.col("old_titles"))
-    report = joined.select(
-        *[quoted(k) for k in keys],
-        F.when(F.col("old_count").isNull(), F.lit(NEW_ID)).otherwise(F.lit(CHANGED)).alias("change_type"),
-        F.coalesce(F.col("old_count"), F.lit(0)).cast("bigint").alias("old_count"),
-        F.col("row_count").cast("bigint").alias("new_count"),
-        added.alias("new_titles_added"),
-    )
-    return report.filter(
-        (F.col("change_type") == NEW_ID)
-        | (F.col("old_count") != F.col("new_count"))
-        | (F.size("new_titles_added") > 0)
+def _titles_only_in(rows: DataFrame, others: DataFrame, keys: list[str], value: str = VALUE) -> DataFrame:
+    """Distinct (keys, title) pairs of ``rows`` that ``others`` lacks, empty titles left out."""
+    pair = [*keys, value]
+    pairs = rows.filter(quoted(value) != "").select(*[quoted(c) for c in pair]).distinct()
+    return key_join(pairs, others.select(*[quoted(c) for c in pair]).distinct(), pair, "left_anti", null_safe=False)
+
+
+def compare_rosters(old: DataFrame, new: DataFrame, keys: list[str], value: str = VALUE, with_titles: bool = True) -> DataFrame:
+    """Report rows for keys of ``new`` that are absent from ``old``, changed their row count or gained
+    titles. Both inputs are cleaned rosters. Titles are compared as (key, title) pairs, so only added
+    ones are ever gathered; without ``with_titles`` the report leaves them out and gathers none."""
+    gained = F.sort_array(F.collect_list(quoted(value))) if with_titles else F.count("*")
+    by = [quoted(k) for k in keys]
+    added = _titles_only_in(new, old, keys, value).groupBy(*by).agg(gained.alias("gained"))
+    counts = new.groupBy(*by).agg(F.count("*").alias("new_count"))
+    before = old.groupBy(*by).agg(F.count("*").alias("old_count"))
+    joined = key_join(key_join(counts, before, keys, "left", null_safe=False), added, keys, "left", null_safe=False)
+    report = joined.filter(
+        F.col("old_count").isNull() | (F.col("old_count") != F.col("new_count")) | F.col("gained").isNotNull()
     )
+    columns = [
+        *by,
+        F.when(F.col("old_count").isNull(), F.lit(NEW_ID)).otherwise(F.lit(CHANGED)).alias("change_type"),
+        F.coalesce("old_count", F.lit(0)).cast("bigint").alias("old_count"),
+        F.col("new_count"),
+    ]
+    if with_titles:
+        columns.append(F.coalesce("gained", F.array().cast("array<string>")).alias("new_titles_added"))
+    return report.select(*columns)
 
 
-def new_keys(old: DataFrame, new: DataFrame, key: str = KEY) -> DataFrame:
-    """Summaries of keys present only in the new snapshot, with all their titles."""
-    return key_join(new, old.select(key), key, "left_anti", null_safe=False)
-
-
-def changed_keys(old: DataFrame, new: DataFrame, key: str = KEY) -> DataFrame:
-    """Keys in both snapshots whose count differs or that gained titles."""
-    return compare_summaries(old, new, [key]).filter(F.col("change_type") == CHANGED)
-
-
-def diff_snapshots(
-    old_rows: DataFrame, new_rows: DataFrame, key: str = KEY, value: str = VALUE, ordered: bool = True
-) -> DataFrame:
+def diff_snapshots(old_rows: DataFrame, new_rows: DataFrame, key: str = KEY, value: str = VALUE) -> DataFrame:
     """Compare two snapshots by key: (change_type, ID, old_count, new_count, new_titles_added),
-    ordered by key for the report; reports built on top pass ``ordered=False`` to skip the sort."""
-    old = summarize(clean_roster(old_rows, key, value), [key], key, value)
-    new = summarize(clean_roster(new_rows, key, value), [key], key, value)
-    report = compare_summaries(old, new, [key]).select(*REPORT_COLUMNS)
-    return report.orderBy(quoted(key)) if ordered else report
+    ordered by key."""
+    old, new = clean_roster(old_rows, key, value), clean_roster(new_rows, key, value)
+    columns = [key if c == KEY else c for c in REPORT_COLUMNS]
+    return compare_rosters(old, new, [key], value).select(*[quoted(c) for c in columns]).orderBy(quoted(key))
 
 
 def diff_csv_files(spark: SparkSession, old_path: str, new_path: str, report_path: str) -> bool:
@@ -109,32 +106,28 @@ def latest_pair(rows: DataFrame):
     return dates[-2], dates[-1]
 
 
-def _side(rows: DataFrame, date) -> DataFrame:
-    return rows.filter(F.col("snapshot_date") == F.lit(date))
-
-
-def diff_latest(rows: DataFrame, ordered: bool = True) -> DataFrame:
-    old_date, new_date = latest_pair(rows)
-    return diff_snapshots(_side(rows, old_date), _side(rows, new_date), ordered=ordered)
+def latest_two(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cleaned rows of the two latest snapshots, older first."""
+    cleaned = clean_roster(rows)
+    old, new = (cleaned.filter(F.col("snapshot_date") == F.lit(date)) for date in latest_pair(rows))
+    return old, new
 
 
 def diff_history(rows: DataFrame) -> DataFrame:
     """The comparison for every pair of consecutive snapshot dates, stacked, in one job.
 
-    Rows are summarised once per (date, ID); each summary is then compared with the summary of
-    the preceding date by joining on (comparison date, ID).
+    Every older row carries the date that it is compared at, so rows are matched by that date and ID.
     """
     dates = snapshot_dates(rows)
     spark = rows.sparkSession
     following = spark.createDataFrame(
         [(p, d) for p, d in zip(dates, dates[1:])], "snapshot_date date, compared_at date"
     )
-    summary = summarize(clean_roster(rows), ["snapshot_date", KEY])
+    cleaned = clean_roster(rows).select("snapshot_date", KEY, VALUE)
     # One row per snapshot date, built on the driver: its size is known.
-    old = key_join(summary, following, "snapshot_date", "inner", null_safe=False, broadcast=True).drop("snapshot_date")
-    new = summary.filter(F.col("snapshot_date") > F.lit(dates[0])) if dates else summary
-    new = new.withColumnRenamed("snapshot_date", "compared_at")
-    report = compare_summaries(old, new, ["compared_at", KEY])
+    old = key_join(cleaned, following, "snapshot_date", "inner", null_safe=False, broadcast=True).drop("snapshot_date")
+    new = cleaned.filter(F.col("snapshot_date") > F.lit(dates[0])) if dates else cleaned
+    report = compare_rosters(old, new.withColumnRenamed("snapshot_date", "compared_at"), ["compared_at", KEY])
     return report.select(F.col("compared_at").alias("snapshot_date"), *REPORT_COLUMNS)
 
 
@@ -147,21 +140,16 @@ def change_counts(report: DataFrame) -> DataFrame:
 
 def vanished_ids(rows: DataFrame) -> DataFrame:
     """IDs with rows in the older of the two latest snapshots and none in the newer."""
-    old_date, new_date = latest_pair(rows)
-    old = summarize(clean_roster(_side(rows, old_date)), [KEY])
-    new_ids = clean_roster(_side(rows, new_date)).select(KEY).distinct()
-    gone = key_join(old, new_ids, KEY, "left_anti", null_safe=False)
-    return gone.select(KEY, F.col("row_count").alias("old_count"), F.col("titles").alias("old_titles"))
+    old, new = latest_two(rows)
+    gone = key_join(old, new.select(KEY).distinct(), KEY, "left_anti", null_safe=False)
+    return summarize(gone, [KEY]).select(KEY, F.col("row_count").alias("old_count"), F.col("titles").alias("old_titles"))
 
 
 def removed_titles(rows: DataFrame) -> DataFrame:
     """For IDs in both latest snapshots, the old titles the new snapshot lacks."""
-    old_date, new_date = latest_pair(rows)
-    old = summarize(clean_roster(_side(rows, old_date)), [KEY])
-    new = summarize(clean_roster(_side(rows, new_date)), [KEY]).select(KEY, F.col("titles").alias("new_titles"))
-    both = key_join(old, new, KEY, "inner", null_safe=False)
-    removed = both.select(KEY, F.sort_array(F.array_except("titles", "new_titles")).alias("titles_removed"))
-    return removed.filter(F.size("titles_removed") > 0)
+    old, new = latest_two(rows)
+    removed = key_join(_titles_only_in(old, new, [KEY]), new.select(KEY).distinct(), KEY, "left_semi", null_safe=False)
+    return removed.groupBy(KEY).agg(F.sort_array(F.collect_list(VALUE)).alias("titles_removed"))
 
 
 def id_presence(rows: DataFrame) -> DataFrame:
@@ -173,11 +161,13 @@ def id_presence(rows: DataFrame) -> DataFrame:
     )
 
 
-def added_titles_by_title(report: DataFrame) -> DataFrame:
-    """Per title: how many reported IDs gained it, and how many of those are new IDs."""
-    exploded = report.select("change_type", F.explode("new_titles_added").alias(VALUE))
-    return exploded.groupBy(VALUE).agg(
-        F.count(F.lit(1)).alias("programs"), F.count_if(F.col("change_type") == NEW_ID).alias("new_programs")
+def added_titles_by_title(rows: DataFrame) -> DataFrame:
+    """Per title: how many IDs of the latest snapshot gained it, and how many of those are new IDs."""
+    old, new = latest_two(rows)
+    known = old.select(KEY).distinct().withColumn("_known", F.lit(True))
+    added = key_join(_titles_only_in(new, old, [KEY]), known, KEY, "left", null_safe=False)
+    return added.groupBy(VALUE).agg(
+        F.count("*").alias("programs"), F.count_if(F.col("_known").isNull()).alias("new_programs")
     )
 
 
@@ -189,7 +179,7 @@ def _roster(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def diff_roster_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return diff_latest(_roster(spark, tables_dir))
+    return diff_snapshots(*latest_two(_roster(spark, tables_dir)))
 
 
 def diff_roster_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,11 +191,11 @@ def roster_summary_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def roster_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return change_counts(diff_latest(_roster(spark, tables_dir), ordered=False))
+    return change_counts(compare_rosters(*latest_two(_roster(spark, tables_dir)), [KEY], with_titles=False))
 
 
 def roster_has_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return has_changes(diff_latest(_roster(spark, tables_dir), ordered=False))
+    return has_changes(compare_rosters(*latest_two(_roster(spark, tables_dir)), [KEY], with_titles=False))
 
 
 def vanished_roster_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -221,7 +211,7 @@ def roster_id_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def new_roster_titles_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return added_titles_by_title(diff_latest(_roster(spark, tables_dir), ordered=False))
+    return added_titles_by_title(_roster(spark, tables_dir))
 
 
 # ---- reference SQL (DuckDB, tables registered as views under their names) ---------------------

@@ -6,6 +6,7 @@ cluster names in ``spark.checkpoint.dir``; that folder must be shared by all exe
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,13 +41,12 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return sc.getCheckpointDir()
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the cluster's checkpoint folder; set ``fallback`` only where none is configured."""
-    root = checkpoint_root(spark)
-    if not root:
-        spark.sparkContext.setCheckpointDir(fallback)
-        root = checkpoint_root(spark)
-    return root
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Give a local session without a checkpoint folder a temporary one. On a cluster, where machines
+    don't share such a folder, nothing is set, and jobs that need one stop with an error."""
+    master = spark.sparkContext.master
+    if not checkpoint_root(spark) and (master == "local" or master.startswith("local[")):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="feedsmith-shared-"))
 
 
 def shared_dir(spark: SparkSession, purpose: str) -> str:

@@ -28,7 +28,7 @@ def spark():
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .getOrCreate()
     )
-    ensure_checkpoint_dir(session, os.path.join(scratch, "shared"))
+    ensure_checkpoint_dir(session)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
+from feedsmith.plans import incremental
 from feedsmith.plans.incremental import (
     LOAD_LAYOUT,
     audit_exclusion,
@@ -73,3 +75,47 @@ def test_upsert_reruns_and_slices_give_the_same_table(spark, tables_small, scrat
     upsert_postings(postings.filter(F.col("fetched_at") > F.lit(cut)), loaded, industries, sliced)
     in_slices = sorted(tuple(r) for r in upsert_postings(postings.limit(0), loaded, industries, sliced).collect())
     assert in_slices == first
+
+
+def _merge(spark, rows, path, buckets=None):
+    """Merge rows of (job_ref, title, industry, fetched_at) and return the table by job id."""
+    feed = spark.createDataFrame([(r, t, i, None, None, None, "d", ts) for r, t, i, ts in rows], SCHEMA)
+    loaded = spark.createDataFrame([], "job_id long")
+    industries = spark.createDataFrame([(1, "Mining"), (2, "Banking")], "id long, name string")
+    table = upsert_postings(feed, loaded, industries, path, buckets).collect()
+    assert len({row.job_id for row in table}) == len(table)
+    return {row.job_id: (row.title, row.industry_id) for row in table}
+
+
+def test_upsert_of_part_of_a_feed_keeps_the_choice_between_ties(spark, scratch_dir):
+    rows = [("7", "t", "Mining", T0), ("7", "t", "Banking", T0)]
+    path = os.path.join(scratch_dir, "ties")
+    assert _merge(spark, rows, path) == _merge(spark, rows[:1], path) == _merge(spark, rows[1:], path) == {7: ("t", 2)}
+
+
+def test_upsert_keeps_the_buckets_of_the_table(spark, scratch_dir):
+    rows = [(str(n), "t", None, T0) for n in range(40)]
+    path = os.path.join(scratch_dir, "buckets")
+    assert _merge(spark, rows, path, buckets=4) == _merge(spark, rows, path, buckets=64)
+
+
+@pytest.mark.parametrize("switched", [False, True])
+def test_upsert_survives_a_stop(spark, scratch_dir, monkeypatch, switched):
+    path = os.path.join(scratch_dir, "stopped")
+    early = [(str(n), "early", None, T0) for n in range(20)]
+    late = [(str(n), "late", None, T0 + timedelta(days=1)) for n in range(10, 30)]
+    before = _merge(spark, early, path, buckets=4)
+    commit = incremental._commit
+
+    def stop(*args):
+        if switched:
+            commit(*args)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "_commit", stop)
+        with pytest.raises(KeyboardInterrupt):
+            _merge(spark, late, path)
+    after = before | {n: ("late", None) for n in range(10, 30)}
+    assert _merge(spark, [], path) == (after if switched else before)
+    assert _merge(spark, late, path) == after
