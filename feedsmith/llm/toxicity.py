@@ -148,11 +148,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     """
     known = labels.where("toxic in (0, 1) and doc_id is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("double").alias("label")
-    )
+    ).distinct()
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     calibrates = F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(5)) == 0
+    # The choice holds about ``rows`` ids however many labels there are, so the texts stay in place.
     sample = materialize(
-        texts.join(_chosen(known, rows), "doc_id").select("text", "label", calibrates.alias("calibrates")),
+        texts.join(F.broadcast(_chosen(known, rows)), "doc_id").select("text", "label", calibrates.alias("calibrates")),
         "toxicity-sample",
     )
     fitted, calibration = sample.where("not calibrates"), sample.where("calibrates")
