@@ -11,10 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsmith.llm.words import REMEMBERED_WORDS, plain_words
+from feedsmith.session import materialize
 from feedsmith.sources.tables import read_table
 
-#: Word classes that the network predicts, and word numbers within each.
+#: Word classes that the network predicts, and groups of words within each that look alike to it.
 CLASSES, PER_CLASS = 128, 2048
+#: Bits of a word's own hash, below those of its class.
+HASH_BITS = 56
+#: Words with at least this share of the corpus, a million at most, have their counts sent to all tasks.
+COMMON_SHARE = 2.0**-20
 #: Places of the words that the network sees, relative to the masked one.
 WINDOW = (-2, -1, 1, 2)
 #: Rows of the input table, its width and the hidden layer's.
@@ -28,13 +33,13 @@ Weights = dict[str, np.ndarray]
 
 
 class WordNumbers(dict):
-    """Numbers by word: the class, which words with the same ending share, and a place in it."""
+    """Numbers by word: the class, which words with the same ending share, and the word's hash."""
 
     def __missing__(self, word: bytes) -> int:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
         ending = xxhash.xxh3_64_intdigest(word[-3:]) % CLASSES
-        number = self[word] = ending * PER_CLASS + xxhash.xxh3_64_intdigest(word) % PER_CLASS
+        number = self[word] = ending << HASH_BITS | xxhash.xxh3_64_intdigest(word) % (1 << HASH_BITS)
         return number
 
 
@@ -54,9 +59,9 @@ class Corpus:
         starts = np.cumsum(self.sizes + _MARGIN) - self.sizes
         self.numbers = np.full(int((self.sizes + _MARGIN).sum()) + _MARGIN, -1)
         self.places = np.repeat(starts - np.cumsum(self.sizes) + self.sizes, self.sizes) + np.arange(self.sizes.sum())
-        self.numbers[self.places] = np.fromiter(
-            (numbers[word] for own in words for word in own), np.int64, len(self.places)
-        )
+        #: The number of each word, without the blanks.
+        self.words = np.fromiter((numbers[word] for own in words for word in own), np.int64, len(self.places))
+        self.numbers[self.places] = (self.words >> HASH_BITS) * PER_CLASS + self.words % PER_CLASS
         mixed = (self.numbers * 2654435761 >> 7) % INPUTS
         self.inputs = np.where(self.numbers < 0, INPUTS, mixed)
 
@@ -123,21 +128,17 @@ def _averaged(texts: DataFrame, weights: Weights, turn: int) -> Weights:
     return averaged
 
 
-def _word_counts(texts: DataFrame) -> np.ndarray:
-    """How often each word number stands in the corpus."""
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """How often each word stands in the corpus: word (its number) and words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, counts = WordNumbers(), np.zeros(CLASSES * PER_CLASS, np.int64)
+        numbers = WordNumbers()
         for batch in batches:
-            corpus = Corpus(batch.column(1).to_pylist(), numbers)
-            counts += np.bincount(corpus.numbers[corpus.places], minlength=len(counts))
-        present = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_pydict({"number": present, "words": counts[present]})
+            words, counts = np.unique(Corpus(batch.column(1).to_pylist(), numbers).words, return_counts=True)
+            yield pa.RecordBatch.from_pydict({"word": words, "words": counts})
 
-    found = texts.mapInArrow(count, "number long, words long").groupBy("number").agg(F.sum("words").alias("words")).toPandas()
-    counts = np.zeros(CLASSES * PER_CLASS)
-    counts[found["number"].to_numpy(np.int64)] = found["words"]
-    return counts
+    found = texts.mapInArrow(count, "word long, words long").groupBy("word").agg(F.sum("words").alias("words"))
+    return materialize(found, "word-counts")
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -146,8 +147,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     Every word is masked in turn. A network that sees the two words on either side gives the
     probability of the word's class; the corpus counts give that of the word within its class.
-    Words are lower-cased and numbered by a hash, so the model's size is fixed while its counts and
-    its training examples grow with the corpus: each partition trains a copy of the network on one
+    Words are lower-cased, and each has its own count. The network's size is fixed while its training
+    examples grow with the corpus: each partition trains a copy of the network on one
     in 16 of its words, the copies are averaged, and that is done twice.
 
     Null and empty texts have no words, a sum of 0 and no mean. Repeated rows are scored each; other
@@ -157,28 +158,47 @@ def score_documents(docs: DataFrame) -> DataFrame:
     weights = initial_weights()
     for turn in range(ROUNDS):
         weights = _averaged(texts, weights, turn)
-    counts = _word_counts(texts).reshape(CLASSES, PER_CLASS) + 0.1
-    within = np.log(counts / counts.sum(axis=1, keepdims=True)).ravel().astype(np.float32)
+    counts = _word_counts(texts)
+    of_classes = counts.groupBy(F.shiftright("word", HASH_BITS).alias("class")).agg(F.sum("words").alias("words")).toPandas()
+    class_logs = np.zeros(CLASSES)
+    class_logs[of_classes["class"].to_numpy(np.int64)] = np.log(of_classes["words"].to_numpy(np.float64))
+    is_common = F.col("words") >= float(of_classes["words"].sum()) * COMMON_SHARE
+    common = counts.where(is_common).toPandas().sort_values("word")
+    # The last entry is larger than any word's number, so every search ends at an entry.
+    common_words = np.append(common["word"].to_numpy(np.int64), np.iinfo(np.int64).max)
+    common_logs = np.append(np.log(common["words"].to_numpy(np.float64)), 0)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = WordNumbers()
         for batch in batches:
             corpus = Corpus(batch.column(1).to_pylist(), numbers)
-            values = np.zeros(len(corpus.places))
+            at = np.searchsorted(common_words, corpus.words)
+            known = common_words[at] == corpus.words
+            classes = corpus.words >> HASH_BITS
+            values = np.where(known, common_logs[at], 0) - class_logs[classes]
             for start in range(0, len(values), _SLAB):
-                places = corpus.places[start : start + _SLAB]
-                words = corpus.numbers[places]
-                values[start : start + _SLAB] = within[words] + class_log_probabilities(
-                    weights, corpus.around(places), words // PER_CLASS
-                )
+                part = slice(start, start + _SLAB)
+                values[part] += class_log_probabilities(weights, corpus.around(corpus.places[part]), classes[part])
             owners = np.repeat(np.arange(len(corpus.sizes)), corpus.sizes)
             sums = np.bincount(owners, values, len(corpus.sizes))
+            ends = np.concatenate([[0], np.cumsum(np.bincount(owners[~known], minlength=len(corpus.sizes)))])
+            rare = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(corpus.words[~known]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(corpus.sizes), pa.array(sums)], names=["doc_id", "n_words", "log_likelihood"]
+                [batch.column(0), pa.array(corpus.sizes), pa.array(sums), rare],
+                names=["doc_id", "n_words", "known", "rare"],
             )
 
-    scored = texts.mapInArrow(score, "doc_id long, n_words long, log_likelihood double")
-    return scored.withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_words"))
+    scored = texts.mapInArrow(score, "doc_id long, n_words long, known double, rare array<long>")
+    rows = scored.withColumn("row", F.monotonically_increasing_id())
+    rows = rows.select("row", "doc_id", "n_words", "known", F.explode_outer("rare").alias("rare"))
+    # Rows without a rare word match no count; a key of their own spreads them over the tasks.
+    rows = rows.withColumn("word", F.coalesce("rare", -1 - F.col("row")))
+    summed = (
+        rows.join(counts.where(~is_common), "word", "left").groupBy("row")
+        .agg(*(F.first(name).alias(name) for name in ("doc_id", "n_words", "known")), F.sum(F.log("words")).alias("rare"))
+        .select("doc_id", "n_words", (F.col("known") + F.coalesce("rare", F.lit(0.0))).alias("log_likelihood"))
+    )
+    return summed.withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_words"))
 
 
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from feedsmith.llm import pseudo_likelihood
 from feedsmith.llm.pseudo_likelihood import (
     Corpus, WordNumbers, class_log_probabilities, initial_weights, score_documents, train,
 )
@@ -40,3 +41,19 @@ def test_documents_in_order_score_higher(spark):
     assert found[0].n_words == 360
     assert [(found[k].n_words, found[k].log_likelihood, found[k].mean_log_likelihood) for k in (201, 202)] == [(0, 0.0, None)] * 2
     assert score_documents(docs.limit(0)).count() == 0
+
+
+def test_every_word_has_its_own_count(spark):
+    numbers, alike = WordNumbers(), {}
+    for k in range(10**6):
+        word = f"{k}ing"
+        other = alike.setdefault(numbers[word.encode()] % 2048, word)
+        if other != word:
+            break
+    rows = [(1, word), (2, other), (3, f"{other} " * 49), *((k, f"filler{k} " * 9) for k in range(4, 30))]
+    for share in (2.0**-20, 0.1, 1.0):  # all counts sent to the tasks, some, and none
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(pseudo_likelihood, "COMMON_SHARE", share)
+            found = {row.doc_id: row.log_likelihood for row in score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+        assert len(found) == len(rows)
+        assert found[2] - found[1] == pytest.approx(np.log(50), abs=1e-6)
