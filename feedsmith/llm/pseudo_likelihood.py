@@ -24,8 +24,8 @@ COMMON_SHARE = 2.0**-20
 WINDOW = (-2, -1, 1, 2)
 #: Rows of the input table, its width and the hidden layer's.
 INPUTS, WIDTH, HIDDEN = 4096, 16, 32
-#: One in so many words is a training example in each round.
-STRIDE, ROUNDS = 16, 2
+#: Rounds of training, which share the words between them.
+ROUNDS = 2
 _SLAB, _BATCH, _RATE = 1 << 14, 512, 0.1
 _MARGIN = max(WINDOW)
 
@@ -65,6 +65,10 @@ class Corpus:
         mixed = (self.numbers * 2654435761 >> 7) % INPUTS
         self.inputs = np.where(self.numbers < 0, INPUTS, mixed)
 
+    def examples(self, turn: int) -> np.ndarray:
+        """Places of the words that are masked in a round of training; all rounds take every word."""
+        return self.places[turn::ROUNDS]
+
     def around(self, places: np.ndarray) -> np.ndarray:
         return self.inputs[places[:, None] + np.array(WINDOW)]
 
@@ -92,12 +96,18 @@ def train(weights: Weights, squares: Weights, around: np.ndarray, classes: np.nd
         error /= error.sum(axis=1, keepdims=True)
         error[np.arange(len(wanted)), wanted] -= 1
         back = (error @ weights["output"].T) * (1 - hidden**2)
-        inputs = np.zeros_like(weights["inputs"])
-        np.add.at(inputs, seen_words, (back @ weights["hidden"].T).reshape(*seen_words.shape, WIDTH))
-        steps = {"inputs": inputs, "hidden": seen.T @ back, "output": hidden.T @ error, "bias": error.sum(0)[None]}
-        for name, gradient in steps.items():
-            squares[name] += gradient**2
-            weights[name] -= _RATE * gradient / np.sqrt(squares[name] + 1e-6)
+        # Only the rows of words that were seen have a gradient; it is the sum over their places.
+        order = np.argsort(seen_words.astype(np.uint16), axis=None, kind="stable")
+        rows = seen_words.ravel()[order]
+        firsts = np.flatnonzero(np.diff(rows, prepend=-1))
+        inputs = np.add.reduceat((back @ weights["hidden"].T).reshape(-1, WIDTH)[order], firsts)
+        steps = {
+            "inputs": (rows[firsts], inputs), "hidden": (slice(None), seen.T @ back),
+            "output": (slice(None), hidden.T @ error), "bias": (slice(None), error.sum(0)[None]),
+        }
+        for name, (changed, gradient) in steps.items():
+            squares[name][changed] += gradient**2
+            weights[name][changed] -= _RATE * gradient / np.sqrt(squares[name][changed] + 1e-6)
 
 
 def _averaged(texts: DataFrame, weights: Weights, turn: int) -> Weights:
@@ -109,7 +119,7 @@ def _averaged(texts: DataFrame, weights: Weights, turn: int) -> Weights:
         squares, numbers, examples = {name: np.zeros_like(value) for name, value in own.items()}, WordNumbers(), 0
         for batch in batches:
             corpus = Corpus(batch.column(1).to_pylist(), numbers)
-            places = corpus.places[turn * STRIDE // ROUNDS :: STRIDE]
+            places = corpus.examples(turn)
             train(own, squares, corpus.around(places), corpus.numbers[places] // PER_CLASS)
             examples += len(places)
         if examples:
@@ -148,8 +158,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     Every word is masked in turn. A network that sees the two words on either side gives the
     probability of the word's class; the corpus counts give that of the word within its class.
     Words are lower-cased, and each has its own count. The network's size is fixed while its training
-    examples grow with the corpus: each partition trains a copy of the network on one
-    in 16 of its words, the copies are averaged, and that is done twice.
+    examples grow with the corpus: each partition trains a copy of the network on every
+    second one of its words, the copies are averaged, and a second round does that with the others.
 
     Null and empty texts have no words, a sum of 0 and no mean. Repeated rows are scored each; other
     columns are ignored.

@@ -57,3 +57,9 @@ def test_every_word_has_its_own_count(spark):
             found = {row.doc_id: row.log_likelihood for row in score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
         assert len(found) == len(rows)
         assert found[2] - found[1] == pytest.approx(np.log(50), abs=1e-6)
+
+
+def test_every_word_is_a_training_example():
+    corpus = Corpus(["one two three four five six seven", None, "eight nine"], WordNumbers())
+    taken = np.concatenate([corpus.examples(turn) for turn in range(pseudo_likelihood.ROUNDS)])
+    assert sorted(taken) == corpus.places.tolist()
