@@ -8,8 +8,13 @@ worker and then looked up, which is several times faster than encoding every tex
 from __future__ import annotations
 
 import json
+import math
 import os
 import re
+from array import array
+from operator import sub
+
+import numpy as np
 
 #: Words a worker remembers; the memory is emptied between batches when it holds more.
 REMEMBERED_WORDS = 400_000
@@ -121,51 +126,83 @@ def _merge_ranks(spec: dict) -> dict[bytes, int] | None:
 class PieceCounts:
     """Token counts of a SentencePiece model, for a text and for each of its prefixes.
 
-    Counts equal ``len(SentencePieceProcessor.encode(text))``. The running count at every word end
-    is the count before the word plus the word's own, so a prefix's count needs at most one word
-    to be encoded anew.
+    Counts equal ``len(SentencePieceProcessor.encode(text[:k]))``. A prefix's tokens are those of a
+    shorter prefix and one more, and only one last token fits the token before it, so one pass over
+    a word's characters gives the counts of all its prefixes.
     """
 
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
 
-        self._model = SentencePieceProcessor(model_file=path)
-        pieces = [self._model.id_to_piece(i) for i in range(self._model.get_piece_size())]
+        self._model = model = SentencePieceProcessor(model_file=path)
+        pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
         probe = "\ufb01\u00b2 A\u00a0\u3000b"
-        unchanged = self._model.normalize(probe) == "▁" + probe.replace(" ", "▁")
+        unchanged = model.normalize(probe) == "▁" + probe.replace(" ", "▁")
         self._by_word = unchanged and not any("▁" in piece.lstrip("▁") for piece in pieces)
-        self._words = _Remembered(self._count)
-
-    def _count(self, word: str) -> int:
-        return len(self._model.encode(word))
-
-    def _split(self, text: str) -> list[str]:
-        """The text's words, without the one space that the model itself puts before a text."""
-        if not self._by_word:
-            return [text] if text else []
-        text = text.replace("▁", " ")
-        if "  " not in text and text[:1] != " " and text[-1:] != " ":
-            return text.split(" ") if text else []
-        return [word[1:] for word in _SPACED_WORD.findall(" " + text)]
-
-    def total(self, text: str) -> int:
-        return sum(self._counts(text))
-
-    def _counts(self, text: str) -> list[int]:
-        words = self._split(text)
-        counts = list(map(self._words.__getitem__, words))
-        if len(words) > 1 and not words[-1]:
-            counts[-1] = 1  # one space at the end of the text
+        self._scores = {
+            piece: model.get_score(i) for i, piece in enumerate(pieces)
+            if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))
+        }
+        self._longest = max(map(len, self._scores), default=1)
+        self._has_bytes = any(map(model.is_byte, range(len(pieces))))
+        self._fits = _Remembered(lambda pair: self._merged("".join(pair)) == [part for part in pair if part])
+        self._words = _Remembered(self._steps)
+
+    def _merged(self, text: str) -> list[str]:
+        """The pieces of a short text: the neighbours that make the best piece are joined first."""
+        parts = list(text)
+        while len(parts) > 1:
+            scores = [self._scores.get(a + b, -math.inf) for a, b in zip(parts, parts[1:])]
+            best = max(scores)
+            if best == -math.inf:
+                break
+            at = scores.index(best)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return parts
+
+    def _prefix_counts(self, word: str) -> list[int] | None:
+        """Token counts of the word's prefixes from the empty one on, with the space before it."""
+        text = "▁" + word.replace(" ", "▁")
+        last, counts = [""], [0]
+        for end in range(1, len(text) + 1):
+            for start in range(max(0, end - self._longest), end):
+                piece = text[start:end]
+                if piece in self._scores and self._fits[last[start], piece]:
+                    last.append(piece)
+                    counts.append(counts[start] + 1)
+                    break
+            else:
+                unknown = text[end - 1]
+                if unknown in self._scores:
+                    return None
+                # A character without a piece counts by its bytes, or a run of them as one token.
+                size = len(unknown.encode()) if self._has_bytes else int(last[-1] != "" or end == 1)
+                last.append("")
+                counts.append(counts[-1] + size)
+        return counts[1:]
+
+    def _steps(self, word: str) -> bytes:
+        """By how much the count grows with the space before the word and with each character."""
+        counts = self._prefix_counts(word) if self._by_word else None
+        if counts is None or word and counts[-1] != len(self._model.encode(word)):
+            counts = [1, *(len(self._model.encode(word[:end])) for end in range(1, len(word) + 1))]
+        return array("i", map(sub, counts, [0, *counts])).tobytes()
+
+    def running(self, text: str) -> np.ndarray:
+        """The token counts of all prefixes: entry k is that of ``text[:k]``."""
+        if self._by_word:
+            text = text.replace("▁", " ")
+            plain = "  " not in text and text[:1] != " "
+            words = text.split(" ") if plain else [word[1:] for word in _SPACED_WORD.findall(" " + text)]
+        else:
+            words = [text]
+        counts = np.cumsum(np.frombuffer(b"".join(map(self._words.__getitem__, words)), np.intc))
+        counts[0] = 0
         return counts
 
-    def prefixes(self, text: str) -> tuple[list[int], list[int]]:
-        """Word ends as character offsets, and the token count of the text up to each."""
-        ends, totals, end, total = [], [], -1, 0
-        for word, count in zip(self._split(text), self._counts(text)):
-            end, total = end + 1 + len(word), total + count
-            ends.append(end)
-            totals.append(total)
-        return ends, totals
+    def total(self, text: str) -> int:
+        return int(self.running(text)[-1])
 
     def trim(self) -> None:
         self._words.trim()
+        self._fits.trim()

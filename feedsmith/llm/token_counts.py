@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -14,27 +14,21 @@ from feedsmith.llm.subwords import PieceCounts, tokenizer_file
 from feedsmith.sources.tables import read_table
 
 
-def longest_prefix(counts: PieceCounts, text: str, budget: int) -> int:
-    """Characters of the longest prefix that ends at a word end and has at most ``budget`` tokens."""
-    ends, totals = counts.prefixes(text)
-    fitting = bisect_right(totals, budget)
-    return ends[fitting - 1] if fitting else 0
-
-
-def tokens_of_prefix(counts: PieceCounts, text: str, length: int) -> int:
-    """Exact token count of ``text[:length]`` for any length, encoding one word at most."""
-    return counts.total(text[:length])
+def longest_prefix(running: np.ndarray, budget: int) -> int:
+    """Characters of the longest prefix that has at most ``budget`` tokens, from the counts of all
+    prefixes."""
+    return int(np.flatnonzero(running <= budget)[-1]) if budget >= 0 else 0
 
 
 def count_tokens(
     docs: DataFrame, model_path: str, budget: int = 4096, with_prefixes: bool = False
 ) -> DataFrame:
     """Token counts of each document's whole text: doc_id, n_bytes (UTF-8), n_tokens and
-    fitting_chars, the characters of the longest run of whole words from the start that has at most
-    ``budget`` tokens.
+    fitting_chars, the characters of the longest prefix that has at most ``budget`` tokens. Both are
+    taken from the running count at every character.
 
-    With ``with_prefixes``, two more columns hold the running counts: word_ends (character offsets)
-    and prefix_tokens (tokens up to each). They answer any later question about a truncation or a
+    With ``with_prefixes``, the column prefix_tokens holds these counts: one for each prefix, from the
+    first character's to the whole text's. They answer any later question about a truncation or a
     budget without encoding the text again.
 
     A null text counts as empty: 0 bytes, 0 tokens. Repeated rows each give a row; other columns of
@@ -45,15 +39,13 @@ def count_tokens(
         counts = PieceCounts(model_path)
         for batch in batches:
             texts = pc.fill_null(batch.column(1), "")
-            tokens, fitting, ends, prefixes = [], [], [], []
+            tokens, fitting, prefixes = [], [], []
             for text in texts.to_pylist():
+                running = counts.running(text)
+                tokens.append(int(running[-1]))
+                fitting.append(len(text) if running[-1] <= budget else longest_prefix(running, budget))
                 if with_prefixes:
-                    of_words = counts.prefixes(text)
-                    ends.append(of_words[0])
-                    prefixes.append(of_words[1])
-                total = counts.total(text)
-                tokens.append(total)
-                fitting.append(len(text) if total <= budget else longest_prefix(counts, text, budget))
+                    prefixes.append(running[1:])
             columns = {
                 "doc_id": batch.column(0),
                 "n_bytes": pc.cast(pc.binary_length(texts), pa.int64()),
@@ -61,14 +53,13 @@ def count_tokens(
                 "fitting_chars": pa.array(fitting, pa.int64()),
             }
             if with_prefixes:
-                columns["word_ends"] = pa.array(ends, pa.list_(pa.int64()))
                 columns["prefix_tokens"] = pa.array(prefixes, pa.list_(pa.int64()))
             yield pa.RecordBatch.from_pydict(columns)
             counts.trim()
 
     schema = "doc_id long, n_bytes long, n_tokens long, fitting_chars long"
     if with_prefixes:
-        schema += ", word_ends array<long>, prefix_tokens array<long>"
+        schema += ", prefix_tokens array<long>"
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(count, schema)
 
 

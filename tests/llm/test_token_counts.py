@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from feedsmith.llm.subwords import ByteLevelIds, PieceCounts, tokenizer_file
-from feedsmith.llm.token_counts import count_tokens, longest_prefix, tokens_of_prefix
+from feedsmith.llm.token_counts import count_tokens, longest_prefix
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 
@@ -55,15 +55,33 @@ def test_odd_texts(pieces, byte_level, text):
     test_ids_equal_the_library.hypothesis.inner_test(byte_level, text)
 
 
-def test_prefix_counts_answer_budgets(pieces):
+@settings(max_examples=400, deadline=None)
+@given(text=texts | st.text(max_size=20) | st.text(alphabet="internatiol", max_size=30))
+def test_counts_of_all_prefixes_equal_the_library(pieces, text):
+    counts, model = pieces
+    assert counts.running(text).tolist() == [len(model.encode(text[:k])) for k in range(len(text) + 1)]
+
+
+@pytest.mark.parametrize("text", [
+    "The quick  brown fox\njumps over the lazy dog again and again ",
+    "internationalisation\tand\nunbelievable" * 3,
+    "東京都は日本の首都であり、世界最大級の都市です。" * 3,
+])
+def test_prefix_counts_answer_budgets(pieces, text):
     counts, model = pieces
-    text = "The quick  brown fox\njumps over the lazy dog again and again "
-    ends, totals = counts.prefixes(text)
-    assert totals == [len(model.encode(text[:end])) for end in ends]
+    running = counts.running(text)
+    totals = [len(model.encode(text[:k])) for k in range(len(text) + 1)]
+    assert running.tolist() == totals
     for budget in range(totals[-1] + 2):
-        fitting = [end for end, total in zip(ends, totals) if total <= budget]
-        assert longest_prefix(counts, text, budget) == (max(fitting) if fitting else 0)
-    assert all(tokens_of_prefix(counts, text, k) == len(model.encode(text[:k])) for k in range(len(text)))
+        assert longest_prefix(running, budget) == max(k for k, total in enumerate(totals) if total <= budget)
+
+
+def test_long_text_without_spaces_has_a_fitting_prefix(spark, pieces):
+    text = "東京都は日本の首都です。\n" * 900
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    row = count_tokens(docs, tokenizer_file("piece_bpe_32k.model")).first()
+    assert row.n_tokens == len(pieces[1].encode(text)) > 4096
+    assert len(pieces[1].encode(text[: row.fitting_chars])) <= 4096 < len(pieces[1].encode(text[: row.fitting_chars + 1]))
 
 
 def test_rows_of_every_kind(spark, pieces):
