@@ -6,7 +6,7 @@ import hashlib
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -82,6 +82,25 @@ def literal_weight(literal: str) -> float:
     return min(1.0, bits / 40)
 
 
+class _Value(list):
+    """What a name stands for: places of literals, and the values of other names."""
+
+    #: The first literals, repeated ones included, which mostly tell how secret the value looks.
+    sample: tuple[tuple[int, int], ...] = ()
+
+    def places(self, seen: set[int]) -> list[tuple[int, int]]:
+        """All literals in order, without those of values that were ``seen``."""
+        found, left = [], [self]
+        while left:
+            part = left.pop()
+            if isinstance(part, tuple):
+                found.append(part)
+            elif id(part) not in seen:
+                seen.add(id(part))
+                left += reversed(part)
+        return found
+
+
 def assigned_spans(text: str, threshold: float = 0.45) -> list[Span]:
     """Literals that reach a name which suggests a secret, directly or through other names.
 
@@ -90,20 +109,30 @@ def assigned_spans(text: str, threshold: float = 0.45) -> list[Span]:
     for the literals last assigned to it, so ``part = "..."; db_password = part`` reports the
     literal where it is written.
     """
-    constants: dict[str, tuple[tuple[int, int], ...]] = {}
-    found = set()
+    constants: dict[str, _Value] = {}
+    values, reported, found = [], set(), set()  # all values are kept, so that their ids stay their own
+
+    def looks_secret(weight: float, places: Iterable[tuple[int, int]]) -> bool:
+        return weight * literal_weight("".join(text[a:b] for a, b in places)) >= threshold
+
     for match in _ASSIGNMENT.finditer(text):
-        value, at, places = match["value"], match.start("value"), ()
-        for part in _PART.finditer(value):
+        at, value, sample = match.start("value"), _Value(), ()
+        for part in _PART.finditer(match["value"]):
             start, end = at + part.start(), at + part.end()
             if part[0][0] in "\"'":
-                places += ((start + 1, end - 1),)
-            else:
-                places += constants.get(part[0], ((start, end),))
-        constants[match["name"]] = places[:64]
+                start, end = start + 1, end - 1
+            elif part[0] in constants:
+                value.append(constants[part[0]])
+                sample += value[-1].sample
+                continue
+            value.append((start, end))
+            sample += ((start, end),)
+        value.sample = sample[:64]
+        values.append(value)
+        constants[match["name"]] = value
         weight = name_weight(match["name"])
-        if weight and weight * literal_weight("".join(text[a:b] for a, b in places)) >= threshold:
-            found.update(places)
+        if weight and (looks_secret(weight, sample) or looks_secret(weight, value.places(set()))):
+            found.update(value.places(reported))
     return sorted(_span("literal", a, b) for a, b in found if b - a >= 6)
 
 

@@ -55,3 +55,12 @@ def test_rows_of_every_kind(spark):
     assert cleaned.columns == docs.columns
     assert [row.text for row in cleaned.collect()][:3] == [None, "", "é [secret]"]
     assert find_secrets(docs.limit(0)).count() == 0
+
+
+def test_constants_of_many_parts_are_reported_in_full():
+    # Made-up values, not real credentials.
+    parts = [f"Zq{k:03}xW" for k in range(100)]
+    text = "joined = " + " + ".join(f'"{part}"' for part in parts) + "\ndb_password = joined\n"
+    assert [text[span.start : span.end] for span in assigned_spans(text)] == parts
+    doubled = 'a = "Zq1xWv7"\n' + "a = a + a\n" * 200 + "db_password = a\n"
+    assert [doubled[span.start : span.end] for span in assigned_spans(doubled)] == ["Zq1xWv7"]
