@@ -19,16 +19,35 @@ from feedsmith.session import materialize
 from feedsmith.sources.tables import read_table
 
 
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of each row's own in ``row_key``, as ids can be null or repeated. The rows are
+    written, so that all later reads see the same keys."""
+    return materialize(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-rows")
+
+
+def _by_key(rows: DataFrame) -> DataFrame:
+    """The texts under their row keys."""
+    return rows.select(F.col("row_key").alias("doc_id"), "text")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that are more likely toxic than not."""
     score = fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return docs.join(score(docs).where("score >= 0.5").select("doc_id"), "doc_id", "left_anti")
+    rows = _with_row_keys(docs)
+    toxic = score(_by_key(rows)).where("score >= 0.5").select(F.col("doc_id").alias("row_key"))
+    return rows.join(toxic, "row_key", "left_anti").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares 80% of its five-word runs."""
-    copies = similar_documents(docs, size=5, percent=80).where("component_id <> doc_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti")
+    """Keep one document of each group that shares 80% of its five-word runs: the one with the smallest
+    id, and of rows that repeat it the first. Rows without an id are kept only if no other has one."""
+    rows = _with_row_keys(docs)
+    groups = similar_documents(_by_key(rows), size=5, percent=80).select(F.col("doc_id").alias("row_key"), "component_id")
+    members = materialize(groups.join(rows.select("row_key", "doc_id"), "row_key"), "near-copies")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    kept = members.groupBy("component_id").agg(F.min_by("row_key", order).alias("kept"))
+    copies = members.join(kept, "component_id").where("row_key <> kept")
+    return rows.join(copies.select("row_key"), "row_key", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

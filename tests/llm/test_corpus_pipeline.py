@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from feedsmith.llm.decontamination import find_contaminated
@@ -24,3 +25,19 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tables_mid):
     assert find_secrets(docs).where("n_assign + n_access + n_hex > 0").count() == 0
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, tables_mid)
     assert packed.select("doc_id").distinct().count() == left[-1]
+
+
+def test_repeated_rows_and_rows_without_an_id(spark, monkeypatch):
+    text, other = (" ".join(f"{word}{k}" for k in range(40)) for word in ("tree", "house"))
+    rows = [(7, text), (7, text), (None, text), (3, text), (3, text), (None, other), (None, other), (5, "alone"), (6, None), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(3, text), (None, other), (5, "alone"), (6, None), (6, None)]))
+
+    def fit(docs, labels):
+        return lambda table: table.select("doc_id", F.when(F.col("text") == text, 0.9).otherwise(0.1).alias("score"))
+
+    monkeypatch.setattr(corpus_pipeline, "fit_toxicity", fit)
+    monkeypatch.setattr(corpus_pipeline, "read_table", lambda *_: None)
+    clean = corpus_pipeline.drop_toxic(spark, docs, "").collect()
+    assert sorted(map(str, map(tuple, clean))) == sorted(str(row) for row in rows if row[1] != text)
