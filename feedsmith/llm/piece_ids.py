@@ -17,15 +17,17 @@ from pyspark.sql import functions as F
 from feedsmith.llm.subwords import tokenizer_file
 from feedsmith.sources.tables import read_table
 
-#: Distinct words a worker keeps; the table starts anew when a batch leaves more in it.
+#: Distinct words a worker keeps; the table starts anew when it holds more.
 KEPT_WORDS = 400_000
+#: Texts whose words are looked up together.
+TEXTS_AT_ONCE = 500
 
 MARK = "▁"
 _SPACED_WORD = re.compile(" *[^ ]+| +$")
 
 
 class WordTable(dict):
-    """The ids of marked words, as 32-bit bytes, segmented at first use."""
+    """The ids of marked words, as 32-bit bytes."""
 
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
@@ -34,29 +36,28 @@ class WordTable(dict):
         self.model = model = SentencePieceProcessor(model_file=path)
         pieces = map(model.id_to_piece, range(model.get_piece_size()))
         # Texts must also reach the pieces as they are: no folding of characters, no lost spaces.
-        probe = " ﬁ²  A 　b\t "
+        probe = " ﬁ²  A 　b\t "
         self.by_word = model.normalize(probe) == MARK + probe.replace(" ", MARK) and not any(
             MARK in piece.lstrip(MARK) for piece in pieces
         )
 
-    def __missing__(self, word: str) -> bytes:
-        # The library itself puts the first space before a text, unless that is empty.
-        ids = self.model.encode(word[1:]) if word != " " else [self.model.piece_to_id(MARK)]
-        coded = self[word] = np.array(ids, np.int32).tobytes()
-        return coded
-
-    def ids(self, text: str) -> bytes:
-        """The ids of a whole text."""
+    def _words(self, text: str) -> list[str]:
+        """The text's words, each with the spaces before it; the library puts one before the text."""
         if not text:
-            return b""
-        text = " " + text
-        if not self.by_word:
-            return self[text]
-        return b"".join(map(self.__getitem__, _SPACED_WORD.findall(text.replace(MARK, " "))))
-
-    def trim(self) -> None:
+            return []
+        return _SPACED_WORD.findall(" " + text.replace(MARK, " ")) if self.by_word else [" " + text]
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """The ids of whole texts. Words that the table lacks are segmented together, each once."""
+        words = list(map(self._words, texts))
+        new = list(set().union(*words).difference(self))
+        for word, ids in zip(new, self.model.encode([word[1:] for word in new], num_threads=1)):
+            # A space alone is one piece, but the library sees an empty text.
+            self[word] = np.array(ids if word != " " else [self.model.piece_to_id(MARK)], np.int32).tobytes()
+        coded = [b"".join(map(self.__getitem__, row)) for row in words]
         if len(self) > KEPT_WORDS or not self.by_word:
             self.clear()
+        return coded
 
 
 def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
@@ -71,12 +72,14 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(model_path)
         for batch in batches:
-            coded = [table.ids(text or "") for text in batch.column(1).to_pylist()]
+            coded = []
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                texts = batch.column(1)[start : start + TEXTS_AT_ONCE].to_pylist()
+                coded += table.ids([text or "" for text in texts])
             offsets = np.cumsum([0, *map(len, coded)]) // 4
             values = pa.array(np.frombuffer(b"".join(coded), np.int32))
             ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
-            table.trim()
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, "doc_id long, ids array<int>")
 
@@ -90,8 +93,10 @@ def decode_ids(encoded: DataFrame, model_path: str) -> DataFrame:
 
         model = SentencePieceProcessor(model_file=model_path)
         for batch in batches:
-            texts = [model.decode(ids) if ids else "" for ids in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            # A row at a time, as Python's numbers take nine times the room of the batch's.
+            rows = (ids.values.to_numpy().tolist() if ids.is_valid else [] for ids in batch.column(1))
+            texts = pa.array(map(model.decode, rows), pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["doc_id", "ids", "text"])
 
     schema = "doc_id long, ids array<int>, text string"
     return encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>")).mapInArrow(decode, schema)

@@ -29,7 +29,7 @@ def table():
 @example(text=" ▁ a")
 def test_ids_equal_the_library(table, text):
     assert table.by_word
-    assert np.frombuffer(table.ids(text), np.int32).tolist() == table.model.encode(text)
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in table.ids([text, ""])] == [table.model.encode(text), []]
 
 
 def test_documents(spark, table):
