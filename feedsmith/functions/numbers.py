@@ -52,9 +52,10 @@ def to_whole_id(c: Column | str) -> Column:
 
 
 def to_nullable_int(c: Column | str) -> Column:
-    """Integral ids beside nulls; a fraction is an error instead of being truncated."""
+    """Integral ids beside nulls, from numbers or their text ('7.0' is 7); a fraction is an error instead of
+    being truncated."""
     column = col_of(c)
+    number = column.cast(NUMBER_TYPE)
     return F.when(
-        column.isNotNull() & (column.cast("double") != F.floor(column.cast("double"))),
-        F.raise_error(F.concat(F.lit("not an integral id: "), column.cast("string"))),
-    ).otherwise(column.cast("bigint"))
+        number != F.floor(number), F.raise_error(F.concat(F.lit("not an integral id: "), column.cast("string")))
+    ).otherwise(number.cast("bigint"))

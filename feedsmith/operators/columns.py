@@ -69,7 +69,8 @@ def drop_required(df: DataFrame, names: Iterable[str]) -> DataFrame:
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    return df.withColumnsRenamed(dict(mapping))
+    """Rename columns by exact, case-sensitive name; names that ``df`` lacks are ignored."""
+    return df.toDF(*[mapping.get(c, c) for c in df.columns])
 
 
 def with_constants(df: DataFrame, values: Mapping[str, object]) -> DataFrame:

@@ -13,7 +13,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedsmith.operators.columns import backticked, quoted
+from feedsmith.functions.numbers import to_nullable_int
+from feedsmith.functions.text import to_join_key
+from feedsmith.operators.columns import backticked, drop_if_present, quoted, rename_columns
 
 _L = "_fs_left"
 _R = "_fs_right"
@@ -69,8 +71,8 @@ def suffix_clashes(left: DataFrame, right: DataFrame, right_keys) -> tuple[DataF
     if not clashes:
         return left, right
     return (
-        left.withColumnsRenamed({c: f"{c}_x" for c in clashes}),
-        right.withColumnsRenamed({c: f"{c}_y" for c in clashes}),
+        rename_columns(left, {c: f"{c}_x" for c in clashes}),
+        rename_columns(right, {c: f"{c}_y" for c in clashes}),
     )
 
 
@@ -78,7 +80,7 @@ def lookup_join(feed: DataFrame, lookup: DataFrame, feed_key: str, lookup_key: s
     """Left join keeping the feed's key and adding every other lookup column; every matching
     lookup row gives its own output row, and a null key matches a null lookup key."""
     helper = "_fs_lookup_key"
-    lookup = lookup.withColumnRenamed(lookup_key, helper)
+    lookup = rename_columns(lookup, {lookup_key: helper})
     feed, lookup = suffix_clashes(feed, lookup, [helper])
     return key_join(feed, lookup, [(feed_key, helper)], "left", null_safe=True)
 
@@ -95,14 +97,16 @@ def exclude_known(feed: DataFrame, feed_key: str, known: DataFrame, known_key: s
     return key_join(feed, known.select(quoted(known_key)), [(feed_key, known_key)], "left_anti", null_safe=False)
 
 
-def encode_join(feed: DataFrame, lookup: DataFrame, column: str, id_name: str, lookup_id: str = "id", lookup_name: str = "name") -> DataFrame:
+def encode_join(
+    feed: DataFrame, lookup: DataFrame, column: str, id_name: str, lookup_id: str = "id", lookup_name: str = "name", keep_name: bool = False
+) -> DataFrame:
     """Replace ``column`` by ``id_name`` from an exact left join on the lookup's names; a name
-    held by several lookup rows multiplies feed rows, a miss gives a null id."""
-    from feedsmith.operators.columns import drop_if_present
-
-    feed = drop_if_present(feed, [id_name]).withColumn(column, quoted(column).cast("string"))
-    ids = lookup.select(quoted(lookup_id).cast("bigint").alias(id_name), quoted(lookup_name))
-    return drop_if_present(lookup_join(feed, ids, column, lookup_name), [column])
+    held by several lookup rows multiplies feed rows, a miss gives a null id. With ``keep_name``,
+    ``column`` stays beside the id."""
+    feed = drop_if_present(feed, [id_name]).withColumn(column, to_join_key(quoted(column)))
+    ids = lookup.select(to_nullable_int(quoted(lookup_id)).alias(id_name), quoted(lookup_name))
+    joined = lookup_join(feed, ids, column, lookup_name)
+    return joined if keep_name else drop_if_present(joined, [column])
 
 
 def dictionary_lookup(

@@ -7,10 +7,10 @@ it: what matched, what did not, which lookup names are repeated, and per-day mat
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedsmith.functions.stamps import run_stamp_sql, utc_date
@@ -22,9 +22,10 @@ from feedsmith.operators.columns import (
     require_columns,
 )
 from feedsmith.operators.aggregates import unmatched_values
-from feedsmith.operators.joins import dictionary, key_join, lookup_join
+from feedsmith.operators.joins import dictionary, encode_join, key_join, lookup_join
 from feedsmith.plans.common import RUN_TS
-from feedsmith.sources.csv import read_csv_text, write_csv
+from feedsmith.session import scratch_tables
+from feedsmith.sources.csv import write_csv
 from feedsmith.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -45,11 +46,26 @@ SAMPLE_SIZE = 10
 
 @dataclass
 class Enrichment:
-    """Load-ready rows and the side reports of one enrichment run; reports are built on use."""
+    """Load-ready rows and the side reports of one enrichment run, all built on use from ``matched``, the
+    listings with their industry names and both ids."""
 
-    rows: DataFrame
     matched: DataFrame
-    extras: list[str]
+    run_ts: datetime
+    layout: list[str]
+
+    def _conformed(self) -> tuple[DataFrame, list[str]]:
+        stamp = run_stamp_sql(self.run_ts)
+        stamped = drop_if_present(self.matched, ["industry"]).withColumns({"created_at": stamp, "posted_at": stamp})
+        return conform_open(stamped, self.layout)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self._conformed()[0]
+
+    @property
+    def extras(self) -> list[str]:
+        """Columns outside the layout; they follow at the end."""
+        return self._conformed()[1]
 
     @property
     def unmatched_industries(self) -> DataFrame:
@@ -78,16 +94,7 @@ def attach_company_ids(feed: DataFrame, companies: DataFrame) -> DataFrame:
 def encode_industry(feed: DataFrame, industries: DataFrame) -> DataFrame:
     """Replace ``industry`` by ``industry_id`` from an exact, row-multiplying left join."""
     require_columns(feed, ["industry"], "listing feed")
-    feed = drop_if_present(feed, ["industry_id"]).withColumn("industry", quoted("industry").cast("string"))
-    lookup = industries.select(quoted("id").cast("bigint").alias("industry_id"), quoted("name"))
-    joined = lookup_join(feed, lookup, "industry", "name")
-    return drop_if_present(joined, ["industry"])
-
-
-def _encode_industry_keeping_name(feed: DataFrame, industries: DataFrame) -> DataFrame:
-    feed = drop_if_present(feed, ["industry_id"]).withColumn("industry", quoted("industry").cast("string"))
-    lookup = industries.select(quoted("id").cast("bigint").alias("industry_id"), quoted("name"))
-    return lookup_join(feed, lookup, "industry", "name")
+    return encode_join(feed, industries, "industry", "industry_id")
 
 
 def match_sample(df: DataFrame, columns: list[str], n: int = SAMPLE_SIZE) -> DataFrame:
@@ -100,11 +107,10 @@ def match_sample(df: DataFrame, columns: list[str], n: int = SAMPLE_SIZE) -> Dat
 
 def write_missed_industries(missed: DataFrame, output_path: str, logger: logging.Logger) -> None:
     """Write every industry name that got no id, and warn with their number and place."""
-    path = f"{output_path}_unmatched_industries"
-    write_csv(missed, path)
-    count = read_csv_text(missed.sparkSession, path).count()
-    if count:
-        logger.warning("%d industries have no id; they are listed in %s", count, path)
+    path, written = f"{output_path}_unmatched_industries", Observation()
+    write_csv(missed.observe(written, F.count(F.lit(1)).alias("rows")), path)
+    if written.get["rows"]:
+        logger.warning("%d industries have no id; they are listed in %s", written.get["rows"], path)
 
 
 def enrich_feed(
@@ -118,12 +124,8 @@ def enrich_feed(
     ``created_at`` and ``posted_at``, and columns in the target layout with extras last."""
     require_columns(feed, ["company_name", "industry"], "listing feed")
     with_company = attach_company_ids(feed, companies)
-    with_industry = _encode_industry_keeping_name(with_company, industries)
-    stamped = drop_if_present(with_industry, ["industry"]).withColumns(
-        {"created_at": run_stamp_sql(run_ts), "posted_at": run_stamp_sql(run_ts)}
-    )
-    rows, extras = conform_open(stamped, layout or LISTING_LAYOUT)
-    return Enrichment(rows=rows, matched=with_industry, extras=extras)
+    matched = encode_join(with_company, industries, "industry", "industry_id", keep_name=True)
+    return Enrichment(matched, run_ts, layout or LISTING_LAYOUT)
 
 
 def enrich_feed_one_per_row(
@@ -139,13 +141,16 @@ def enrich_feed_one_per_row(
 
 def report_enrichment(result: Enrichment, output_path: str) -> None:
     """Write the load-ready rows as CSV (replacing earlier output) and log the side reports. All
-    industries without an id are written beside the rows, in ``<output_path>_unmatched_industries``."""
-    write_csv(result.rows, output_path)
-    write_missed_industries(result.unmatched_industries, output_path, log)
-    if result.extras:
-        log.info("Columns outside the layout follow at the end: %s", result.extras)
-    log.info("Sample company matches: %s", [tuple(r) for r in result.company_sample.collect()])
-    log.info("Sample industry matches: %s", [tuple(r) for r in result.industry_sample.collect()])
+    industries without an id are written beside the rows, in ``<output_path>_unmatched_industries``. The
+    lookups run once; all outputs are taken from their stored result."""
+    with scratch_tables(result.matched.sparkSession, "enrichment") as keep:
+        result = replace(result, matched=keep(result.matched))
+        write_csv(result.rows, output_path)
+        write_missed_industries(result.unmatched_industries, output_path, log)
+        if result.extras:
+            log.info("Columns outside the layout follow at the end: %s", result.extras)
+        log.info("Sample company matches: %s", [tuple(r) for r in result.company_sample.collect()])
+        log.info("Sample industry matches: %s", [tuple(r) for r in result.industry_sample.collect()])
 
 
 # ---- reports on the exact lookups -------------------------------------------------------------
@@ -288,21 +293,25 @@ def load_day(
     """Enrich one scrape day and replace only that day's partition of ``target_path``.
 
     The write uses dynamic partition overwrite: other days' partitions stay as they were, and the
-    job commit swaps the day's files in whole, so a rerun after a stop leaves one copy.
+    job commit swaps the day's files in whole, so a rerun after a stop leaves one copy. A day without
+    rows any more replaces its partition by an empty one.
     Returns the day's slice as read back from the target.
     """
     day = day or latest_day(feed)
     if day is None:
         return enrich_feed(feed.limit(0), companies, industries, run_ts).rows
     rows = enrich_feed(daily_slice(feed, day), companies, industries, run_ts).rows
-    columns = rows.columns
+    columns, written = rows.columns, Observation()
     (
         rows.withColumn("scrape_date", F.lit(day))
+        .observe(written, F.count(F.lit(1)).alias("rows"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("scrape_date")
         .parquet(target_path)
     )
+    if not written.get["rows"]:
+        rows.limit(0).write.mode("overwrite").parquet(f"{target_path.rstrip('/')}/scrape_date={day}")
     back = rows.sparkSession.read.parquet(target_path)
     return back.filter(F.col("scrape_date") == F.lit(day)).select(*[quoted(c) for c in columns])
 

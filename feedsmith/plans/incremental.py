@@ -14,17 +14,18 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedsmith.functions.numbers import is_number, to_whole_id
 from feedsmith.functions.stamps import run_stamp_iso
+from feedsmith.operators.aggregates import unmatched_values
 from feedsmith.operators.columns import conform_closed, drop_required, quoted, require_columns, with_constants
 from feedsmith.operators.joins import dictionary, exclude_known, key_join
 from feedsmith.plans.common import RUN_TS
 from feedsmith.plans.enrichment import write_missed_industries
-from feedsmith.session import materialize
+from feedsmith.session import materialize, scratch_tables
 from feedsmith.sources.csv import write_csv
 from feedsmith.sources.tables import read_table
 
@@ -132,20 +133,10 @@ def employer_company_id(companies: DataFrame, company_name: str) -> str | None:
     return None if row is None else row[0]
 
 
-def prepare_load(
-    postings: DataFrame,
-    loaded_ids: DataFrame,
-    industries: DataFrame,
-    companies: DataFrame,
-    profile: EmployerProfile = CORAL_BAY_COUNTY,
-    run_ts: datetime = RUN_TS,
-    ref: str = "job_ref",
-) -> IncrementalLoad:
-    """Load-ready rows of the feed in the fixed layout, with the audit counts and the industries
-    of kept rows that got no id."""
-    require_columns(postings, [ref, "industry", "title", "expires_at", "salary_min", "salary_max", "description"], "posting feed")
-    kept = exclude_loaded(postings, loaded_ids, ref)
-    encoded = industry_ids(kept, industries)
+def load_ready(
+    encoded: DataFrame, companies: DataFrame, profile: EmployerProfile = CORAL_BAY_COUNTY, run_ts: datetime = RUN_TS
+) -> DataFrame:
+    """Postings with industry ids in the fixed layout: the employer's constants overwrite what is there."""
     stamp = run_stamp_iso(run_ts)
     constants = {
         "company_name": profile.company_name,
@@ -167,16 +158,60 @@ def prepare_load(
             **{c: F.lit(0).cast("bigint") for c in ZERO_COUNTERS},
         }
     )
-    rows = conform_closed(drop_required(shaped, [ref, "industry"]), LOAD_LAYOUT)
+    return conform_closed(drop_required(shaped, ["industry"]), LOAD_LAYOUT)
+
+
+def prepare_load(
+    postings: DataFrame,
+    loaded_ids: DataFrame,
+    industries: DataFrame,
+    companies: DataFrame,
+    profile: EmployerProfile = CORAL_BAY_COUNTY,
+    run_ts: datetime = RUN_TS,
+    ref: str = "job_ref",
+) -> IncrementalLoad:
+    """Load-ready rows of the feed in the fixed layout, with the audit counts and the industries
+    of kept rows that got no id."""
+    require_columns(postings, [ref, "industry", "title", "expires_at", "salary_min", "salary_max", "description"], "posting feed")
+    kept = exclude_loaded(postings, loaded_ids, ref)
+    encoded = industry_ids(kept, industries)
+    rows = load_ready(encoded, companies, profile, run_ts)
     return IncrementalLoad(rows=rows, encoded=encoded, postings=postings, loaded_ids=loaded_ids, ref=ref)
 
 
-def report_load(load: IncrementalLoad, output_path: str) -> dict:
-    """Write the rows as headed CSV (empty strings as bare fields) and, beside them, all industries
-    without an id; return the audit counts."""
-    write_csv(load.rows, output_path)
-    audit = load.audit.first().asDict()
-    write_missed_industries(load.unmatched_industries, output_path, log)
+def _exclude_and_count(postings: DataFrame, loaded_ids: DataFrame, ref: str, counts: Observation) -> DataFrame:
+    """As ``exclude_loaded``, counting original and removed rows while the result is written. They are
+    counted after the join, in the tasks that write, whose counts Spark takes once however often a task
+    runs."""
+    known = loaded_ids.select(F.col("job_id").alias(JOB_KEY)).distinct().withColumn("_fs_loaded", F.lit(True))
+    flagged = key_join(with_job_id(postings, ref), known, JOB_KEY, "left", null_safe=False)
+    observed = flagged.observe(
+        counts, F.count(F.lit(1)).alias("original_rows"), F.count_if(F.col("_fs_loaded")).alias("removed_rows")
+    )
+    return observed.filter(F.col("_fs_loaded").isNull()).drop(JOB_KEY, "_fs_loaded")
+
+
+def load_postings(
+    postings: DataFrame,
+    loaded_ids: DataFrame,
+    industries: DataFrame,
+    companies: DataFrame,
+    output_path: str,
+    profile: EmployerProfile = CORAL_BAY_COUNTY,
+    run_ts: datetime = RUN_TS,
+    ref: str = "job_ref",
+) -> dict[str, int]:
+    """Write the load-ready rows of the feed as headed CSV (empty strings as bare fields), replacing
+    earlier output, and beside them all industries of kept rows without an id. Returns the numbers of
+    original, removed and kept rows. The postings are read once."""
+    wanted = [ref, "industry", "title", "expires_at", "salary_min", "salary_max", "description"]
+    postings = require_columns(postings, wanted, "posting feed").select(*[quoted(c) for c in wanted])
+    counts = Observation()
+    with scratch_tables(postings.sparkSession, "posting-load") as keep:
+        encoded = keep(industry_ids(_exclude_and_count(postings, loaded_ids, ref, counts), industries).drop(ref))
+        write_csv(load_ready(encoded, companies, profile, run_ts), output_path)
+        write_missed_industries(unmatched_values(encoded, "industry", "industry_id"), output_path, log)
+    audit = {**counts.get, "kept_rows": counts.get["original_rows"] - counts.get["removed_rows"]}
     log.info("Read %(original_rows)d postings, left out %(removed_rows)d that are loaded, wrote %(kept_rows)d", audit)
     return audit
 

@@ -19,7 +19,6 @@ from feedsmith.operators.joins import key_join
 from feedsmith.operators.similarity import similar_pairs
 from feedsmith.plans.common import MATCH_THRESHOLD, RUN_TS
 from feedsmith.plans.enrichment import enrich_feed
-from feedsmith.sources.csv import write_csv
 from feedsmith.sources.tables import read_table
 
 CLUSTER_THRESHOLD = 90
@@ -96,14 +95,6 @@ def match_feed(feed: DataFrame, companies: DataFrame, threshold: int = MATCH_THR
     return joined.select(*columns, "matched_name", "match_score")
 
 
-def match_file(spark: SparkSession, input_path: str, reference_path: str, output_path: str, threshold: int = MATCH_THRESHOLD) -> None:
-    """The command-line matcher as a job: read the feed and the company reference (Parquet),
-    match at ``threshold`` and write headed CSV."""
-    feed = spark.read.parquet(input_path)
-    companies = spark.read.parquet(reference_path)
-    write_csv(match_feed(feed, companies, threshold), output_path)
-
-
 def enrich_with_fuzzy(feed: DataFrame, companies: DataFrame, industries: DataFrame, run_ts=RUN_TS, threshold: int = MATCH_THRESHOLD) -> DataFrame:
     """Load-ready enrichment where listings without an exact company match take the closest
     company id; ``company_match`` says which lookup gave the id."""

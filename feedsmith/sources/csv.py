@@ -8,9 +8,11 @@ newlines, doubled quotes, surrounding spaces and bare empty fields as they are.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedsmith.functions.arrays import array_to_text
+from feedsmith.functions.numbers import to_nullable_int
 from feedsmith.functions.text import NA_TOKENS, na_to_null
 from feedsmith.operators.columns import normalize_headers, quoted
 
@@ -31,7 +33,8 @@ def read_csv_text(
 ) -> DataFrame:
     """Every cell as text. Blank cells are null, or '' with ``blanks_as_empty``; nothing else
     changes, so 'NA' stays 'NA'. Multi-line records need one task per file; turn ``multiline``
-    off for large single-line feeds, which then split across tasks."""
+    off for large single-line feeds, which then split across tasks. Line breaks inside fields stay, but
+    in a file whose records end with CR-LF, Spark reads those inside fields as LF."""
     df = (
         spark.read.options(**_READ_OPTIONS)
         .option("multiLine", "true" if multiline else "false")
@@ -70,22 +73,36 @@ def read_csv_typed(
     return text.select(*columns)
 
 
-def read_csv_encoded(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
+def read_csv_encoded(
+    spark: SparkSession, path: str, encoding: str = "ISO-8859-1", types: dict[str, str] | None = None
+) -> DataFrame:
     """A feed exported in another encoding, with header names cleaned of white space and
-    byte-order-mark debris, and missing-value tokens as null."""
+    byte-order-mark debris, and missing-value tokens as null, NaN included. ``types`` holds types other
+    than text, by cleaned name; ids ('bigint') may be written as '7.0'."""
     text = normalize_headers(read_csv_text(spark, path, encoding=encoding))
-    return text.select(*[na_to_null(quoted(name), NA_TOKENS).alias(name) for name in text.columns])
+    columns = []
+    for name in text.columns:
+        value, target = na_to_null(quoted(name), NA_TOKENS), (types or {}).get(name, "string")
+        columns.append((to_nullable_int(value) if target == "bigint" else value.cast(target)).alias(name))
+    return text.select(*columns)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
     """Headed UTF-8 CSV: empty strings as bare empty fields, quotes doubled, spaces kept,
-    timestamps to the microsecond. Output is a folder of part files, replaced by default."""
+    timestamps to the microsecond. Output is a folder of part files, replaced by default.
+
+    In a table of one text column, a bare empty field would be a blank line, which readers skip. There,
+    nulls and empty strings are written as ``""``.
+    """
+    alone = len(df.columns) == 1 and isinstance(df.schema[0].dataType, T.StringType)
+    if alone:
+        df = df.select(F.coalesce(quoted(df.columns[0]), F.lit("")).alias(df.columns[0]))
     writer = (
         df.write.mode(mode)
         .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')
-        .option("emptyValue", "")
+        .option("emptyValue", '""' if alone else "")
         .option("nullValue", "")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")

@@ -63,3 +63,10 @@ def test_round_trip_restores_types(spark, scratch_dir):
     got = sorted([tuple(r) for r in back], key=str)
     expected = sorted([("a\r\nb", 0.1, True, ts.replace(tzinfo=None)), (None, None, None, None), ("  ", 1e300, False, ts.replace(tzinfo=None))], key=str)
     assert got == expected
+
+
+def test_empty_text_alone_in_its_row_is_kept(spark, scratch_dir):
+    df = spark.createDataFrame([("",), (None,), ("a",)], "name string")
+    path = os.path.join(scratch_dir, "out")
+    write_csv(df, path)
+    assert sorted(r.name or "" for r in read_csv_text(spark, path).collect()) == ["", "", "a"]

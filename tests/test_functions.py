@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from feedsmith.functions.numbers import is_number, to_number, to_whole_id
+from feedsmith.functions.numbers import is_number, to_nullable_int, to_number, to_whole_id
 from feedsmith.functions.similarity import lcs_length_of, score_of
 from feedsmith.functions.stamps import run_stamp_iso_text, run_stamp_sql_text, utc_date
 from feedsmith.functions.text import WHITESPACE, blank_to_empty_stripped, normalize_name, strip_text
@@ -111,3 +111,10 @@ def test_whole_numbers_are_told_by_their_digits(spark):
     df = spark.createDataFrame([(t,) for t in [*whole, *others]], "r string")
     found = {row.r: row.id for row in df.select("r", to_whole_id("r").alias("id")).collect()}
     assert found == {**whole, **dict.fromkeys(others)}
+
+
+def test_ids_beside_nulls_stay_whole(spark):
+    ids = spark.createDataFrame([("7.0",), (None,), ("9007199254740993",)], "v string").select(to_nullable_int("v").alias("v"))
+    assert [r.v for r in ids.collect()] == [7, None, 9007199254740993]
+    with pytest.raises(Exception, match="not an integral id: 7.5"):
+        spark.createDataFrame([(7.5,)], "v double").select(to_nullable_int("v")).collect()

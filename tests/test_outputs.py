@@ -8,10 +8,9 @@ from datetime import date
 
 from feedsmith.functions.stamps import utc_date
 from feedsmith.plans.enrichment import enrich_feed, load_day, report_enrichment
-from feedsmith.plans.incremental import prepare_load, report_load
-from feedsmith.plans.matching import match_file
+from feedsmith.plans.incremental import audit_exclusion, load_postings
 from feedsmith.sources.csv import read_csv_text
-from feedsmith.sources.tables import read_table, table_path
+from feedsmith.sources.tables import read_table
 
 
 def _tables(spark, tables_dir, *names):
@@ -32,24 +31,16 @@ def test_enrichment_report(spark, tables_small, scratch_dir, caplog):
 
 def test_load_report(spark, tables_small, scratch_dir):
     postings, loaded, industries, companies = _tables(spark, tables_small, "postings", "loaded_ids", "industries", "companies")
-    load = prepare_load(postings, loaded, industries, companies)
     out = os.path.join(scratch_dir, "load")
-    audit = report_load(load, out)
-    assert audit["original_rows"] == audit["removed_rows"] + audit["kept_rows"] == postings.count()
+    audit = load_postings(postings, loaded, industries, companies, out)
+    assert audit == audit_exclusion(postings, loaded).first().asDict()
+    assert read_csv_text(spark, out).count() == audit["kept_rows"]
     text = "".join(open(os.path.join(out, f), encoding="utf-8").read() for f in sorted(os.listdir(out)) if f.startswith("part-"))
     # Empty constants are bare empty fields, never "": is_bulk_upload, remote_type, then
     # approval_status, experience_level and contact_email.
     assert ",TRUE,,Approved,,," in text and ',"",' not in text
 
 
-def test_match_file(spark, tables_small, scratch_dir):
-    out = os.path.join(scratch_dir, "matched")
-    match_file(spark, table_path(tables_small, "listings"), table_path(tables_small, "companies"), out, threshold=85)
-    back = read_csv_text(spark, out)
-    assert back.count() == read_table(spark, tables_small, "listings").count()
-    assert back.columns[-2:] == ["matched_name", "match_score"]
-
-
 def test_day_reload_replaces_only_its_day(spark, tables_small, scratch_dir):
     listings, companies, industries = _tables(spark, tables_small, "listings", "companies", "industries")
     target = os.path.join(scratch_dir, "daily")
@@ -62,3 +53,5 @@ def test_day_reload_replaces_only_its_day(spark, tables_small, scratch_dir):
     per_day = {r.scrape_date: r["count"] for r in stored}
     assert late == again and per_day == {first: early, last: late}
     assert isinstance(first, date)
+    emptied = load_day(listings.filter(utc_date("scraped_at") != last), companies, industries, target, day=last)
+    assert emptied.count() == 0 and spark.read.parquet(target).count() == early
