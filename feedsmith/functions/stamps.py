@@ -36,3 +36,15 @@ def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     column = F.col(ts) if isinstance(ts, str) else ts
     return F.date_from_unix_date(F.floor(F.unix_micros(column) / F.lit(86_400_000_000)).cast("int"))
+
+
+def read_instant(c: Column | str) -> Column:
+    """The instant that a feed's date text means, read as UTC: '2026-01-31' or '01/31/2026' (midnight),
+    '2026-01-31T12:00:00.000000Z' or '2026-01-31 12:00:00+00'. Other text and impossible dates give null."""
+    text = F.col(c) if isinstance(c, str) else c
+    day = F.regexp_replace(text, r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z", "$3-$1-$2")
+    full = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}Z| [0-9]{2}:[0-9]{2}:[0-9]{2}\+00)\z"
+    instant = F.when(day.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.concat(day, F.lit("T00:00:00Z"))).when(
+        text.rlike(full), F.regexp_replace(text, r"\+00\z", "Z")
+    )
+    return instant.try_cast("timestamp")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedsmith.functions.numbers import is_number, to_whole_id
-from feedsmith.functions.stamps import run_stamp_iso
+from feedsmith.functions.stamps import read_instant, run_stamp_iso
 from feedsmith.operators.aggregates import unmatched_values
 from feedsmith.operators.columns import conform_closed, drop_required, quoted, require_columns, with_constants
 from feedsmith.operators.joins import dictionary, exclude_known, key_join
@@ -344,6 +344,34 @@ def upsert_postings(
     return _read_buckets(spark, path, runs, fresh.schema).select(*UPSERT_COLUMNS)
 
 
+# The one form in which postings state their expiry.
+_EXPIRY = r"^.{10}T.{15}Z\z"
+
+
+def jobs_to_close(postings: DataFrame, loaded_ids: DataFrame) -> DataFrame:
+    """Loaded jobs to take down: job_id, reason, last_fetched_at and expires_at.
+
+    A job has ``vanished`` if no posting belongs to it, and is ``expired`` if its latest fetch states an expiry
+    before the feed's newest fetch. Earlier fetches' expiries don't count; of several postings fetched at
+    that time, the latest expiry does. Jobs without a readable expiry stay open.
+    """
+    newest = postings.agg(F.max(F.unix_micros("fetched_at"))).first()[0]
+    expiry = F.when(F.col("expires_at").rlike(_EXPIRY), read_instant("expires_at"))
+    latest = (
+        postings.select(to_whole_id("job_ref").alias("job_id"), F.struct("fetched_at", expiry.alias("expires_at")).alias("fetch"))
+        .filter(F.col("job_id").isNotNull())
+        .groupBy("job_id")
+        .agg(F.max("fetch").alias("fetch"))
+    )
+    reason = F.when(F.col("fetch").isNull(), "vanished").when(
+        F.col("fetch.expires_at") < F.timestamp_micros(F.lit(newest).cast("bigint")), "expired"
+    )
+    loaded = key_join(loaded_ids.select("job_id").distinct(), latest, "job_id", "left", null_safe=False)
+    return loaded.select(
+        "job_id", reason.alias("reason"), F.col("fetch.fetched_at").alias("last_fetched_at"), "fetch.expires_at"
+    ).filter(F.col("reason").isNotNull())
+
+
 # ---- jobs over stored tables ------------------------------------------------------------------
 
 
@@ -391,6 +419,11 @@ def posting_refetch_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refetch_changes(postings)
 
 
+def loaded_jobs_to_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    postings, loaded = _read(spark, tables_dir, "postings", "loaded_ids")
+    return jobs_to_close(postings, loaded)
+
+
 def upsert_new_postings(spark: SparkSession, tables_dir: str, target_path: str | None = None) -> DataFrame:
     from feedsmith.session import shared_dir
 
@@ -446,6 +479,22 @@ SELECT k.title, {_ISO} AS posted_at, k.expires_at, {_ISO} AS created_at, k.salar
 FROM kept k LEFT JOIN d ON k.industry IS NOT DISTINCT FROM d.name
 """
 
+LOADED_JOBS_TO_CLOSE_SQL = f"""
+WITH read AS (
+  SELECT {_whole_sql('job_ref')} AS job_id, fetched_at,
+         CASE WHEN regexp_full_match(expires_at, '.{{10}}T.{{15}}Z') THEN try_cast(expires_at AS TIMESTAMPTZ) END AS expiry
+  FROM postings
+),
+last AS (SELECT job_id, max(fetched_at) AS last_fetched_at FROM read WHERE job_id IS NOT NULL GROUP BY job_id),
+latest AS (
+  SELECT l.job_id, l.last_fetched_at, max(r.expiry) AS expires_at
+  FROM last l JOIN read r ON r.job_id = l.job_id AND r.fetched_at = l.last_fetched_at GROUP BY ALL
+)
+SELECT k.job_id, CASE WHEN l.job_id IS NULL THEN 'vanished' ELSE 'expired' END AS reason, l.last_fetched_at, l.expires_at
+FROM (SELECT DISTINCT job_id FROM loaded_ids) k LEFT JOIN latest l ON l.job_id = k.job_id
+WHERE l.job_id IS NULL OR l.expires_at < (SELECT max(fetched_at) FROM postings)
+"""
+
 UNMATCHED_INDUSTRIES_INCREMENTAL_SQL = f"""
 SELECT DISTINCT industry FROM postings p
 WHERE industry IS NOT NULL AND NOT {_LOADED}

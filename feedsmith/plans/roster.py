@@ -171,6 +171,49 @@ def added_titles_by_title(rows: DataFrame) -> DataFrame:
     )
 
 
+def title_periods(rows: DataFrame) -> DataFrame:
+    """The roster's history as validity periods: one row per program, title and unbroken run of snapshots
+    that list it.
+
+    ``valid_from`` is the run's first snapshot date, ``valid_to`` the first one after the run, or null if it
+    reaches the latest. So the rows with valid_from <= d and valid_to null or later than d are the roster of
+    snapshot date d. Empty titles are left out.
+    """
+    dates = snapshot_dates(rows)
+    numbered = rows.sparkSession.createDataFrame(list(enumerate(dates)), "number int, snapshot_date date")
+    # One row per snapshot date, built on the driver: its size is known.
+    titled = clean_roster(rows).filter(quoted(VALUE) != "").select("snapshot_date", KEY, VALUE)
+    listed = key_join(titled, numbered, "snapshot_date", "inner", null_safe=False, broadcast=True)
+    # A pair has at most one number per snapshot, however many rows it has.
+    pairs = listed.groupBy(KEY, VALUE).agg(F.sort_array(F.collect_set("number")).alias("numbers"))
+    numbers = F.col("numbers")
+    first = F.filter(numbers, lambda n, i: F.coalesce(F.get(numbers, i - 1) != n - 1, F.lit(True)))
+    last = F.filter(numbers, lambda n, i: F.coalesce(F.get(numbers, i + 1) != n + 1, F.lit(True)))
+    runs = pairs.select(KEY, VALUE, F.inline(F.arrays_zip(first.alias("first"), last.alias("last"))))
+    known = F.array(*[F.lit(date) for date in dates]).cast("array<date>")
+    return runs.select(
+        KEY, VALUE, F.get(known, F.col("first")).alias("valid_from"), F.get(known, F.col("last") + 1).alias("valid_to")
+    )
+
+
+def title_changes_by_sponsor(rows: DataFrame) -> DataFrame:
+    """Per sponsor, the programs that gained, lost, or did either with titles between the two latest
+    snapshots. Titles are compared over all rows of a program, and a program counts for each sponsor that
+    its rows of either snapshot name; null is one too."""
+    dates = latest_pair(rows)
+    both = clean_roster(rows).filter(F.col("snapshot_date").isin(*dates))
+    is_new = F.col("snapshot_date") == F.lit(dates[1])
+    pairs = both.filter(quoted(VALUE) != "").groupBy(KEY, VALUE).agg(F.max(is_new).alias("new"), F.max(~is_new).alias("old"))
+    programs = pairs.groupBy(KEY).agg(F.max(~F.col("old")).alias("gained"), F.max(~F.col("new")).alias("lost"))
+    changed = programs.filter(F.col("gained") | F.col("lost"))
+    sponsored = key_join(both.select(KEY, "sponsor").distinct(), changed, KEY, "inner", null_safe=False)
+    return sponsored.groupBy("sponsor").agg(
+        F.count_if("gained").alias("programs_gained"),
+        F.count_if("lost").alias("programs_lost"),
+        F.count("*").alias("programs_changed"),
+    )
+
+
 # ---- jobs over stored tables ------------------------------------------------------------------
 
 
@@ -214,6 +257,14 @@ def new_roster_titles_by_title(spark: SparkSession, tables_dir: str) -> DataFram
     return added_titles_by_title(_roster(spark, tables_dir))
 
 
+def roster_title_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return title_periods(_roster(spark, tables_dir))
+
+
+def roster_title_changes_by_sponsor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return title_changes_by_sponsor(_roster(spark, tables_dir))
+
+
 # ---- reference SQL (DuckDB, tables registered as views under their names) ---------------------
 
 
@@ -294,3 +345,26 @@ SELECT Title, count(*) AS programs, count(*) FILTER (WHERE change_type = 'new_id
 FROM (SELECT change_type, unnest(new_titles_added) AS Title FROM ({DIFF_ROSTER_SNAPSHOTS_SQL}))
 GROUP BY Title
 """
+
+ROSTER_TITLE_HISTORY_SQL = f"""
+WITH numbered AS (SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS n FROM (SELECT DISTINCT snapshot_date FROM roster_rows)),
+listed AS (SELECT DISTINCT ID, Title, n FROM ({_CLEAN}) JOIN numbered USING (snapshot_date) WHERE Title <> ''),
+islands AS (SELECT *, n - row_number() OVER (PARTITION BY ID, Title ORDER BY n) AS island FROM listed),
+runs AS (SELECT ID, Title, min(n) AS first, max(n) AS last FROM islands GROUP BY ID, Title, island)
+SELECT ID, Title, f.snapshot_date AS valid_from, t.snapshot_date AS valid_to
+FROM runs JOIN numbered f ON f.n = first LEFT JOIN numbered t ON t.n = last + 1
+"""
+
+ROSTER_TITLE_CHANGES_BY_SPONSOR_SQL = f"""
+WITH c AS (
+  SELECT snapshot_date = (SELECT max(snapshot_date) FROM roster_rows) AS new, {_strip_sql('ID')} AS ID, {_strip_sql('Title')} AS Title, sponsor
+  FROM roster_rows WHERE snapshot_date >= {_LATEST_DATES}
+),
+o AS (SELECT DISTINCT ID, Title FROM c WHERE NOT new AND Title <> ''),
+n AS (SELECT DISTINCT ID, Title FROM c WHERE new AND Title <> ''),
+gained AS (SELECT DISTINCT ID FROM (FROM n EXCEPT FROM o)),
+lost AS (SELECT DISTINCT ID FROM (FROM o EXCEPT FROM n))
+SELECT sponsor, count(g.ID) AS programs_gained, count(l.ID) AS programs_lost, count(*) AS programs_changed
+FROM (SELECT DISTINCT ID, sponsor FROM c) s LEFT JOIN gained g ON g.ID = s.ID LEFT JOIN lost l ON l.ID = s.ID
+WHERE g.ID IS NOT NULL OR l.ID IS NOT NULL GROUP BY sponsor
+"""

@@ -13,6 +13,7 @@ from feedsmith.plans.incremental import (
     LOAD_LAYOUT,
     audit_exclusion,
     exclude_loaded,
+    jobs_to_close,
     latest_per_job,
     prepare_load,
     upsert_postings,
@@ -119,3 +120,18 @@ def test_upsert_survives_a_stop(spark, scratch_dir, monkeypatch, switched):
     after = before | {n: ("late", None) for n in range(10, 30)}
     assert _merge(spark, [], path) == (after if switched else before)
     assert _merge(spark, late, path) == after
+
+
+def test_jobs_to_close(spark):
+    early, late = "2026-01-01 00:00:00", "2026-02-01 00:00:00"
+    old, new = "2026-01-15T00:00:00.000000Z", "2026-03-01T00:00:00.000000Z"
+    postings = [
+        ("1.0", early, old), ("2", early, old), ("2", late, new),  # refetched with a later expiry
+        ("3", early, new), ("3", late, old), ("4", late, None), ("5", late, "2026-01-15"), ("6", late, old), ("6", late, new),
+    ]
+    feed = spark.createDataFrame(postings, "job_ref string, t string, expires_at string").selectExpr(
+        "job_ref", "timestamp(t) AS fetched_at", "expires_at"
+    )
+    loaded = spark.createDataFrame([(i,) for i in range(1, 8)], "job_id long")
+    assert {r.job_id: r.reason for r in jobs_to_close(feed, loaded).collect()} == {1: "expired", 3: "expired", 7: "vanished"}
+    assert {r.reason for r in jobs_to_close(feed.limit(0), loaded).collect()} == {"vanished"}

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from feedsmith.plans.roster import diff_csv_files, diff_snapshots, has_changes
+from feedsmith.plans.roster import clean_roster, diff_csv_files, diff_snapshots, has_changes, title_changes_by_sponsor, title_periods
 
 # (ID, old titles, new titles) -> expected report row or None when not reported.
 CASES = [
@@ -114,3 +114,34 @@ def test_random_snapshots_match_the_rules(spark):
             for r in diff_snapshots(spark.createDataFrame(old, schema), spark.createDataFrame(new, schema)).collect()
         ]
         assert got == _python_diff(old, new)
+
+
+def test_periods_give_back_every_snapshot(spark, tables_small):
+    rows = spark.read.parquet(f"{tables_small}/roster_rows.parquet")
+    periods = [tuple(r) for r in title_periods(rows).collect()]
+    listed = {tuple(r) for r in clean_roster(rows).filter("Title <> ''").select("snapshot_date", "ID", "Title").distinct().collect()}
+    for date in {r.snapshot_date for r in rows.select("snapshot_date").distinct().collect()}:
+        valid = [(date, i, t) for i, t, first, until in periods if first <= date and (until is None or until > date)]
+        assert sorted(valid) == sorted(row for row in listed if row[0] == date)
+
+
+def test_a_title_that_comes_back_has_two_periods(spark):
+    listed = {"2026-01-01": ["Cook", "Baker"], "2026-02-01": ["Baker"], "2026-03-01": ["Cook", " Cook "]}
+    rows = [(date, "1", title) for date, titles in listed.items() for title in titles]
+    df = spark.createDataFrame(rows, "d string, ID string, Title string").selectExpr("date(d) AS snapshot_date", "ID", "Title")
+    got = sorted((r.Title, str(r.valid_from), str(r.valid_to)) for r in title_periods(df).collect())
+    assert got == [
+        ("Baker", "2026-01-01", "2026-03-01"), ("Cook", "2026-01-01", "2026-02-01"), ("Cook", "2026-03-01", "None"),
+    ]
+    assert title_periods(df.limit(0)).count() == 0
+
+
+def test_programs_count_for_each_of_their_sponsors(spark):
+    old, new = "2026-01-01", "2026-02-01"
+    rows = [
+        (old, "1", "Cook", "A"), (new, "1", "cook", "B"),  # respelled, under two sponsors
+        (old, "2", "Baker", "A"), (new, "3", "Pilot", None), (old, "4", "", "A"), (new, "4", None, "A"),
+    ]
+    df = spark.createDataFrame(rows, "d string, ID string, Title string, sponsor string")
+    got = {tuple(r) for r in title_changes_by_sponsor(df.selectExpr("date(d) AS snapshot_date", "ID", "Title", "sponsor")).collect()}
+    assert got == {("A", 1, 2, 2), ("B", 1, 1, 1), (None, 1, 0, 1)}
