@@ -11,10 +11,12 @@ Every pair scoring at least ``threshold`` is found:
    filtering; Chaudhuri, Ganti and Kaushik, ICDE 2006). The smallest T over every partner
    length a name can match gives its prefix, so no qualifying pair is missed.
 3. Candidates come from an equi-join on prefix tokens (adaptive execution splits hot tokens).
-   For the pair's own total length, its first shared token must sit within both names' own
-   prefixes, and its first k + 1 shared tokens within prefixes extended by k (positional and
-   count filters). Candidates then pass a length bound and Spark's Levenshtein bound (the
-   Levenshtein distance never exceeds len a + len b - 2L) before the exact LCS is computed.
+   The shared token must sit within both names' prefixes for the pair's own total length.
+4. Most names that share a gram still differ in most letters, so the join itself also compares
+   64-bit signatures: each letter, numbered by occurrence, flips one bit. At most
+   len a + len b - 2L letters have no partner, so no more bits may differ.
+5. Spark's Levenshtein bound (the Levenshtein distance never exceeds len a + len b - 2L either)
+   passes the few remaining pairs on to the exact LCS.
 
 q is lowered (3, then 2, then 1) until the overlap bound is positive for every length, which it
 always is for q = 1, so the join stays exact for any threshold.
@@ -32,6 +34,7 @@ from feedsmith.session import materialize
 PAD_START = "\u0002"
 PAD_END = "\u0003"
 OCCURRENCE = "\u0001"
+TOKENS_PER_TASK = 100_000
 
 
 def _overlap_bound(total_length: int, threshold: int, q: int) -> int:
@@ -48,11 +51,10 @@ def partner_lengths(length: int, threshold: int) -> list[int]:
     return result
 
 
-def prefix_length(length: int, threshold: int, q: int, approximate: bool = False) -> int | None:
+def prefix_length(length: int, threshold: int, q: int) -> int | None:
     """How many of a name's rarest tokens must be indexed; 0 when no partner can match, None
     when the overlap bound gives no guarantee for this q."""
-    partners = [length] if approximate else partner_lengths(length, threshold)
-    partners = [p for p in partners if min_lcs_for(threshold, length + p) <= min(length, p)]
+    partners = partner_lengths(length, threshold)
     if not partners:
         return 0
     tokens = length + q - 1
@@ -62,9 +64,9 @@ def prefix_length(length: int, threshold: int, q: int, approximate: bool = False
     return max(1, min(tokens, tokens - bound + 1))
 
 
-def _choose_q(lengths: list[int], threshold: int, approximate: bool, gram: int | None) -> tuple[int, dict[int, int]]:
+def _choose_q(lengths: list[int], threshold: int, gram: int | None) -> tuple[int, dict[int, int]]:
     for q in (gram,) if gram else (3, 2, 1):
-        table = {n: prefix_length(n, threshold, q, approximate) for n in lengths}
+        table = {n: prefix_length(n, threshold, q) for n in lengths}
         if all(v is not None for v in table.values()):
             return q, table
     raise ValueError(f"q = {gram} gives no overlap guarantee at threshold {threshold}")
@@ -88,27 +90,36 @@ def _numbered(grams: F.Column) -> F.Column:
     )
 
 
-def _indexed_prefixes(strings: DataFrame, threshold: int, approximate: bool, gram: int | None) -> tuple[int, DataFrame, int]:
-    """q, (id, len, plen, in_left, in_right, tok, pos) for the prefix tokens of every distinct string
+def _signature(letters: F.Column) -> F.Column:
+    """64 bits, of which each numbered letter flips one."""
+    return F.aggregate(
+        _numbered(letters),
+        F.lit(0).cast("long"),
+        lambda bits, letter: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(letter), F.lit(64)))),
+    )
+
+
+def _indexed_prefixes(strings: DataFrame, threshold: int, gram: int | None) -> tuple[int, DataFrame, int]:
+    """q, (id, len, sig, in_left, in_right, tok, pos) for the prefix tokens of every distinct string
     (``pos`` is the token's 1-based rank in the rarest-first order), and the longest length."""
     spark = strings.sparkSession
     lengths = [row["len"] for row in strings.select("len").distinct().collect()]
-    q, table = _choose_q(lengths, threshold, approximate, gram)
+    q, table = _choose_q(lengths, threshold, gram)
     prefix = spark.createDataFrame([(n, p) for n, p in table.items()], "len int, plen int")
     # One row per distinct name length, built on the driver: its size is known.
     sized = key_join(strings, prefix, "len", "inner", null_safe=False, broadcast=True).filter(F.col("plen") > 0)
     exploded = sized.withColumn("_grams", _grams(F.col("s"), q)).select(
-        "id", "len", "in_left", "in_right", "plen", F.explode(_numbered(F.col("_grams"))).alias("tok")
+        "id", "len", "sig", "in_left", "in_right", "plen", F.explode(_numbered(F.col("_grams"))).alias("tok")
     )
     frequency = exploded.groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
     ranked = key_join(exploded, frequency, "tok", "inner", null_safe=False)
-    ordered = ranked.groupBy("id", "len", "in_left", "in_right", "plen").agg(
+    ordered = ranked.groupBy("id", "len", "sig", "in_left", "in_right", "plen").agg(
         F.sort_array(F.collect_list(F.struct("df", "tok"))).alias("ordered")
     )
     kept = ordered.select(
-        "id", "len", "plen", "in_left", "in_right", F.posexplode(F.slice("ordered", F.lit(1), F.col("plen"))).alias("i", "e")
+        "id", "len", "sig", "in_left", "in_right", F.posexplode(F.slice("ordered", F.lit(1), F.col("plen"))).alias("i", "e")
     )
-    rows = kept.select("id", "len", "plen", "in_left", "in_right", F.col("e.tok").alias("tok"), (F.col("i") + 1).alias("pos"))
+    rows = kept.select("id", "len", "sig", "in_left", "in_right", F.col("e.tok").alias("tok"), (F.col("i") + 1).alias("pos"))
     return q, rows, max(lengths, default=1)
 
 
@@ -134,14 +145,12 @@ def similar_pairs(
     left: DataFrame,
     right: DataFrame | None,
     threshold: int,
-    approximate: bool = False,
     gram: int | None = None,
 ) -> DataFrame:
     """(a, b, score) for every distinct non-empty string a of ``left`` and b of ``right`` with
     score(a, b) >= threshold. Both inputs have one string column; ``gram`` fixes q. With
     ``right`` None the join is of ``left`` with itself and gives each unordered pair of
-    different strings once (a < b). ``approximate`` indexes shorter prefixes, trading a little
-    recall for speed."""
+    different strings once (a < b)."""
     self_join = right is None
     spark = left.sparkSession
     lcol = left.columns[0]
@@ -158,47 +167,40 @@ def similar_pairs(
     # Both tables feed several jobs (size checks, the two sides of the join), so they are
     # written to the shared folder once instead of being recomputed from the feed. Each name
     # gets a numeric id so the candidate join and its distinct shuffle longs, not text.
-    strings = materialize(
-        strings.withColumn("len", F.length("s")).withColumn("id", F.monotonically_increasing_id()), "similarity-names"
-    )
-    q, prefixes, longest = _indexed_prefixes(strings, threshold, approximate, gram)
+    lettered = strings.withColumns({"len": F.length("s"), "id": F.monotonically_increasing_id(), "letters": F.split("s", "")})
+    strings = materialize(lettered.withColumn("sig", _signature(F.col("letters"))).drop("letters"), "similarity-names")
+    q, prefixes, longest = _indexed_prefixes(strings, threshold, gram)
     budgets = sorted({t - 2 * min_lcs_for(threshold, t) for t in range(2, 2 * longest + 1)})
     prefixes = materialize(prefixes, "similarity-prefixes")
-    lp = prefixes.filter("in_left").select(
-        F.col("id").alias("ia"), F.col("len").alias("la"), F.col("plen").alias("xa"), "tok", F.col("pos").alias("pa")
-    )
-    rp = prefixes.filter("in_right").select(
-        F.col("id").alias("ib"), F.col("len").alias("lb"), F.col("plen").alias("xb"), "tok", F.col("pos").alias("pb")
+    left_index, right_index = (
+        prefixes.filter(f"in_{side}").select(*[F.col(c).alias(c + end) for c in ("id", "len", "sig", "pos")], "tok")
+        for side, end in (("left", "_a"), ("right", "_b"))
     )
-    # The prefix index is small next to the pairs it produces, so it may be read back as a
-    # single partition; spreading the probe side over the cluster's cores keeps the join and its
-    # partial aggregation from running in one task. An explicit count is not coalesced away.
-    lp = lp.repartition(max(2, spark.sparkContext.defaultParallelism), "ia")
-    shared = key_join(lp, rp, "tok", "inner", null_safe=False)
+    # The index is small next to the work of joining it, so it may be read back as a single partition.
+    # Spreading the probe side keeps the join from running in one task. An explicit count is not
+    # coalesced away.
+    tasks = max(spark.sparkContext.defaultParallelism, prefixes.count() // TOKENS_PER_TASK)
+    shared = key_join(left_index.repartition(tasks, "id_a"), right_index, "tok", "inner", null_safe=False)
     if self_join:  # each unordered pair once
-        shared = shared.filter(F.col("ia") < F.col("ib"))
-    total = F.col("la") + F.col("lb")
+        shared = shared.filter(F.col("id_a") < F.col("id_b"))
+    total = F.col("len_a") + F.col("len_b")
     needed = min_lcs_column(threshold, total)
-    bound = overlap_bound_column(q, threshold, total)
-    # If a and b share at least T tokens, their first k + 1 shared tokens in rarity order lie
-    # within each name's first (tokens - T + 1 + k): k = 0 is prefix filtering for this pair's
-    # total length, and k up to what both names indexed gives a count filter as well.
-    own_a = F.col("la") + F.lit(q - 1) - bound + F.lit(1)
-    own_b = F.col("lb") + F.lit(q - 1) - bound + F.lit(1)
-    slack = F.greatest(F.lit(0), F.least(F.col("xa") - own_a, F.col("xb") - own_b))
-    within = shared.filter(
-        (needed <= F.least("la", "lb")) & (F.col("pa") <= own_a + slack) & (F.col("pb") <= own_b + slack)
-    ).select("ia", "la", "ib", "lb", ((F.col("pa") <= own_a) & (F.col("pb") <= own_b)).alias("first"), slack.alias("k"))
-    counted = within.groupBy("ia", "la", "ib", "lb").agg(
-        F.count_if("first").alias("n_first"), F.count(F.lit(1)).alias("n"), F.max("k").alias("k")
-    )
-    candidates = counted.filter((F.col("n_first") >= 1) & (F.col("n") >= F.col("k") + 1)).select("ia", "la", "ib", "lb")
+    unmatched = total - F.lit(2) * needed
+    # If a and b share at least T tokens, the first of them in rarity order lies within each
+    # name's first (tokens - T + 1).
+    last = F.lit(q) - overlap_bound_column(q, threshold, total)
+    candidates = shared.filter(
+        (F.bit_count(F.col("sig_a").bitwiseXOR(F.col("sig_b"))) <= unmatched)
+        & (needed <= F.least("len_a", "len_b"))
+        & (F.col("pos_a") <= F.col("len_a") + last)
+        & (F.col("pos_b") <= F.col("len_b") + last)
+    ).select(F.col("id_a").alias("ia"), F.col("len_a"), F.col("id_b").alias("ib"), F.col("len_b")).distinct()
     names = strings.select("id", "s")
     with_a = key_join(candidates, names.select(F.col("id").alias("ia"), F.col("s").alias("a")), "ia", "inner", null_safe=False)
     with_b = key_join(with_a, names.select(F.col("id").alias("ib"), F.col("s").alias("b")), "ib", "inner", null_safe=False)
     if self_join:
         with_b = with_b.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
-    plausible = with_b.filter(_within_edit_budget(total - F.lit(2) * needed, budgets))
+    plausible = with_b.filter(_within_edit_budget(unmatched, budgets))
     # The LCS helper is marked non-deterministic so Catalyst evaluates it once, after the
     # candidates are made distinct, instead of pushing the score filter below the distinct.
     scored = plausible.withColumn("score", score_from_lcs(lcs_length.asNondeterministic()("a", "b"), total))

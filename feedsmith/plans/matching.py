@@ -28,18 +28,18 @@ def _normalized_companies(companies: DataFrame) -> DataFrame:
     return companies.select("company_id", "name", normalize_name("name").alias("b")).filter(F.col("b").isNotNull())
 
 
-def _named_company_pairs(feed: DataFrame, companies: DataFrame, threshold: int, approximate: bool = False) -> DataFrame:
+def _named_company_pairs(feed: DataFrame, companies: DataFrame, threshold: int) -> DataFrame:
     names = feed.select(normalize_name("company_name").alias("name_norm"))
     normalized = _normalized_companies(companies)
-    pairs = similar_pairs(names, normalized.select("b"), threshold, approximate=approximate)
+    pairs = similar_pairs(names, normalized.select("b"), threshold)
     joined = key_join(pairs, normalized, [("b", "b")], "inner", null_safe=False)
     return joined.select(F.col("a").alias("name_norm"), "company_id", F.col("name").alias("matched_name"), "score")
 
 
-def company_pairs(feed: DataFrame, companies: DataFrame, threshold: int = MATCH_THRESHOLD, approximate: bool = False) -> DataFrame:
+def company_pairs(feed: DataFrame, companies: DataFrame, threshold: int = MATCH_THRESHOLD) -> DataFrame:
     """(name_norm, company_id, score) for every distinct normalized feed name and company
     scoring at least ``threshold``."""
-    return _named_company_pairs(feed, companies, threshold, approximate).select("name_norm", "company_id", "score")
+    return _named_company_pairs(feed, companies, threshold).select("name_norm", "company_id", "score")
 
 
 def best_match(pairs: DataFrame, key: str, id_column: str, extra: list[str]) -> DataFrame:
@@ -188,8 +188,9 @@ def company_name_similarity_join(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def approx_company_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candidates for quick matching. The exact join is fast enough that none has to be given up."""
     listings, companies = _read(spark, tables_dir, "listings", "companies")
-    return company_pairs(listings, companies, approximate=True)
+    return company_pairs(listings, companies)
 
 
 def match_company_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,12 +61,10 @@ def test_new_company_candidates(spark, tables, inputs):
     assert got == brute.unmatchable(names, comps)
 
 
-def test_approximate_pairs_are_true_pairs_with_high_recall(spark, tables, inputs):
+def test_company_candidates_lose_no_pair(spark, tables, inputs):
     names, comps = inputs
-    exact = brute.company_pairs(names, comps)
     got = {(r.name_norm, r.company_id): r.score for r in matching.approx_company_candidates(spark, tables).collect()}
-    assert all(exact.get(k) == v for k, v in got.items())
-    assert len(got) >= 0.95 * len(exact)
+    assert got == brute.company_pairs(names, comps)
 
 
 def test_fuzzy_enrichment_keeps_row_count(spark, tables):
@@ -80,7 +78,7 @@ def test_fuzzy_enrichment_keeps_row_count(spark, tables):
 @pytest.mark.parametrize("threshold", [60, 85, 90])
 def test_random_strings_equal_brute_force(spark, threshold):
     rng = random.Random(threshold)
-    alphabet = "ab cé中"
+    alphabet = "ab cé中\U0001f600"
     left = sorted({"".join(rng.choice(alphabet) for _ in range(rng.randint(1, 12))) for _ in range(120)})
     right = sorted({"".join(rng.choice(alphabet) for _ in range(rng.randint(1, 12))) for _ in range(120)})
     a = spark.createDataFrame([(s,) for s in left], "s string")
