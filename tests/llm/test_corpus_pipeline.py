@@ -27,6 +27,13 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tables_mid):
     assert packed.select("doc_id").distinct().count() == left[-1]
 
 
+def test_empty_tables_pass_through(spark, tables_small):
+    docs = spark.read.parquet(f"{tables_small}/documents.parquet").limit(0)
+    for _, stage in corpus_pipeline.STAGES[1:4]:
+        kept = stage(spark, docs, tables_small)
+        assert kept.columns == docs.columns and kept.count() == 0
+
+
 def test_repeated_rows_and_rows_without_an_id(spark, monkeypatch):
     text, other = (" ".join(f"{word}{k}" for k in range(40)) for word in ("tree", "house"))
     rows = [(7, text), (7, text), (None, text), (3, text), (3, text), (None, other), (None, other), (5, "alone"), (6, None), (6, None)]
