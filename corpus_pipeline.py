@@ -6,7 +6,8 @@ next stage reads it. All stages but the last return the columns of ``documents``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedsmith.llm.decontamination import drop_contaminated
@@ -15,14 +16,22 @@ from feedsmith.llm.packing import pack_documents
 from feedsmith.llm.secrets import redact_secrets
 from feedsmith.llm.subwords import tokenizer_file
 from feedsmith.llm.toxicity import fit_toxicity
-from feedsmith.session import materialize
+from feedsmith.session import materialize, shared_dir, temporary_tables
 from feedsmith.sources.tables import read_table
 
 
 def _with_row_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key of each row's own in ``row_key``, as ids can be null or repeated. The rows are
-    written, so that all later reads see the same keys."""
-    return materialize(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-rows")
+    """``docs`` with a key of each row's own in ``row_key``, as ids can be null or repeated. It is made of
+    the row's file and place, so that all reads see the same keys; rows that lie in no file are written."""
+    try:
+        placed = docs.select("*", "_metadata.file_path", "_metadata.row_index")
+    except AnalysisException:
+        placed = materialize(docs, "placed-rows").select("*", "_metadata.file_path", "_metadata.row_index")
+    files = placed.select("file_path").distinct()
+    # One row per file, as many as Spark's own list of them.
+    numbered = files.select("file_path", F.row_number().over(Window.orderBy("file_path")).cast("long").alias("file"))
+    key = F.shiftleft("file", 40) + F.col("row_index")
+    return placed.join(F.broadcast(numbered), "file_path").select(*docs.columns, key.alias("row_key"))
 
 
 def _by_key(rows: DataFrame) -> DataFrame:
@@ -76,8 +85,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the table ``documents`` through all stages."""
+    """Take the table ``documents`` through all stages. What a stage writes on its way is deleted once its
+    result is written."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        path = shared_dir(spark, name.replace(" ", "-"))
+        with temporary_tables(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs

@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
+# Folders that materialize has written, for each temporary_tables block that is open.
+_written: list[list[str]] = []
+
 
 def build_session(app_name: str = "feedsmith", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """A session with the settings these jobs assume: UTC clock, adaptive execution, no web UI."""
@@ -67,10 +70,31 @@ def materialize(df, purpose: str):
     back: one job, and later jobs start from the written table instead of the whole lineage."""
     spark = df.sparkSession
     path = shared_dir(spark, purpose)
+    if _written:
+        _written[-1].append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+def _delete(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete, at the end of the block, all tables that ``materialize`` wrote within it. Results built from
+    them must be written elsewhere by then."""
+    folders: list[str] = []
+    _written.append(folders)
+    try:
+        yield
+    finally:
+        _written.remove(folders)
+        for folder in folders:
+            _delete(spark, folder)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Gives a function that writes a table to a new shared folder and reads it back, for rows that a job
@@ -85,5 +109,4 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[Data
     try:
         yield keep
     finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        _delete(spark, folder)
