@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -60,17 +62,37 @@ NAME_WEIGHTS = {
 # Values that stand for a secret which is kept elsewhere.
 _PLACEHOLDER = re.compile(r"(?i)change.?me|example|placeholder|your.|dummy|redacted|^(.)\1*$|[<{$*]")
 _NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
-_STRING = r"\"(?:[^\"\\\n]|\\.)*\"|'(?:[^'\\\n]|\\.)*'"
+_STRING = (
+    r"""(?:[rRbBuUfF]{1,2})?(?:\"{3}(?:[^"\\]|\\[\s\S]|"(?!""))*+"{3}|'{3}(?:[^'\\]|\\[\s\S]|'(?!''))*+'{3}"""
+    r"""|"(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+')"""
+)
+_OPERAND = rf"(?:{_STRING}|[A-Za-z_][\w.]*+(?!\())"
 _ASSIGNMENT = re.compile(
-    rf"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]*)["']?\]?[ \t]*(?::=|=>|=(?!=)|:(?!:))[ \t]*"""
-    rf"""(?P<value>(?:{_STRING})(?:[ \t]*\+[ \t]*(?:{_STRING}|[A-Za-z_][\w.]*))*|[^\s"',;]+)"""
+    rf"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]*)["']?\]?"""
+    r"""(?:[ \t]*:[ \t]*[A-Za-z_][\w.]*+(?=[ \t]*=(?!=)))?"""  # the type of an annotated name
+    r"""[ \t]*(?::=|=>|=(?!=)|:(?!:))[ \t]*"""
+    rf"""(?:(?P<listed>[\[({{]\s*+(?:{_OPERAND}\s*+[,+]?\s*+)++[\])}}])"""
+    rf"""|(?P<joined>{_STRING}(?:[ \t]*\+[ \t]*{_OPERAND})*)|(?P<bare>[^\s"',;]+))"""
 )
-_PART = re.compile(rf"{_STRING}|[^\s+\"']+")
+_PART = re.compile(rf"(?P<string>{_STRING})|[A-Za-z_][\w.]*")
+# Unquoted values of configuration files. Calls, indexing and dotted names are code, and so are words
+# without a digit, which can't be told from names.
+_BARE_LITERAL = re.compile(r"(?![A-Za-z_]\w*(?:\.[A-Za-z_]\w*)+$)(?=.*\d)[^()\[\]{}<>|\\]+")
 
 
 def name_weight(name: str) -> float:
-    """The largest weight of a word in a name written in snake, kebab, dotted or camel case."""
-    return max((NAME_WEIGHTS.get(word.lower(), 0.0) for word in _NAME_WORDS.findall(name)), default=0.0)
+    """The largest weight of a word, or of a plural's singular, in a name written in snake, kebab, dotted
+    or camel case."""
+    words = [word.lower() for word in _NAME_WORDS.findall(name)]
+    return max((NAME_WEIGHTS.get(form, 0.0) for word in words for form in (word, word.removesuffix("s"))), default=0.0)
+
+
+def _inside_quotes(text: str, start: int, end: int) -> tuple[int, int]:
+    """Where the content of a string literal lies, without its prefix and quotes."""
+    while text[start] not in "\"'":
+        start += 1
+    quotes = 3 if end - start >= 6 and text[start : start + 3] == text[start] * 3 else 1
+    return start + quotes, end - quotes
 
 
 def literal_weight(literal: str) -> float:
@@ -105,9 +127,10 @@ def assigned_spans(text: str, threshold: float = 0.45) -> list[Span]:
     """Literals that reach a name which suggests a secret, directly or through other names.
 
     Assignments of source code and configuration files (``name = "value"``, ``name: value``,
-    ``"name" => 'value'``, strings joined by +) are read in order. A name used as a value stands
-    for the literals last assigned to it, so ``part = "..."; db_password = part`` reports the
-    literal where it is written.
+    ``"name" => 'value'``, triple-quoted strings, strings joined by +, lists of strings) are read in
+    order. A name used as a value stands for the literals last assigned to it, so
+    ``part = "..."; db_password = part`` reports the literal where it is written. All parts of a joined
+    secret are reported, however short; the strings of a list are judged one by one.
     """
     constants: dict[str, _Value] = {}
     values, reported, found = [], set(), set()  # all values are kept, so that their ids stay their own
@@ -116,35 +139,51 @@ def assigned_spans(text: str, threshold: float = 0.45) -> list[Span]:
         return weight * literal_weight("".join(text[a:b] for a, b in places)) >= threshold
 
     for match in _ASSIGNMENT.finditer(text):
-        at, value, sample = match.start("value"), _Value(), ()
-        for part in _PART.finditer(match["value"]):
-            start, end = at + part.start(), at + part.end()
-            if part[0][0] in "\"'":
-                start, end = start + 1, end - 1
-            elif part[0] in constants:
-                value.append(constants[part[0]])
-                sample += value[-1].sample
-                continue
-            value.append((start, end))
-            sample += ((start, end),)
+        value, sample = _Value(), ()
+        start, end = match.span(match.lastgroup)
+        if match["bare"] and match["bare"] not in constants:
+            if _BARE_LITERAL.fullmatch(match["bare"]):
+                value.append((start, end))
+                sample = ((start, end),)
+        else:
+            for part in _PART.finditer(text, start, end):
+                if part["string"]:
+                    value.append(_inside_quotes(text, *part.span()))
+                    sample += (value[-1],) if len(sample) < 64 else ()
+                elif part[0] in constants:
+                    value.append(constants[part[0]])
+                    sample += value[-1].sample
         value.sample = sample[:64]
         values.append(value)
         constants[match["name"]] = value
         weight = name_weight(match["name"])
-        if weight and (looks_secret(weight, sample) or looks_secret(weight, value.places(set()))):
+        if not weight:
+            continue
+        if match["listed"] and "," in _PART.sub("", match["listed"]):
+            for part in value:
+                places = [part] if isinstance(part, tuple) else part.places(set())
+                if looks_secret(weight, places):
+                    found.update(places)
+        elif looks_secret(weight, value.sample) or looks_secret(weight, value.places(set())):
             found.update(value.places(reported))
-    return sorted(_span("literal", a, b) for a, b in found if b - a >= 6)
+    return sorted(_span("literal", a, b) for a, b in found if b > a)
 
 
 def secret_spans(text: str) -> tuple[list[Span], list[Span]]:
-    """The spans of fixed shapes, and the assigned literals that none of them covers."""
+    """The spans of fixed shapes, and the assigned literals that don't lie within one of them."""
     lowered = text.lower()
     shaped = shaped_spans(text, lowered)
     if not ("=" in text or ":" in text) or not any(word in lowered for word in NAME_WEIGHTS):
         return shaped, []
-    covered = [(span.start, span.end) for span in shaped]
-    extra = [s for s in assigned_spans(text) if not any(a < s.end and s.start < b for a, b in covered)]
-    return shaped, extra
+    # By start, with the furthest end of all spans up to each.
+    starts = [span.start for span in shaped]
+    ends = list(accumulate((span.end for span in shaped), max))
+
+    def covered(span: Span) -> bool:
+        before = bisect_right(starts, span.start)
+        return before > 0 and span.end <= ends[before - 1]
+
+    return shaped, [span for span in assigned_spans(text) if not covered(span)]
 
 
 def joined(spans: list[Span]) -> str:

@@ -42,6 +42,23 @@ def test_assigned_literals():
     assert literals('password = "changeme"\npwd = "${DB_PWD}"\nkey: value') == []
 
 
+def test_whole_literals_and_no_code():
+    # Made-up values, not real credentials.
+    assert redact('password = "h7Kq-22xLm!p"') == '[secret]"'
+    assert literals('db_pwd = "h7Kq" + "-22x" + "Lm!p" + "9zQw"') == ["h7Kq", "-22x", "Lm!p", "9zQw"]
+    assert literals("private_key = load_pem_private_key(data2)\nkey = sorted(items1)[0]\nauth = self.auth2.HandlerV2") == []
+    assert literals('signing_key = """\nh7Kq-22x\nLm!p"9zQw\n"""') == ['\nh7Kq-22x\nLm!p"9zQw\n']
+    assert literals("api_keys = [\n  'h7Kq-22xLm!p', 'plain',\n  b\"9zQw-81Rt?x\",\n]") == ["h7Kq-22xLm!p", "9zQw-81Rt?x"]
+    assert literals('db_pwd: str = ("h7Kq-22x"\n  "Lm!p")') == ["h7Kq-22x", "Lm!p"]
+    assert literals('pwd = "h7Kq-22xLm!p" + suffix') == ["h7Kq-22xLm!p"]
+    assert literals('pwd = "h7Kq-22xLm!p') == [] and literals('pwd = """h7Kq') == []
+
+
+def test_long_texts_of_code_take_linear_time():
+    text = 'signing_key = ["a", "b", \'' * 20_000 + "key = (" * 20_000 + 'pwd = """' * 9_999
+    assert isinstance(secret_spans(text), tuple)
+
+
 def test_rows_of_every_kind(spark):
     secret = "password=Zx81kQpl"  # made up for the test
     rows = [(1, None, 1), (2, "", 1), (3, f"é {secret}", 1), (3, f"é {secret}", 1), (4, "word " * 50_000 + secret, 1)]
