@@ -100,8 +100,9 @@ def _links_of(least: float):
                     break
                 roots = lower
             keys = np.array(group["keys"].to_pylist())[:, : group["number"][0].as_py()]
-            new = ~(keys[a] == keys[b]).any(axis=1)  # an earlier table didn't bring the two together
-            links = np.bincount(a[new], sizes[b[new]], len(ids)).astype(np.int64)
+            for key in keys.T:  # an earlier table brought those with equal keys together
+                linked &= key[:, None] != key[None, :]
+            links = linked @ sizes
             touched = np.unique(a)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids[touched]), pa.array(links[touched]), pa.array(ids[roots[touched]])],
