@@ -30,6 +30,8 @@ DATA_MEMBER, INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.csv"
 LEAST_REVISIT_BYTES = 100
 #: Bytes of an archive that one task reads, about.
 READ_BYTES = 64 << 20
+#: Bytes of an archive that lie together in one task, and of payloads that a task holds at once, about.
+STRETCH_BYTES = 8 << 20
 
 _RECORD_ID = "<urn:page:{}>"
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -125,6 +127,14 @@ def _parsed(record: bytes) -> tuple:
     )
 
 
+def _as_batch(records: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.binary()]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(column, kind) for column, kind in zip(zip(*records), kinds)],
+        names=["page_id", "record_type", "refers_to", "url", "payload_bytes", "payload_digest", "payload"],
+    )
+
+
 def _referring(pages: DataFrame) -> DataFrame:
     """``pages`` with the digest of each payload and, in ``refers_to``, the smallest page id with the
     same payload if that is another page's."""
@@ -195,21 +205,27 @@ def read_archives(archives: DataFrame) -> DataFrame:
             })
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places = zip(*(column.to_pylist() for column in batch.columns))
-            for archive, own in groupby(places, key=lambda place: place[0]):
-                system, path = located(archive)
-                with system.open_input_file(path) as file:
-                    records = [_parsed(gzip.decompress(file.read_at(size, start))) for _, start, size in own]
-                kinds = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.binary()]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(column, kind) for column, kind in zip(zip(*records), kinds)],
-                    names=["page_id", "record_type", "refers_to", "url", "payload_bytes", "payload_digest", "payload"],
-                )
-
-    places = archives.select("archive").mapInArrow(locate, "archive string, start long, size long")
-    stretch = (F.col("start") / READ_BYTES).cast("long")
-    return places.repartition("archive", stretch).sortWithinPartitions("archive", "start").mapInArrow(
+        places = (place for batch in batches for place in zip(*(column.to_pylist() for column in batch.columns)))
+        for archive, own in groupby(places, key=lambda place: place[0]):
+            system, path = located(archive)
+            with system.open_input_file(path) as file:
+                records, held = [], 0
+                for _, start, size in own:
+                    record = gzip.decompress(file.read_at(size, start))
+                    records.append(_parsed(record))
+                    held += len(record)
+                    if held >= STRETCH_BYTES:
+                        yield _as_batch(records)
+                        records, held = [], 0
+                if records:
+                    yield _as_batch(records)
+
+    places = materialize(archives.select("archive").mapInArrow(locate, "archive string, start long, size long"), "places")
+    total = places.agg(F.sum("size")).first()[0] or 0
+    # The places are small and the records behind them are not, so Spark can't choose the number of tasks.
+    tasks = max(-(-total // READ_BYTES), archives.sparkSession.sparkContext.defaultParallelism)
+    stretch = F.floor(F.col("start") / STRETCH_BYTES)
+    return places.repartition(tasks, "archive", stretch).sortWithinPartitions("archive", "start").mapInArrow(
         read, "page_id long, record_type string, refers_to long, url string, payload_bytes long,"
         " payload_digest string, payload binary"
     )

@@ -6,6 +6,7 @@ import zipfile
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from feedsmith.llm import warc_zip
 from feedsmith.llm.warc_zip import read_archives, stored_members, write_archives
@@ -18,12 +19,15 @@ def folder(scratch_dir):
 
 def test_round_trip(spark, folder, monkeypatch):
     monkeypatch.setattr(warc_zip, "READ_BYTES", 500)
+    monkeypatch.setattr(warc_zip, "STRETCH_BYTES", 300)
     long, longer = "é<p>\r\n\r\n" * 20, "x" * 300_000
     html = {5: long, 3: long, 9: long, 4: "short", 2: "short", 7: None, 8: "", 1: longer, 6: longer + "y"}
     rows = [(k, "http://a.b/c d\r\nX: 1" if k % 2 else None, h, "clash") for k, h in html.items()]
     pages = spark.createDataFrame([*rows, rows[0]], "page_id long, url string, html string, digest string")
     archives = write_archives(pages.repartition(3), folder)
-    found = read_archives(archives).collect()
+    records = read_archives(archives)
+    assert records.where("page_id is not null").groupBy(F.spark_partition_id()).count().count() > 1
+    found = records.collect()
     assert sorted(row.page_id for row in found) == sorted([*html, 5])
     for row in found:
         payload = (html[row.page_id] or "").encode()
