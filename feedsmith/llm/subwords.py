@@ -143,15 +143,23 @@ class PieceCounts:
             piece: model.get_score(i) for i, piece in enumerate(pieces)
             if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))
         }
-        self._longest = max(map(len, self._scores), default=1)
+        endings: dict[str, set[int]] = {}
+        for piece in self._scores:
+            endings.setdefault(piece[-3:], set()).add(len(piece))
+        #: Lengths that a piece can have, from the longest, by the last three characters before its end.
+        self._lengths = _Remembered(lambda tail: sorted(
+            {size for start in range(len(tail)) for size in endings.get(tail[start:], ())}, reverse=True
+        ))
         self._has_bytes = any(map(model.is_byte, range(len(pieces))))
-        self._fits = _Remembered(lambda pair: self._merged("".join(pair)) == [part for part in pair if part])
+        self._halves = _Remembered(self._last_merge)
+        self._fits = _Remembered(self._stay_apart)
         self._words = _Remembered(self._steps)
 
-    def _merged(self, text: str) -> list[str]:
-        """The pieces of a short text: the neighbours that make the best piece are joined first."""
+    def _merged(self, text: str, least: int = 1) -> list[str]:
+        """The pieces of a short text: the neighbours that make the best piece are joined first, until
+        ``least`` parts are left."""
         parts = list(text)
-        while len(parts) > 1:
+        while len(parts) > least:
             scores = [self._scores.get(a + b, -math.inf) for a, b in zip(parts, parts[1:])]
             best = max(scores)
             if best == -math.inf:
@@ -160,14 +168,56 @@ class PieceCounts:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
+    def _last_merge(self, piece: str) -> tuple[str, str] | None:
+        """The two parts that a piece is joined from last; None if it doesn't arise from its characters,
+        or before a part of its own could."""
+        parts = self._merged(piece, 2)
+        if len(parts) > 2 or any(len(part) > 1 and (
+            self._scores[part] <= self._scores[piece] or self._halves[part] is None
+        ) for part in parts):
+            return None
+        return tuple(parts)
+
+    def _stay_apart(self, pair: tuple[str, str]) -> bool:
+        """Whether the text of two pieces (the first may be empty) is encoded as these two.
+
+        Going back in time, the later of the two pieces' last merges is undone, and the parts that then
+        touch at the border must not make a piece that would have been joined before that merge."""
+        if any(len(part) > 1 and self._halves[part] is None for part in pair):
+            return self._merged("".join(pair)) == [part for part in pair if part]
+        left, right = pair
+        if not left:
+            return True
+        scores, halves = self._scores, self._halves
+        of_left = scores[left] if len(left) > 1 else math.inf
+        of_right = scores[right] if len(right) > 1 else math.inf
+        if left + right in scores:
+            return False
+        while of_left < math.inf or of_right < math.inf:
+            if of_left < of_right:
+                undone, left = of_left, halves[left][1]
+                of_left = scores[left] if len(left) > 1 else math.inf
+                joined_first = scores.get(left + right, -math.inf) > undone
+            else:  # of equal merges the left one comes first
+                undone, right = of_right, halves[right][0]
+                of_right = scores[right] if len(right) > 1 else math.inf
+                joined_first = scores.get(left + right, -math.inf) >= undone
+            if joined_first:
+                return False
+        return True
+
     def _prefix_counts(self, word: str) -> list[int] | None:
         """Token counts of the word's prefixes from the empty one on, with the space before it."""
         text = "▁" + word.replace(" ", "▁")
         last, counts = [""], [0]
+        scores, fits, lengths = self._scores, self._fits, self._lengths
         for end in range(1, len(text) + 1):
-            for start in range(max(0, end - self._longest), end):
+            for size in lengths[text[max(0, end - 3) : end]]:
+                start = end - size
+                if start < 0:
+                    continue
                 piece = text[start:end]
-                if piece in self._scores and self._fits[last[start], piece]:
+                if piece in scores and fits[last[start], piece]:
                     last.append(piece)
                     counts.append(counts[start] + 1)
                     break
@@ -206,3 +256,5 @@ class PieceCounts:
     def trim(self) -> None:
         self._words.trim()
         self._fits.trim()
+        self._halves.trim()
+        self._lengths.trim()
