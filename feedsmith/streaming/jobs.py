@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +16,8 @@ from feedsmith.session import shared_dir
 from feedsmith.sources.tables import read_table, table_path
 
 BATCH = "batch_id"
+#: Files that a micro-batch of the jobs over stored tables reads at most, so that a backlog takes several.
+FILES_PER_TRIGGER = 1000
 
 
 def read_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -29,7 +30,9 @@ def read_stream(spark: SparkSession, path: str, files_per_trigger: int | None =
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     source = path.rstrip("/")
-    if os.path.isfile(source):
+    place = spark._jvm.org.apache.hadoop.fs.Path(source)
+    system = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if system.exists(place) and system.getFileStatus(place).isFile():
         source = source[:-1] + "[" + source[-1] + "]"
     return reader.parquet(source)
 
@@ -121,9 +124,13 @@ def stream_load(
 
 
 def stream_dedupe(postings: DataFrame, sink: str, checkpoint: str) -> DataFrame:
-    """Pass each distinct posting row on once. Without a watermark no row is dropped for
-    lateness; the state keeps every distinct row seen."""
-    append_to_parquet(postings.dropDuplicates(), sink, checkpoint)
+    """Pass each distinct posting row on once. Without a watermark no row is dropped for lateness;
+    the state keeps a SHA-256 digest of every distinct row seen, not its long texts."""
+    values = F.to_json(
+        F.struct(*[quoted(c) for c in postings.columns]), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    )
+    keyed = postings.withColumn("_row", F.unhex(F.sha2(values, 256)))
+    append_to_parquet(keyed.dropDuplicates(["_row"]).drop("_row"), sink, checkpoint)
     return postings.sparkSession.read.parquet(sink).select(*[quoted(c) for c in postings.columns])
 
 
@@ -164,7 +171,7 @@ def stream_unmatched(listings: DataFrame, industries: DataFrame, changes: str, c
 
 
 def _stream_of(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return read_stream(spark, table_path(tables_dir, name))
+    return read_stream(spark, table_path(tables_dir, name), FILES_PER_TRIGGER)
 
 
 def stream_enrich_listings(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

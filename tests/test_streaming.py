@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from feedsmith.plans.enrichment import enrich_listing_feed
 from feedsmith.plans.incremental import audit_exclusion, prepare_incremental_load
 from feedsmith.sources.tables import read_table
-from feedsmith.streaming.jobs import read_stream, stream_dedupe, stream_enrichment, stream_hourly_counts, stream_load
+from feedsmith.streaming.jobs import (
+    read_stream,
+    stream_dedupe,
+    stream_enrichment,
+    stream_hourly_counts,
+    stream_load,
+    stream_unmatched,
+)
 
 
 def _split_into_files(df, folder, parts=3):
@@ -66,6 +73,26 @@ def test_load_stream_counts(spark, tables_small, scratch_dir):
     assert tuple(totals.first()) == tuple(audit_exclusion(postings, tables[0]).first())
 
 
+def test_reports_and_dedupe_go_on_after_a_restart(spark, tables_small, scratch_dir):
+    listings, industries = read_table(spark, tables_small, "listings"), read_table(spark, tables_small, "industries")
+    work = [os.path.join(scratch_dir, n) for n in ("d", "dck", "h", "hck", "u", "uck")]
+    inbox = os.path.join(scratch_dir, "inbox")
+    for part in _split_into_files(listings, os.path.join(scratch_dir, "parts"), 2):
+        _copy_into(spark, part, inbox)
+        _copy_into(spark, part, inbox)  # every row arrives twice
+        deduped = stream_dedupe(read_stream(spark, inbox, 1), *work[:2])
+        hourly = stream_hourly_counts(read_stream(spark, inbox, 1), *work[2:4])
+        unmatched = stream_unmatched(read_stream(spark, inbox, 1), industries, *work[4:])
+    assert _bag(deduped) == _bag(listings.distinct())
+    per_hour = listings.groupBy(F.window("scraped_at", "1 hour").start.alias("s")).agg(
+        (2 * F.count(F.lit(1))).alias("n"), F.countDistinct("company_name").alias("c")
+    )
+    assert _bag(hourly.select("window_start", "listing_rows", "distinct_companies")) == _bag(per_hour)
+    missed = listings.join(industries, listings["industry"] == industries["name"], "left_anti").where("industry is not null")
+    expected = missed.groupBy("industry").agg(F.min("scraped_at"), 2 * F.count(F.lit(1)))
+    assert _bag(unmatched.select("industry", "first_seen", "listing_rows")) == _bag(expected)
+
+
 def test_dedupe_and_hourly_counts(spark, tables_small, scratch_dir):
     postings = read_table(spark, tables_small, "postings")
     deduped = stream_dedupe(read_stream(spark, os.path.join(tables_small, "postings.parquet")), *[os.path.join(scratch_dir, n) for n in ("d", "dck")])
