@@ -1,5 +1,6 @@
 """The model against word counts alone, its gradients, and odd inputs."""
 
+import math
 import random
 
 import numpy as np
@@ -7,7 +8,8 @@ import pytest
 
 from feedsmith.llm import pseudo_likelihood
 from feedsmith.llm.pseudo_likelihood import (
-    Corpus, WordNumbers, class_log_probabilities, initial_weights, score_documents, train,
+    CHOICES, HASH_BITS, INPUTS, SLOTS, Corpus, WordNumbers, initial_weights, numbered, score_documents,
+    slot_log_probabilities, train,
 )
 
 
@@ -17,16 +19,56 @@ def sentences(choose, count):
     return " ".join(choose.choice(part) for _ in range(count) for part in parts)
 
 
+def trained(corpus):
+    weights = initial_weights(np.bincount(corpus.slots, minlength=SLOTS).astype(float))
+    train(weights, {name: np.zeros_like(value) for name, value in weights.items()}, corpus.around(slice(None)), corpus.slots)
+    return weights
+
+
 def test_predicts_held_out_words_better_than_counts():
     choose, numbers = random.Random(1), WordNumbers()
-    learned, held = (Corpus([sentences(choose, 3000)], numbers) for _ in range(2))
-    weights = initial_weights()
-    squares = {name: np.zeros_like(value) for name, value in weights.items()}
-    classes = [c.numbers[c.places] // 2048 for c in (learned, held)]
-    train(weights, squares, learned.around(learned.places), classes[0])
-    shares = np.bincount(classes[0], minlength=128) / len(classes[0])
-    by_counts = np.log(shares[classes[1]]).mean()
-    assert class_log_probabilities(weights, held.around(held.places), classes[1]).mean() > by_counts + 1
+    learned, held = (Corpus(numbered([sentences(choose, 3000)], numbers)) for _ in range(2))
+    by_counts = np.log(np.bincount(learned.slots)[held.slots] / len(learned.slots)).mean()
+    assert slot_log_probabilities(trained(learned), held.around(slice(None)), held.slots).mean() > by_counts + 1
+
+
+def plain_log_probability(weights, around, slot):
+    """The network's prediction, one number at a time."""
+    seen = [value for word in around for value in weights["inputs"][word].tolist()]
+    total, history, choices = 0.0, 0, [slot // CHOICES**2, slot // CHOICES % CHOICES, slot % CHOICES]
+    histories = [0, 1 + choices[0], 1 + CHOICES + choices[0] * CHOICES + choices[1]]
+    for step, (history, choice) in enumerate(zip(histories, choices)):
+        hidden = [
+            math.tanh(sum(x * w for x, w in zip(seen, weights["hidden"][:, k].tolist())) + float(weights["chosen"][history, k]))
+            for k in range(weights["hidden"].shape[1])
+        ]
+        scores = [
+            sum(h * w for h, w in zip(hidden, weights["output"][step, :, k].tolist())) + float(weights["shares"][history, k])
+            for k in range(CHOICES)
+        ]
+        total += scores[choice] - math.log(sum(map(math.exp, scores)))
+    return total
+
+
+def test_same_probabilities_as_a_plain_calculation():
+    corpus = Corpus(numbered([sentences(random.Random(2), 200), None, "one", "red fox"], WordNumbers()))
+    weights = trained(corpus)
+    found = slot_log_probabilities(weights, corpus.around(slice(None)), corpus.slots)
+    blank = [INPUTS] * 2
+    documents = [corpus.slots[:1200], corpus.slots[1200:1201], corpus.slots[1201:]]
+    expected = []
+    for slots in documents:
+        padded = [*blank, *(slots % INPUTS).tolist(), *blank]
+        expected += [
+            plain_log_probability(weights, padded[k : k + 2] + padded[k + 3 : k + 5], int(slot)) for k, slot in enumerate(slots)
+        ]
+    assert found == pytest.approx(expected, abs=1e-3)
+
+
+def test_probabilities_of_all_slots_sum_to_one():
+    corpus = Corpus(numbered([sentences(random.Random(2), 200)], WordNumbers()))
+    around = np.repeat(corpus.around(slice(7, 8)), SLOTS, axis=0)
+    assert np.exp(slot_log_probabilities(trained(corpus), around, np.arange(SLOTS))).sum() == pytest.approx(1, abs=1e-3)
 
 
 def test_documents_in_order_score_higher(spark):
@@ -47,7 +89,7 @@ def test_every_word_has_its_own_count(spark):
     numbers, alike = WordNumbers(), {}
     for k in range(10**6):
         word = f"{k}ing"
-        other = alike.setdefault(numbers[word.encode()] % 2048, word)
+        other = alike.setdefault(numbers[word.encode()] >> HASH_BITS, word)
         if other != word:
             break
     rows = [(1, word), (2, other), (3, f"{other} " * 49), *((k, f"filler{k} " * 9) for k in range(4, 30))]
@@ -60,6 +102,6 @@ def test_every_word_has_its_own_count(spark):
 
 
 def test_every_word_is_a_training_example():
-    corpus = Corpus(["one two three four five six seven", None, "eight nine"], WordNumbers())
-    taken = np.concatenate([corpus.examples(turn) for turn in range(pseudo_likelihood.ROUNDS)])
-    assert sorted(taken) == corpus.places.tolist()
+    corpus = Corpus(numbered(["one two three four five six seven", None, "eight nine"], WordNumbers()))
+    taken = np.concatenate([corpus.places[corpus.examples(turn)] for turn in range(pseudo_likelihood.ROUNDS)])
+    assert sorted(taken) == corpus.places.tolist() and len(taken) == 9
