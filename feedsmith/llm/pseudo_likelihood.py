@@ -28,7 +28,7 @@ WINDOW = (-2, -1, 1, 2)
 INPUTS, WIDTH, HIDDEN = 4096, 16, 32
 #: Rounds of training, which share the words between them.
 ROUNDS = 2
-_SLAB, _BATCH, _RATE = 1 << 14, 512, 0.1
+_SLAB, _BATCH, _RATE = 1 << 11, 1 << 10, 0.1
 _MARGIN = max(WINDOW)
 #: What can have been chosen before a step: nothing, the first choice, or the first two.
 _HISTORIES = sum(CHOICES**step for step in range(STEPS))
@@ -92,24 +92,30 @@ def initial_weights(slot_counts: np.ndarray) -> Weights:
         "chosen": (_HISTORIES, HIDDEN), "output": (STEPS, HIDDEN, CHOICES),
     }
     weights = {name: (random.standard_normal(shape) * 0.1).astype(np.float32) for name, shape in shapes.items()}
-    followed = [slot_counts.reshape(CHOICES**step, CHOICES, -1).sum(axis=2) for step in range(STEPS)]
-    return weights | {"shares": np.log(np.concatenate(followed) + 1e-9).astype(np.float32)}
+    followed = np.concatenate([slot_counts.reshape(CHOICES**step, CHOICES, -1).sum(axis=2) for step in range(STEPS)])
+    shares = followed / np.maximum(followed.sum(axis=1, keepdims=True), 1)
+    return weights | {"shares": np.log(shares + 1e-18).astype(np.float32)}
 
 
-def _forward(weights: Weights, around: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _forward(weights: Weights, around: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The inputs, the hidden layer and the probability of each choice at each step."""
     seen = weights["inputs"][around].reshape(len(around), -1)
     hidden = np.tanh(seen @ weights["hidden"] + weights["chosen"][chosen])
-    scores = hidden @ weights["output"] + weights["shares"][chosen]
-    scores -= scores.max(axis=2, keepdims=True)
-    return seen, hidden, scores
+    scores = hidden @ weights["output"]
+    scores += weights["shares"][chosen]
+    # Shares are below 1, so only far larger weights than training gives could reach this bound.
+    np.minimum(scores, 60, out=scores)
+    likely = np.exp(scores)
+    totals = np.einsum("sij->si", likely)
+    likely /= totals[:, :, None]
+    return seen, hidden, likely
 
 
 def slot_log_probabilities(weights: Weights, around: np.ndarray, slots: np.ndarray) -> np.ndarray:
     """Log-probability of each masked word's slot given the words around it."""
     chosen, choices = steps_to(slots)
-    scores = _forward(weights, around, chosen)[2]
-    picked = np.take_along_axis(scores, choices[:, :, None], axis=2)[:, :, 0]
-    return (picked - np.log(np.exp(scores).sum(axis=2))).sum(axis=0)
+    likely = _forward(weights, around, chosen)[2]
+    return np.log(likely[np.arange(STEPS)[:, None], np.arange(len(slots)), choices]).sum(axis=0)
 
 
 def _by_row(rows: np.ndarray, gradients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -125,9 +131,7 @@ def train(weights: Weights, squares: Weights, around: np.ndarray, slots: np.ndar
     for start in range(0, len(slots), _BATCH):
         seen_words = around[start : start + _BATCH]
         chosen, choices = steps_to(slots[start : start + _BATCH])
-        seen, hidden, scores = _forward(weights, seen_words, chosen)
-        error = np.exp(scores)
-        error /= error.sum(axis=2, keepdims=True)
+        seen, hidden, error = _forward(weights, seen_words, chosen)
         error[np.arange(STEPS)[:, None], np.arange(len(seen)), choices] -= 1
         back = (error @ weights["output"].transpose(0, 2, 1)) * (1 - hidden**2)
         of_words = back.sum(axis=0)
