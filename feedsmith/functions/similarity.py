@@ -6,17 +6,21 @@ score(a, b) = round_half_even(200 * LCS(a, b) / (len(a) + len(b))), lengths in c
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
 
 # The scorer travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: Names whose letters are looked up by place at a time, and pairs that are scored at a time, about.
+NAMES_AT_ONCE, PAIRS_AT_ONCE = 1024, 1 << 17
+#: Letters are looked up by their code point modulo this number.
+LETTER_CLASSES = 96
+
 
 def lcs_length_of(a: str, b: str) -> int:
     """Length of the longest common subsequence, bit-parallel over the positions of ``a``
@@ -40,15 +44,78 @@ def score_of(a: str, b: str) -> int:
     return 0 if total == 0 else round(200 * lcs_length_of(a, b) / total)
 
 
-@F.pandas_udf(T.IntegerType())
-def lcs_length(a: pd.Series, b: pd.Series) -> pd.Series:
-    """LCS length of each pair, computed on Arrow batches."""
-    return pd.Series([lcs_length_of(x, y) for x, y in zip(a, b)], dtype="int32")
-
-
-def score_from_lcs(lcs: Column, total_length: Column) -> Column:
-    """200 * LCS / (len(a) + len(b)) rounded half to even, as INT."""
-    return F.bround(F.lit(200.0) * lcs / total_length, 0).cast("int")
+def _letters(names: list[str]) -> np.ndarray:
+    """Code points of names of one length, a row each."""
+    return np.frombuffer("".join(names).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(len(names), -1)
+
+
+def _signatures(letters: np.ndarray) -> np.ndarray:
+    """64 bits per name, of which each letter flips one. A letter's second occurrence flips another bit
+    than its first, so two names differ in at most as many bits as they have letters without a partner."""
+    letters, places = np.sort(letters, axis=1).astype(np.uint64), np.arange(letters.shape[1])
+    begins = np.ones(letters.shape, bool)
+    begins[:, 1:] = letters[:, 1:] != letters[:, :-1]
+    occurrence = places - np.maximum.accumulate(np.where(begins, places, 0), axis=1)
+    numbered = letters + (occurrence.astype(np.uint64) << np.uint64(21))
+    return np.bitwise_xor.reduce(np.uint64(1) << (numbered * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(58)), axis=1)
+
+
+def _places(classes: np.ndarray) -> np.ndarray:
+    """Per name and letter class the places that hold it, as bits of one or more 64-bit words."""
+    count, length = classes.shape
+    places = np.zeros((-(-length // 64), count, LETTER_CLASSES), np.uint64)
+    for i in range(length):
+        places[i // 64, np.arange(count), classes[:, i]] |= np.uint64(1 << i % 64)
+    return places
+
+
+def _lcs_bounds(places: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """``lcs_length_of`` for many pairs at once. Letters of one class count as equal, so the result may be
+    too high but never too low."""
+    free = np.full((len(places), len(rows)), ~np.uint64(0))
+    for letter in classes.T:
+        carry = np.zeros(len(rows), bool)
+        for word, held in enumerate(places):
+            before = free[word]
+            common = before & held[rows, letter]
+            total = before + common + carry
+            carry = (total < before) | (carry & (total == before))
+            free[word] = total | (before - common)
+    return np.bitwise_count(~free).sum(axis=0, dtype=np.int64)
+
+
+def similar_names(left: list[str], right: list[str], threshold: int) -> Iterator[list[tuple[str, str, int]]]:
+    """Every (a, b, score) with a score of at least ``threshold``, a few at a time. All names of ``left``
+    have one length, and so do those of ``right``; neither is empty."""
+    total = len(left[0]) + len(right[0])
+    needed = min_lcs_for(threshold, total)
+    letters, others = _letters(left), _letters(right)
+    signatures, other_signatures = _signatures(letters), _signatures(others)
+    classes, other_classes = letters % LETTER_CLASSES, others % LETTER_CLASSES
+    alphabet = np.union1d(letters, others)
+    exact = len(np.unique(alphabet % LETTER_CLASSES)) == len(alphabet)
+
+    def scored(places: np.ndarray, start: int, found: list[tuple[int, np.ndarray]]) -> list[tuple[str, str, int]]:
+        rows = np.repeat([row for row, _ in found], [len(near) for _, near in found])
+        near = np.concatenate([near for _, near in found])
+        bounds = _lcs_bounds(places, rows - start, other_classes[near])
+        likely = bounds >= needed
+        pairs = ((left[i], right[j], n) for i, j, n in zip(rows[likely].tolist(), near[likely].tolist(), bounds[likely].tolist()))
+        lengths = ((a, b, n if exact else lcs_length_of(a, b)) for a, b, n in pairs)
+        return [(a, b, round(200 * lcs / total)) for a, b, lcs in lengths if lcs >= needed]
+
+    for start in range(0, len(left), NAMES_AT_ONCE):
+        places, found, held = _places(classes[start : start + NAMES_AT_ONCE]), [], 0
+        for row in range(start, min(start + NAMES_AT_ONCE, len(left))):
+            near = np.flatnonzero(np.bitwise_count(other_signatures ^ signatures[row]) <= total - 2 * needed)
+            if len(near):
+                found.append((row, near))
+                held += len(near)
+            if held >= PAIRS_AT_ONCE:
+                yield scored(places, start, found)
+                found, held = [], 0
+        if found:
+            yield scored(places, start, found)
 
 
 def min_lcs_for(threshold: int, total_length: int) -> int:

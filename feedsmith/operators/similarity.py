@@ -1,208 +1,102 @@
-"""Exact similarity join of two sets of names, without comparing all pairs.
-
-Every pair scoring at least ``threshold`` is found:
-
-1. Each distinct name becomes a multiset of q-grams of the name padded with q-1 start and end
-   marks, numbered by occurrence so multiset overlap is set overlap.
-2. If LCS(a, b) = L, the padded grams of a and b overlap in at least
-   (2q-1)L - (q-1)(len a + len b - 1) tokens, and the score bound fixes the smallest L for
-   each total length. Tokens are ordered by how rare they are across both sides; a pair that
-   overlaps in T tokens must share a token among each name's first |tokens| - T + 1 (prefix
-   filtering; Chaudhuri, Ganti and Kaushik, ICDE 2006). The smallest T over every partner
-   length a name can match gives its prefix, so no qualifying pair is missed.
-3. Candidates come from an equi-join on prefix tokens (adaptive execution splits hot tokens).
-   The shared token must sit within both names' prefixes for the pair's own total length.
-4. Most names that share a gram still differ in most letters, so the join itself also compares
-   64-bit signatures: each letter, numbered by occurrence, flips one bit. At most
-   len a + len b - 2L letters have no partner, so no more bits may differ.
-5. Spark's Levenshtein bound (the Levenshtein distance never exceeds len a + len b - 2L either)
-   passes the few remaining pairs on to the exact LCS.
-
-q is lowered (3, then 2, then 1) until the overlap bound is positive for every length, which it
-always is for q = 1, so the join stays exact for any threshold.
+"""Exact similarity join of two sets of names.
+
+At usual thresholds, names that differ in several letters still match, so no part of a name is sure to be
+shared, and an index on parts of names gives far more candidates than matches. Names are compared in blocks
+instead, and only matches leave a task:
+
+1. The score bound fixes the smallest LCS for each pair of lengths. Lengths that can't reach it never meet.
+2. The names of each length are dealt into pieces of bounded size. A block is a piece of one side with a
+   piece of the other, and tasks hold one block at a time. What is shuffled are the names, once for every
+   piece that they meet.
+3. In a block, 64-bit signatures of the names' letters are compared first: two names differ in at most as
+   many bits as they have letters without a partner. The few pairs left are scored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedsmith.functions.similarity import lcs_length, min_lcs_column, min_lcs_for, score_from_lcs
-from feedsmith.operators.joins import key_join
+from feedsmith.functions.similarity import min_lcs_column, similar_names
+from feedsmith.llm import groups
 from feedsmith.session import materialize
 
-PAD_START = "\u0002"
-PAD_END = "\u0003"
-OCCURRENCE = "\u0001"
-TOKENS_PER_TASK = 100_000
-
-
-def _overlap_bound(total_length: int, threshold: int, q: int) -> int:
-    return (2 * q - 1) * min_lcs_for(threshold, total_length) - (q - 1) * (total_length - 1)
-
-
-def partner_lengths(length: int, threshold: int) -> list[int]:
-    """Lengths of names that can score ``threshold`` against a name of ``length``."""
-    result = []
-    for other in range(1, 3 * length + 3):
-        needed = min_lcs_for(threshold, length + other)
-        if needed <= min(length, other):
-            result.append(other)
-    return result
-
-
-def prefix_length(length: int, threshold: int, q: int) -> int | None:
-    """How many of a name's rarest tokens must be indexed; 0 when no partner can match, None
-    when the overlap bound gives no guarantee for this q."""
-    partners = partner_lengths(length, threshold)
-    if not partners:
-        return 0
-    tokens = length + q - 1
-    bound = min(_overlap_bound(length + p, threshold, q) for p in partners)
-    if bound <= 0:
-        return None
-    return max(1, min(tokens, tokens - bound + 1))
-
-
-def _choose_q(lengths: list[int], threshold: int, gram: int | None) -> tuple[int, dict[int, int]]:
-    for q in (gram,) if gram else (3, 2, 1):
-        table = {n: prefix_length(n, threshold, q) for n in lengths}
-        if all(v is not None for v in table.values()):
-            return q, table
-    raise ValueError(f"q = {gram} gives no overlap guarantee at threshold {threshold}")
-
-
-def _grams(name: F.Column, q: int) -> F.Column:
-    """The q-grams of the name padded with q-1 start and end marks."""
-    padded = F.concat(F.lit(PAD_START * (q - 1)), name, F.lit(PAD_END * (q - 1)))
-    count = F.length(padded) - F.lit(q - 1)
-    return F.transform(F.sequence(F.lit(1), count), lambda i: F.substr(padded, i, F.lit(q)))
-
-
-def _numbered(grams: F.Column) -> F.Column:
-    """Each gram tagged with how often it occurred before, so multisets compare as sets.
-    ``grams`` must be a column reference, so the array is built once per name."""
-    return F.transform(
-        grams,
-        lambda g, i: F.concat(
-            g, F.lit(OCCURRENCE), F.size(F.filter(F.slice(grams, F.lit(1), i), lambda h: h == g)).cast("string")
-        ),
-    )
+# It travels with the job like the scorer.
+cloudpickle.register_pickle_by_value(groups)
 
+#: Names of one length in a piece, about.
+PIECE_NAMES = 1 << 15
+#: Pairs of names that a task compares, about.
+PAIRS_PER_TASK = 1 << 31
 
-def _signature(letters: F.Column) -> F.Column:
-    """64 bits, of which each numbered letter flips one."""
-    return F.aggregate(
-        _numbered(letters),
-        F.lit(0).cast("long"),
-        lambda bits, letter: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(letter), F.lit(64)))),
-    )
 
+def _comparer(threshold: int):
+    """Per block: the pairs of a left and a right name that score ``threshold``."""
+    consecutive_groups = groups.consecutive_groups
 
-def _indexed_prefixes(strings: DataFrame, threshold: int, gram: int | None) -> tuple[int, DataFrame, int]:
-    """q, (id, len, sig, in_left, in_right, tok, pos) for the prefix tokens of every distinct string
-    (``pos`` is the token's 1-based rank in the rarest-first order), and the longest length."""
-    spark = strings.sparkSession
-    lengths = [row["len"] for row in strings.select("len").distinct().collect()]
-    q, table = _choose_q(lengths, threshold, gram)
-    prefix = spark.createDataFrame([(n, p) for n, p in table.items()], "len int, plen int")
-    # One row per distinct name length, built on the driver: its size is known.
-    sized = key_join(strings, prefix, "len", "inner", null_safe=False, broadcast=True).filter(F.col("plen") > 0)
-    exploded = sized.withColumn("_grams", _grams(F.col("s"), q)).select(
-        "id", "len", "sig", "in_left", "in_right", "plen", F.explode(_numbered(F.col("_grams"))).alias("tok")
-    )
-    frequency = exploded.groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
-    ranked = key_join(exploded, frequency, "tok", "inner", null_safe=False)
-    ordered = ranked.groupBy("id", "len", "sig", "in_left", "in_right", "plen").agg(
-        F.sort_array(F.collect_list(F.struct("df", "tok"))).alias("ordered")
-    )
-    kept = ordered.select(
-        "id", "len", "sig", "in_left", "in_right", F.posexplode(F.slice("ordered", F.lit(1), F.col("plen"))).alias("i", "e")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in consecutive_groups(batches, "block"):
+            left, right = (block.filter(side)["s"].to_pylist() for side in (pc.invert(block["is_right"]), block["is_right"]))
+            if left and right:
+                for pairs in similar_names(left, right, threshold):
+                    a, b, scores = zip(*pairs) if pairs else ((), (), ())
+                    columns = [pa.array(a, pa.string()), pa.array(b, pa.string()), pa.array(scores, pa.int32())]
+                    yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "score"])
+
+    return compare
+
+
+def _distinct_names(names: DataFrame) -> DataFrame:
+    name = F.col(names.columns[0])
+    return names.select(name.alias("s")).where(F.length("s") > 0).distinct().withColumn("len", F.length("s"))
+
+
+def _lengths(names: DataFrame, end: str) -> DataFrame:
+    """How many names have each length, and into how many pieces they are dealt."""
+    counts = names.groupBy(F.col("len").alias(f"len_{end}")).agg(F.count("*").alias(f"names_{end}"))
+    return counts.withColumn(f"pieces_{end}", F.ceil(F.col(f"names_{end}") / PIECE_NAMES))
+
+
+def _dealt(names: DataFrame, meeting: DataFrame, own: str, other: str) -> DataFrame:
+    """Every name once for each piece of the other side that it meets."""
+    # There is a row per pair of lengths, whatever the number of names.
+    return names.join(F.broadcast(meeting), names["len"] == meeting[f"len_{own}"]).select(
+        "s", "len_a", "len_b", F.lit(own == "b").alias("is_right"),
+        F.pmod(F.xxhash64("s"), f"pieces_{own}").alias(f"piece_{own}"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"pieces_{other}") - 1)).alias(f"piece_{other}"),
     )
-    rows = kept.select("id", "len", "sig", "in_left", "in_right", F.col("e.tok").alias("tok"), (F.col("i") + 1).alias("pos"))
-    return q, rows, max(lengths, default=1)
-
-
-def _within_edit_budget(budget: F.Column, budgets: list[int]) -> F.Column:
-    """levenshtein(a, b) <= budget, using Spark's early-stopping form for each possible budget
-    (a literal each), so a pair far apart costs a band of the table, not all of it."""
-    check = None
-    for limit in budgets:
-        if limit < 0:
-            continue
-        test = F.levenshtein("a", "b", limit) >= 0
-        check = F.when(budget == limit, test) if check is None else check.when(budget == limit, test)
-    fallback = F.levenshtein("a", "b") <= budget
-    return fallback if check is None else check.otherwise(fallback)
-
-
-def overlap_bound_column(q: int, threshold: int, total_length: F.Column) -> F.Column:
-    """Smallest token overlap of two padded names whose score reaches ``threshold``."""
-    return F.lit(2 * q - 1) * min_lcs_column(threshold, total_length) - F.lit(q - 1) * (total_length - F.lit(1))
-
-
-def similar_pairs(
-    left: DataFrame,
-    right: DataFrame | None,
-    threshold: int,
-    gram: int | None = None,
-) -> DataFrame:
+
+
+def similar_pairs(left: DataFrame, right: DataFrame | None, threshold: int) -> DataFrame:
     """(a, b, score) for every distinct non-empty string a of ``left`` and b of ``right`` with
-    score(a, b) >= threshold. Both inputs have one string column; ``gram`` fixes q. With
-    ``right`` None the join is of ``left`` with itself and gives each unordered pair of
-    different strings once (a < b)."""
-    self_join = right is None
-    spark = left.sparkSession
-    lcol = left.columns[0]
-    lstr = left.select(F.col(lcol).alias("s")).filter(F.col("s").isNotNull() & (F.length("s") > 0)).distinct()
+    score(a, b) >= threshold. Both inputs have one string column. With ``right`` None the join is of
+    ``left`` with itself and gives each unordered pair of different strings once (a < b)."""
+    spark, self_join = left.sparkSession, right is None
+    # The names are read several times, so they are written once instead of being taken from the feed again.
+    names_a = materialize(_distinct_names(left), "similarity-names")
+    names_b = names_a if self_join else materialize(_distinct_names(right), "similarity-names")
+    needed: Column = min_lcs_column(threshold, F.col("len_a") + F.col("len_b"))
+    meeting = _lengths(names_a, "a").crossJoin(_lengths(names_b, "b")).where(needed <= F.least("len_a", "len_b"))
     if self_join:
-        strings = lstr.select("s", F.lit(True).alias("in_left"), F.lit(True).alias("in_right"))
-    else:
-        rcol = right.columns[0]
-        rstr = right.select(F.col(rcol).alias("s")).filter(F.col("s").isNotNull() & (F.length("s") > 0)).distinct()
-        both = lstr.select("s", F.lit(True).alias("in_left"), F.lit(False).alias("in_right")).unionByName(
-            rstr.select("s", F.lit(False).alias("in_left"), F.lit(True).alias("in_right"))
-        )
-        strings = both.groupBy("s").agg(F.max("in_left").alias("in_left"), F.max("in_right").alias("in_right"))
-    # Both tables feed several jobs (size checks, the two sides of the join), so they are
-    # written to the shared folder once instead of being recomputed from the feed. Each name
-    # gets a numeric id so the candidate join and its distinct shuffle longs, not text.
-    lettered = strings.withColumns({"len": F.length("s"), "id": F.monotonically_increasing_id(), "letters": F.split("s", "")})
-    strings = materialize(lettered.withColumn("sig", _signature(F.col("letters"))).drop("letters"), "similarity-names")
-    q, prefixes, longest = _indexed_prefixes(strings, threshold, gram)
-    budgets = sorted({t - 2 * min_lcs_for(threshold, t) for t in range(2, 2 * longest + 1)})
-    prefixes = materialize(prefixes, "similarity-prefixes")
-    left_index, right_index = (
-        prefixes.filter(f"in_{side}").select(*[F.col(c).alias(c + end) for c in ("id", "len", "sig", "pos")], "tok")
-        for side, end in (("left", "_a"), ("right", "_b"))
+        meeting = meeting.where("len_a <= len_b")
+    meeting = materialize(meeting, "similarity-lengths")
+    compared = meeting.agg(F.sum(F.col("names_a").cast("double") * F.col("names_b"))).first()[0] or 0
+
+    rows = _dealt(names_a, meeting, "a", "b").unionByName(_dealt(names_b, meeting, "b", "a"))
+    if self_join:  # each pair of pieces once
+        rows = rows.where("len_a < len_b or piece_a <= piece_b")
+    # Blocks are small next to the work on them, so their number of tasks follows from that.
+    tasks = max(spark.sparkContext.defaultParallelism, int(compared // PAIRS_PER_TASK))
+    blocks = rows.select(F.concat_ws("/", "len_a", "piece_a", "len_b", "piece_b").alias("block"), "is_right", "s")
+    pairs = blocks.repartition(tasks, "block").sortWithinPartitions("block").mapInArrow(
+        _comparer(threshold), "a string, b string, score int"
     )
-    # The index is small next to the work of joining it, so it may be read back as a single partition.
-    # Spreading the probe side keeps the join from running in one task. An explicit count is not
-    # coalesced away.
-    tasks = max(spark.sparkContext.defaultParallelism, prefixes.count() // TOKENS_PER_TASK)
-    shared = key_join(left_index.repartition(tasks, "id_a"), right_index, "tok", "inner", null_safe=False)
-    if self_join:  # each unordered pair once
-        shared = shared.filter(F.col("id_a") < F.col("id_b"))
-    total = F.col("len_a") + F.col("len_b")
-    needed = min_lcs_column(threshold, total)
-    unmatched = total - F.lit(2) * needed
-    # If a and b share at least T tokens, the first of them in rarity order lies within each
-    # name's first (tokens - T + 1).
-    last = F.lit(q) - overlap_bound_column(q, threshold, total)
-    candidates = shared.filter(
-        (F.bit_count(F.col("sig_a").bitwiseXOR(F.col("sig_b"))) <= unmatched)
-        & (needed <= F.least("len_a", "len_b"))
-        & (F.col("pos_a") <= F.col("len_a") + last)
-        & (F.col("pos_b") <= F.col("len_b") + last)
-    ).select(F.col("id_a").alias("ia"), F.col("len_a"), F.col("id_b").alias("ib"), F.col("len_b")).distinct()
-    names = strings.select("id", "s")
-    with_a = key_join(candidates, names.select(F.col("id").alias("ia"), F.col("s").alias("a")), "ia", "inner", null_safe=False)
-    with_b = key_join(with_a, names.select(F.col("id").alias("ib"), F.col("s").alias("b")), "ib", "inner", null_safe=False)
-    if self_join:
-        with_b = with_b.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
-    plausible = with_b.filter(_within_edit_budget(unmatched, budgets))
-    # The LCS helper is marked non-deterministic so Catalyst evaluates it once, after the
-    # candidates are made distinct, instead of pushing the score filter below the distinct.
-    scored = plausible.withColumn("score", score_from_lcs(lcs_length.asNondeterministic()("a", "b"), total))
+    if self_join:  # a piece that meets itself gives its pairs both ways
+        pairs = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "score").distinct()
     # The pairs are few next to the inputs and are joined and size-checked downstream.
-    return materialize(scored.filter(F.col("score") >= threshold).select("a", "b", "score"), "similarity-pairs")
+    return materialize(pairs, "similarity-pairs")

@@ -9,6 +9,7 @@ import pytest
 
 import brute
 from feedsmith.functions.similarity import score_of
+from feedsmith.operators import similarity
 from feedsmith.operators.similarity import similar_pairs
 from feedsmith.plans import matching
 from feedsmith.sources.tables import read_table
@@ -147,3 +148,23 @@ def test_similarity_join_without_broadcasts(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert got == expected
+
+
+def test_similarity_join_in_many_pieces_and_with_long_names(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "PIECE_NAMES", 7)
+    rng = random.Random(5)
+    names = {"".join(rng.choice("abé") for _ in range(rng.randint(3, 7))) for _ in range(90)}
+    for length in (64, 65, 130, 131):  # longer than one word of bits
+        base = "".join(rng.choice("abcdefgh 😀") for _ in range(length))
+        for edits in (0, 3, 8, 12, 40):
+            letters = list(base)
+            for _ in range(edits):
+                letters[rng.randrange(length)] = rng.choice("abcdefgh")
+            names.add("".join(letters))
+    left, right = sorted(names)[::2] + [None, ""], sorted(names)
+    a, b = (spark.createDataFrame([(s,) for s in side], "s string") for side in (left, right))
+    rows = similar_pairs(a, b, 85).collect()
+    expected = {(x, y): score_of(x, y) for x in left if x for y in right if score_of(x, y) >= 85}
+    assert {(r.a, r.b): r.score for r in rows} == expected and len(rows) == len(expected)
+    pairs = [(r.a, r.b) for r in similar_pairs(b, None, 85).collect()]
+    assert sorted(pairs) == [(x, y) for x in right for y in right if x < y and score_of(x, y) >= 85]
