@@ -84,9 +84,12 @@ def _lcs_bounds(places: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> np
     return np.bitwise_count(~free).sum(axis=0, dtype=np.int64)
 
 
-def similar_names(left: list[str], right: list[str], threshold: int) -> Iterator[list[tuple[str, str, int]]]:
+def similar_names(
+    left: list[str], right: list[str], threshold: int, closest: bool = False
+) -> Iterator[list[tuple[str, str, int]]]:
     """Every (a, b, score) with a score of at least ``threshold``, a few at a time. All names of ``left``
-    have one length, and so do those of ``right``; neither is empty."""
+    have one length, and so do those of ``right``; neither is empty. With ``closest``, only the best b of
+    each a is given, and of equally good ones the first in ``right``."""
     total = len(left[0]) + len(right[0])
     needed = min_lcs_for(threshold, total)
     letters, others = _letters(left), _letters(right)
@@ -98,11 +101,16 @@ def similar_names(left: list[str], right: list[str], threshold: int) -> Iterator
     def scored(places: np.ndarray, start: int, found: list[tuple[int, np.ndarray]]) -> list[tuple[str, str, int]]:
         rows = np.repeat([row for row, _ in found], [len(near) for _, near in found])
         near = np.concatenate([near for _, near in found])
-        bounds = _lcs_bounds(places, rows - start, other_classes[near])
-        likely = bounds >= needed
-        pairs = ((left[i], right[j], n) for i, j, n in zip(rows[likely].tolist(), near[likely].tolist(), bounds[likely].tolist()))
-        lengths = ((a, b, n if exact else lcs_length_of(a, b)) for a, b, n in pairs)
-        return [(a, b, round(200 * lcs / total)) for a, b, lcs in lengths if lcs >= needed]
+        lcs = _lcs_bounds(places, rows - start, other_classes[near])
+        kept = np.flatnonzero(lcs >= needed)
+        if not exact:
+            lcs[kept] = [lcs_length_of(left[i], right[j]) for i, j in zip(rows[kept].tolist(), near[kept].tolist())]
+            kept = kept[lcs[kept] >= needed]
+        scores = np.rint(200 * lcs / total).astype(np.int64)
+        if closest:
+            kept = kept[np.lexsort((near[kept], -scores[kept], rows[kept]))]
+            kept = kept[np.unique(rows[kept], return_index=True)[1]]
+        return [(left[i], right[j], n) for i, j, n in zip(rows[kept].tolist(), near[kept].tolist(), scores[kept].tolist())]
 
     for start in range(0, len(left), NAMES_AT_ONCE):
         places, found, held = _places(classes[start : start + NAMES_AT_ONCE]), [], 0

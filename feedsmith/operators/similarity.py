@@ -10,6 +10,9 @@ instead, and only matches leave a task:
    piece that they meet.
 3. In a block, 64-bit signatures of the names' letters are compared first: two names differ in at most as
    many bits as they have letters without a partner. The few pairs left are scored.
+
+Similar names may have very many partners. Where only the best one counts, ``closest_pairs`` lets one pair per
+name leave a block.
 """
 
 from __future__ import annotations
@@ -30,20 +33,20 @@ from feedsmith.session import materialize
 cloudpickle.register_pickle_by_value(groups)
 
 #: Names of one length in a piece, about.
-PIECE_NAMES = 1 << 15
+PIECE_NAMES = 1 << 17
 #: Pairs of names that a task compares, about.
 PAIRS_PER_TASK = 1 << 31
 
 
-def _comparer(threshold: int):
-    """Per block: the pairs of a left and a right name that score ``threshold``."""
+def _comparer(threshold: int, closest: bool):
+    """Per block: the pairs of a left and a right name that score ``threshold``, or the best of each left name."""
     consecutive_groups = groups.consecutive_groups
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in consecutive_groups(batches, "block"):
             left, right = (block.filter(side)["s"].to_pylist() for side in (pc.invert(block["is_right"]), block["is_right"]))
             if left and right:
-                for pairs in similar_names(left, right, threshold):
+                for pairs in similar_names(left, right, threshold, closest):
                     a, b, scores = zip(*pairs) if pairs else ((), (), ())
                     columns = [pa.array(a, pa.string()), pa.array(b, pa.string()), pa.array(scores, pa.int32())]
                     yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "score"])
@@ -66,7 +69,7 @@ def _dealt(names: DataFrame, meeting: DataFrame, own: str, other: str) -> DataFr
     """Every name once for each piece of the other side that it meets."""
     # There is a row per pair of lengths, whatever the number of names.
     return names.join(F.broadcast(meeting), names["len"] == meeting[f"len_{own}"]).select(
-        "s", "len_a", "len_b", F.lit(own == "b").alias("is_right"),
+        *names.drop("len").columns, "len_a", "len_b", F.lit(own == "b").alias("is_right"),
         F.pmod(F.xxhash64("s"), f"pieces_{own}").alias(f"piece_{own}"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"pieces_{other}") - 1)).alias(f"piece_{other}"),
     )
@@ -76,10 +79,25 @@ def similar_pairs(left: DataFrame, right: DataFrame | None, threshold: int) -> D
     """(a, b, score) for every distinct non-empty string a of ``left`` and b of ``right`` with
     score(a, b) >= threshold. Both inputs have one string column. With ``right`` None the join is of
     ``left`` with itself and gives each unordered pair of different strings once (a < b)."""
-    spark, self_join = left.sparkSession, right is None
     # The names are read several times, so they are written once instead of being taken from the feed again.
-    names_a = materialize(_distinct_names(left), "similarity-names")
-    names_b = names_a if self_join else materialize(_distinct_names(right), "similarity-names")
+    names = materialize(_distinct_names(left), "similarity-names")
+    return _compared(names, None if right is None else materialize(_distinct_names(right), "similarity-names"), threshold)
+
+
+def closest_pairs(left: DataFrame, right: DataFrame, threshold: int) -> DataFrame:
+    """As ``similar_pairs``, but with few b for every a: always the best one, and others only if they are the
+    best of their block. ``right`` has a second column, and of equally good names that with its smallest value
+    counts as the best (null is smaller than any)."""
+    name, order = (F.col(c) for c in right.columns)
+    known = right.select(name.alias("s"), F.struct(order.alias("value")).alias("place")).where(F.length("s") > 0)
+    known = known.groupBy("s").agg(F.min("place").alias("place")).withColumn("len", F.length("s"))
+    names = materialize(_distinct_names(left), "similarity-names")
+    return _compared(names, materialize(known, "similarity-names"), threshold, closest=True)
+
+
+def _compared(names_a: DataFrame, names_b: DataFrame | None, threshold: int, closest: bool = False) -> DataFrame:
+    spark, self_join = names_a.sparkSession, names_b is None
+    names_b = names_a if self_join else names_b
     needed: Column = min_lcs_column(threshold, F.col("len_a") + F.col("len_b"))
     meeting = _lengths(names_a, "a").crossJoin(_lengths(names_b, "b")).where(needed <= F.least("len_a", "len_b"))
     if self_join:
@@ -87,16 +105,16 @@ def similar_pairs(left: DataFrame, right: DataFrame | None, threshold: int) -> D
     meeting = materialize(meeting, "similarity-lengths")
     compared = meeting.agg(F.sum(F.col("names_a").cast("double") * F.col("names_b"))).first()[0] or 0
 
-    rows = _dealt(names_a, meeting, "a", "b").unionByName(_dealt(names_b, meeting, "b", "a"))
+    rows = _dealt(names_a, meeting, "a", "b").unionByName(_dealt(names_b, meeting, "b", "a"), allowMissingColumns=True)
     if self_join:  # each pair of pieces once
         rows = rows.where("len_a < len_b or piece_a <= piece_b")
     # Blocks are small next to the work on them, so their number of tasks follows from that.
     tasks = max(spark.sparkContext.defaultParallelism, int(compared // PAIRS_PER_TASK))
-    blocks = rows.select(F.concat_ws("/", "len_a", "piece_a", "len_b", "piece_b").alias("block"), "is_right", "s")
-    pairs = blocks.repartition(tasks, "block").sortWithinPartitions("block").mapInArrow(
-        _comparer(threshold), "a string, b string, score int"
-    )
+    order = ["place"] if closest else []
+    blocks = rows.select(F.concat_ws("/", "len_a", "piece_a", "len_b", "piece_b").alias("block"), "is_right", "s", *order)
+    blocks = blocks.repartition(tasks, "block").sortWithinPartitions("block", *order).select("block", "is_right", "s")
+    pairs = blocks.mapInArrow(_comparer(threshold, closest), "a string, b string, score int")
     if self_join:  # a piece that meets itself gives its pairs both ways
         pairs = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "score").distinct()
-    # The pairs are few next to the inputs and are joined and size-checked downstream.
+    # Comparing is the main work, and results may be read more than once.
     return materialize(pairs, "similarity-pairs")

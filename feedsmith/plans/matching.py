@@ -16,7 +16,7 @@ from feedsmith.functions.text import normalize_name
 from feedsmith.operators.columns import quoted
 from feedsmith.operators.components import connected_components
 from feedsmith.operators.joins import key_join
-from feedsmith.operators.similarity import similar_pairs
+from feedsmith.operators.similarity import closest_pairs, similar_pairs
 from feedsmith.plans.common import MATCH_THRESHOLD, RUN_TS
 from feedsmith.plans.enrichment import enrich_feed
 from feedsmith.sources.tables import read_table
@@ -28,18 +28,13 @@ def _normalized_companies(companies: DataFrame) -> DataFrame:
     return companies.select("company_id", "name", normalize_name("name").alias("b")).filter(F.col("b").isNotNull())
 
 
-def _named_company_pairs(feed: DataFrame, companies: DataFrame, threshold: int) -> DataFrame:
-    names = feed.select(normalize_name("company_name").alias("name_norm"))
-    normalized = _normalized_companies(companies)
-    pairs = similar_pairs(names, normalized.select("b"), threshold)
-    joined = key_join(pairs, normalized, [("b", "b")], "inner", null_safe=False)
-    return joined.select(F.col("a").alias("name_norm"), "company_id", F.col("name").alias("matched_name"), "score")
-
-
 def company_pairs(feed: DataFrame, companies: DataFrame, threshold: int = MATCH_THRESHOLD) -> DataFrame:
     """(name_norm, company_id, score) for every distinct normalized feed name and company
     scoring at least ``threshold``."""
-    return _named_company_pairs(feed, companies, threshold).select("name_norm", "company_id", "score")
+    names = feed.select(normalize_name("company_name").alias("name_norm"))
+    normalized = _normalized_companies(companies).select("company_id", "b")
+    pairs = similar_pairs(names, normalized.select("b"), threshold)
+    return key_join(pairs, normalized, "b", "inner", null_safe=False).select(F.col("a").alias("name_norm"), "company_id", "score")
 
 
 def best_match(pairs: DataFrame, key: str, id_column: str, extra: list[str]) -> DataFrame:
@@ -49,11 +44,22 @@ def best_match(pairs: DataFrame, key: str, id_column: str, extra: list[str]) ->
     return chosen.select(key, F.col(f"_m.{id_column}").alias(id_column), *[F.col(f"_m.{c}").alias(c) for c in extra], F.col("_m.score").alias("score"))
 
 
+def _closest(names: DataFrame, known: DataFrame, id_column: str, threshold: int) -> DataFrame:
+    """Per string of ``names`` (one column) the best match among ``known`` (b, matched_name and the id):
+    a, the id, matched_name and score. Names without a match are left out."""
+    # Rows of one name score alike, so only that with the smallest id can win.
+    first = F.min_by(F.struct(id_column, "matched_name"), F.struct(id_column)).alias("_k")
+    known = known.groupBy("b").agg(first).select("b", f"_k.{id_column}", "_k.matched_name")
+    pairs = closest_pairs(names, known.select("b", id_column), threshold)
+    return best_match(key_join(pairs, known, "b", "inner", null_safe=False), "a", id_column, ["matched_name"])
+
+
 def closest_companies(feed: DataFrame, companies: DataFrame, threshold: int = MATCH_THRESHOLD) -> DataFrame:
     """One row per distinct non-empty normalized feed name: the closest company at or above
     ``threshold`` (company_id, matched_name as stored, score), all null without one."""
     names = feed.select(normalize_name("company_name").alias("name_norm")).filter(F.col("name_norm").isNotNull()).distinct()
-    best = best_match(_named_company_pairs(feed, companies, threshold), "name_norm", "company_id", ["matched_name"])
+    known = _normalized_companies(companies).withColumnRenamed("name", "matched_name")
+    best = _closest(names, known, "company_id", threshold).withColumnRenamed("a", "name_norm")
     # Both sides hold one row per normalized name.
     joined = key_join(names, best, "name_norm", "left", null_safe=False)
     return joined.select("name_norm", "company_id", "matched_name", "score")
@@ -70,9 +76,7 @@ def fuzzy_lookup(
     known = lookup.select(
         quoted(lookup_id).alias("_fs_id"), quoted(lookup_key).alias("matched_name"), normalize_name(quoted(lookup_key)).alias("b")
     ).filter(F.col("b").isNotNull())
-    pairs = similar_pairs(names, known.select("b"), threshold)
-    scored = key_join(pairs, known, "b", "inner", null_safe=False)
-    best = best_match(scored, "a", "_fs_id", ["matched_name"]).select(
+    best = _closest(names, known, "_fs_id", threshold).select(
         F.col("a").alias("_fs_norm"), F.col("_fs_id").alias(f"matched_{lookup_id}"), "matched_name", F.col("score").alias("match_score")
     )
     keyed = feed.withColumn("_fs_norm", normalize_name(quoted(feed_key)))
@@ -117,7 +121,9 @@ def enrich_with_fuzzy(feed: DataFrame, companies: DataFrame, industries: DataFra
 def unmatchable_names(feed: DataFrame, companies: DataFrame, threshold: int = MATCH_THRESHOLD) -> DataFrame:
     """Normalized feed names no company scores ``threshold`` against, with their listing
     counts and raw spellings, as companies to create."""
-    matched = company_pairs(feed, companies, threshold).select("name_norm").distinct()
+    names = feed.select(normalize_name("company_name").alias("name_norm"))
+    known = _normalized_companies(companies).select("b", F.col("b").alias("order"))
+    matched = closest_pairs(names, known, threshold).select(F.col("a").alias("name_norm")).distinct()
     grouped = (
         feed.withColumn("name_norm", normalize_name("company_name"))
         .filter(F.col("name_norm").isNotNull())
@@ -134,9 +140,7 @@ def closest_industries(feed: DataFrame, industries: DataFrame, threshold: int =
     misses = key_join(texts, industries.select(F.col("name").alias("industry")), "industry", "left_anti", null_safe=False)
     misses = misses.withColumn("a", normalize_name("industry"))
     known = industries.select(F.col("id").alias("industry_id"), F.col("name").alias("matched_name"), normalize_name("name").alias("b")).filter(F.col("b").isNotNull())
-    pairs = similar_pairs(misses.select("a"), known.select("b"), threshold)
-    scored = key_join(pairs, known, "b", "inner", null_safe=False)
-    best = best_match(scored, "a", "industry_id", ["matched_name"])
+    best = _closest(misses.select("a"), known, "industry_id", threshold)
     # One suggestion per normalized text; only a few raw texts share a normalized form.
     joined = key_join(misses, best, "a", "left", null_safe=False)
     return joined.select("industry", "industry_id", "matched_name", "score")

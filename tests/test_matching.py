@@ -10,7 +10,7 @@ import pytest
 import brute
 from feedsmith.functions.similarity import score_of
 from feedsmith.operators import similarity
-from feedsmith.operators.similarity import similar_pairs
+from feedsmith.operators.similarity import closest_pairs, similar_pairs
 from feedsmith.plans import matching
 from feedsmith.sources.tables import read_table
 
@@ -168,3 +168,14 @@ def test_similarity_join_in_many_pieces_and_with_long_names(spark, monkeypatch):
     assert {(r.a, r.b): r.score for r in rows} == expected and len(rows) == len(expected)
     pairs = [(r.a, r.b) for r in similar_pairs(b, None, 85).collect()]
     assert sorted(pairs) == [(x, y) for x in right for y in right if x < y and score_of(x, y) >= 85]
+
+
+def test_best_matches_leave_out_the_other_pairs(spark):
+    """Every name resembles every other. Then a name has few pairs, and its best one is among them."""
+    names = [f"acme branch office {n:03}" for n in range(150)]
+    feed = spark.createDataFrame([(name,) for name in names[::2]] + [("acme branch office",), (None,)], "s string")
+    known = spark.createDataFrame([(name, -n) for n, name in enumerate(names[1::2])] + [(names[1], 3), ("", 1)], "b string, id long")
+    rows = [(r.a, r.b, r.score) for r in closest_pairs(feed, known, 85).collect()]
+    order = {name: -n for n, name in enumerate(names[1::2])}
+    best = {a: min((-score_of(a, b), order[b], b) for b in order) for a in names[::2] + ["acme branch office"]}
+    assert sorted(rows) == sorted((a, b, -score) for a, (score, _, b) in best.items())
