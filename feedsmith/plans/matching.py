@@ -9,7 +9,7 @@ once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsmith.functions.text import normalize_name
@@ -54,6 +54,13 @@ def _closest(names: DataFrame, known: DataFrame, id_column: str, threshold: int)
     return best_match(key_join(pairs, known, "b", "inner", null_safe=False), "a", id_column, ["matched_name"])
 
 
+def _spread_key(names: Column, columns: list[str]) -> Column:
+    """Normalized names as a join key. Rows without a name get keys that no name equals (names don't begin
+    with a space), since a join would bring all null keys to one task."""
+    row = F.xxhash64(*[quoted(c) for c in columns]).cast("string")
+    return F.coalesce(normalize_name(names), F.concat(F.lit(" "), row))
+
+
 def closest_companies(feed: DataFrame, companies: DataFrame, threshold: int = MATCH_THRESHOLD) -> DataFrame:
     """One row per distinct non-empty normalized feed name: the closest company at or above
     ``threshold`` (company_id, matched_name as stored, score), all null without one."""
@@ -79,7 +86,7 @@ def fuzzy_lookup(
     best = _closest(names, known, "_fs_id", threshold).select(
         F.col("a").alias("_fs_norm"), F.col("_fs_id").alias(f"matched_{lookup_id}"), "matched_name", F.col("score").alias("match_score")
     )
-    keyed = feed.withColumn("_fs_norm", normalize_name(quoted(feed_key)))
+    keyed = feed.withColumn("_fs_norm", _spread_key(quoted(feed_key), feed.columns))
     return key_join(keyed, best, "_fs_norm", "left", null_safe=False).drop("_fs_norm")
 
 
@@ -91,7 +98,7 @@ def match_feed(feed: DataFrame, companies: DataFrame, threshold: int = MATCH_THR
         F.col("name_norm").alias("_fs_norm"), F.col("company_id").alias("_fs_match_id"),
         "matched_name", F.col("score").alias("match_score"),
     )
-    keyed = feed.withColumn("_fs_norm", normalize_name("company_name"))
+    keyed = feed.withColumn("_fs_norm", _spread_key(F.col("company_name"), feed.columns))
     joined = key_join(keyed, best, "_fs_norm", "left", null_safe=False)
     columns = [F.col("_fs_match_id").alias("company_id") if c == "company_id" else F.col(c) for c in feed.columns]
     if "company_id" not in feed.columns:
@@ -106,9 +113,7 @@ def enrich_with_fuzzy(feed: DataFrame, companies: DataFrame, industries: DataFra
     best = closest_companies(feed, companies, threshold).filter(F.col("company_id").isNotNull()).select(
         F.col("name_norm").alias("_fs_norm"), F.col("company_id").alias("_fs_fuzzy_id")
     )
-    keyed = rows.withColumn(
-        "_fs_norm", F.when(F.col("company_id").isNull(), normalize_name("company_name"))
-    )
+    keyed = rows.withColumn("_fs_norm", _spread_key(F.when(F.col("company_id").isNull(), F.col("company_name")), rows.columns))
     joined = key_join(keyed, best, "_fs_norm", "left", null_safe=False)
     match = (
         F.when(F.col("company_id").isNotNull(), F.lit("exact"))

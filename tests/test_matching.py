@@ -6,6 +6,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from feedsmith.functions.similarity import score_of
@@ -179,3 +180,12 @@ def test_best_matches_leave_out_the_other_pairs(spark):
     order = {name: -n for n, name in enumerate(names[1::2])}
     best = {a: min((-score_of(a, b), order[b], b) for b in order) for a in names[::2] + ["acme branch office"]}
     assert sorted(rows) == sorted((a, b, -score) for a, (score, _, b) in best.items())
+
+
+def test_rows_without_a_name_to_look_up_are_spread(spark):
+    """Most listings have an exact match, and the fuzzy lookup must not bring them all to one task."""
+    feed = spark.range(400).selectExpr("id", "if(id % 2 = 0, cast(null as string), ' ') company_name")
+    keys = feed.select(matching._spread_key(F.col("company_name"), feed.columns).alias("key"))
+    parts = keys.repartition(4, "key").groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) == 4 and max(r[1] for r in parts) < 200
+    assert keys.where("key not like ' %'").count() == 0
