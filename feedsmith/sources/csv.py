@@ -18,6 +18,9 @@ from feedsmith.operators.columns import normalize_headers, quoted
 
 TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+#: Records in a CSV file that is written. A file with line breaks inside fields is read by one task.
+FILE_RECORDS = 50_000
+
 _READ_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -89,7 +92,7 @@ def read_csv_encoded(
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
     """Headed UTF-8 CSV: empty strings as bare empty fields, quotes doubled, spaces kept,
-    timestamps to the microsecond. Output is a folder of part files, replaced by default.
+    timestamps to the microsecond. Output is a folder of part files of bounded size, replaced by default.
 
     In a table of one text column, a bare empty field would be a blank line, which readers skip. There,
     nulls and empty strings are written as ``""``.
@@ -99,6 +102,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: l
         df = df.select(F.coalesce(quoted(df.columns[0]), F.lit("")).alias(df.columns[0]))
     writer = (
         df.write.mode(mode)
+        .option("maxRecordsPerFile", FILE_RECORDS)
         .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')

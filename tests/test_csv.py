@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import types as T
 
+from feedsmith.sources import csv
 from feedsmith.sources.csv import csv_round_trip, read_csv_encoded, read_csv_text, read_csv_typed, write_csv
 
 
@@ -70,3 +71,11 @@ def test_empty_text_alone_in_its_row_is_kept(spark, scratch_dir):
     path = os.path.join(scratch_dir, "out")
     write_csv(df, path)
     assert sorted(r.name or "" for r in read_csv_text(spark, path).collect()) == ["", "", "a"]
+
+
+def test_files_hold_a_bounded_number_of_records(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(csv, "FILE_RECORDS", 10)
+    path = os.path.join(scratch_dir, "many-records")
+    write_csv(spark.range(95).selectExpr("id", "concat('line\n', id) text").coalesce(1), path)
+    assert len(glob.glob(os.path.join(path, "part-*"))) == 10
+    assert {tuple(r) for r in read_csv_text(spark, path).collect()} == {(str(n), f"line\n{n}") for n in range(95)}
