@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Names whose letters are looked up by place at a time, and pairs that are scored at a time, about.
-NAMES_AT_ONCE, PAIRS_AT_ONCE = 1024, 1 << 17
+NAMES_AT_ONCE, PAIRS_AT_ONCE = 1024, 1 << 15
 #: Letters are looked up by their code point modulo this number.
 LETTER_CLASSES = 96
+#: Names are grouped by how many letters they have of each of so many kinds.
+LETTER_KINDS = 5
 
 
 def lcs_length_of(a: str, b: str) -> int:
@@ -60,6 +62,16 @@ def _signatures(letters: np.ndarray) -> np.ndarray:
     return np.bitwise_xor.reduce(np.uint64(1) << (numbered * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(58)), axis=1)
 
 
+def _groups(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Names with as many letters of each kind stand together in the order given first. Then come the groups'
+    sizes and, a column per group, their letters of each kind."""
+    kinds = np.stack([np.count_nonzero(letters % LETTER_KINDS == kind, axis=1) for kind in range(LETTER_KINDS)])
+    order = np.lexsort(kinds)
+    kinds = kinds[:, order]
+    begins = np.flatnonzero(np.append(True, (kinds[:, 1:] != kinds[:, :-1]).any(axis=0)))
+    return order, np.diff(begins, append=len(order)), kinds[:, begins].astype(np.int32)
+
+
 def _places(classes: np.ndarray) -> np.ndarray:
     """Per name and letter class the places that hold it, as bits of one or more 64-bit words."""
     count, length = classes.shape
@@ -73,14 +85,18 @@ def _lcs_bounds(places: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> np
     """``lcs_length_of`` for many pairs at once. Letters of one class count as equal, so the result may be
     too high but never too low."""
     free = np.full((len(places), len(rows)), ~np.uint64(0))
-    for letter in classes.T:
-        carry = np.zeros(len(rows), bool)
-        for word, held in enumerate(places):
-            before = free[word]
-            common = before & held[rows, letter]
-            total = before + common + carry
-            carry = (total < before) | (carry & (total == before))
-            free[word] = total | (before - common)
+    tables, first = places.reshape(len(places), -1), rows * LETTER_CLASSES
+    for letter in np.ascontiguousarray(classes.T):
+        held, carry = first + letter, np.False_
+        for before, table in zip(free, tables):
+            common = table[held]
+            common &= before
+            total = before + common
+            if len(tables) > 1:
+                total += carry
+                carry = (total < before) | (carry & (total == before))
+            before ^= common
+            before |= total
     return np.bitwise_count(~free).sum(axis=0, dtype=np.int64)
 
 
@@ -93,7 +109,10 @@ def similar_names(
     total = len(left[0]) + len(right[0])
     needed = min_lcs_for(threshold, total)
     letters, others = _letters(left), _letters(right)
-    signatures, other_signatures = _signatures(letters), _signatures(others)
+    order, sizes, kinds = _groups(letters)
+    left, letters, group_of = [left[i] for i in order.tolist()], letters[order], np.repeat(np.arange(len(sizes)), sizes)
+    other_order, other_sizes, other_kinds = _groups(others)
+    signatures, other_signatures = _signatures(letters), _signatures(others)[other_order]
     classes, other_classes = letters % LETTER_CLASSES, others % LETTER_CLASSES
     alphabet = np.union1d(letters, others)
     exact = len(np.unique(alphabet % LETTER_CLASSES)) == len(alphabet)
@@ -112,10 +131,18 @@ def similar_names(
             kept = kept[np.unique(rows[kept], return_index=True)[1]]
         return [(left[i], right[j], n) for i, j, n in zip(rows[kept].tolist(), near[kept].tolist(), scores[kept].tolist())]
 
+    group = -1
     for start in range(0, len(left), NAMES_AT_ONCE):
         places, found, held = _places(classes[start : start + NAMES_AT_ONCE]), [], 0
         for row in range(start, min(start + NAMES_AT_ONCE, len(left))):
-            near = np.flatnonzero(np.bitwise_count(other_signatures ^ signatures[row]) <= total - 2 * needed)
+            if group != group_of[row]:
+                group = group_of[row]
+                # Letters of a name beyond those that the other has of their kind are without a partner.
+                alone = sum(np.maximum(own - other, 0) for own, other in zip(kinds[:, group], other_kinds))
+                likely = np.flatnonzero(np.repeat(alone <= letters.shape[1] - needed, other_sizes))
+                likely_signatures = other_signatures[likely]
+            near = np.flatnonzero(np.bitwise_count(likely_signatures ^ signatures[row]) <= total - 2 * needed)
+            near = other_order[likely[near]]
             if len(near):
                 found.append((row, near))
                 held += len(near)
