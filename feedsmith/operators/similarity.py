@@ -8,11 +8,12 @@ instead, and only matches leave a task:
 2. The names of each length are dealt into pieces of bounded size. A block is a piece of one side with a
    piece of the other, and tasks hold one block at a time. What is shuffled are the names, once for every
    piece that they meet.
-3. In a block, 64-bit signatures of the names' letters are compared first: two names differ in at most as
+3. In a block, names are grouped by how many letters of a few kinds they have, and only groups that differ
+   little are compared. 64-bit signatures of the names' letters come next: two names differ in at most as
    many bits as they have letters without a partner. The few pairs left are scored.
 
 Similar names may have very many partners. Where only the best one counts, ``closest_pairs`` lets one pair per
-name leave a block.
+name leave a block, and names that the other side holds too are found by a plain join.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ cloudpickle.register_pickle_by_value(groups)
 PIECE_NAMES = 1 << 17
 #: Pairs of names that a task compares, about.
 PAIRS_PER_TASK = 1 << 31
+#: Shorter names score less than 100 against any name but themselves.
+LENGTH_OF_TIES = 100
 
 
 def _comparer(threshold: int, closest: bool):
@@ -91,8 +94,13 @@ def closest_pairs(left: DataFrame, right: DataFrame, threshold: int) -> DataFram
     name, order = (F.col(c) for c in right.columns)
     known = right.select(name.alias("s"), F.struct(order.alias("value")).alias("place")).where(F.length("s") > 0)
     known = known.groupBy("s").agg(F.min("place").alias("place")).withColumn("len", F.length("s"))
-    names = materialize(_distinct_names(left), "similarity-names")
-    return _compared(names, materialize(known, "similarity-names"), threshold, closest=True)
+    known = materialize(known, "similarity-names")
+    names = _distinct_names(left).join(known.select("s", F.lit(True).alias("is_known")), "s", "left")
+    settled = F.col("is_known").isNotNull() & (F.col("len") < LENGTH_OF_TIES) & F.lit(threshold <= 100)
+    names = materialize(names.select("s", "len", settled.alias("settled")), "similarity-names")
+    equal = names.where("settled").select(F.col("s").alias("a"), F.col("s").alias("b"), F.lit(100).alias("score"))
+    others = names.where("not settled").drop("settled")
+    return _compared(others, known, threshold, closest=True).unionByName(equal)
 
 
 def _compared(names_a: DataFrame, names_b: DataFrame | None, threshold: int, closest: bool = False) -> DataFrame:

@@ -182,6 +182,17 @@ def test_best_matches_leave_out_the_other_pairs(spark):
     assert sorted(rows) == sorted((a, b, -score) for a, (score, _, b) in best.items())
 
 
+def test_known_names_are_settled_before_the_comparison(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "PIECE_NAMES", 1)
+    long = "".join(chr(97 + i % 26) for i in range(120))
+    known = spark.createDataFrame([("acme tools", "1"), ("acme tool", "0"), (long, "3"), (long + "x", "2")], "b string, id string")
+    feed = spark.createDataFrame([("acme tools",), (long,)], "a string")
+    rows = sorted((r.a, r.b, r.score) for r in closest_pairs(feed, known, 85).collect())
+    # Another long name can score 100 too, so both are left to the caller's choice by id.
+    assert rows == sorted([("acme tools", "acme tools", 100), (long, long, 100), (long, long + "x", 100)])
+    assert closest_pairs(feed, known, 101).count() == 0
+
+
 def test_rows_without_a_name_to_look_up_are_spread(spark):
     """Most listings have an exact match, and the fuzzy lookup must not bring them all to one task."""
     feed = spark.range(400).selectExpr("id", "if(id % 2 = 0, cast(null as string), ' ') company_name")
