@@ -61,6 +61,12 @@ def _spread_key(names: Column, columns: list[str]) -> Column:
     return F.coalesce(normalize_name(names), F.concat(F.lit(" "), row))
 
 
+def _with_matches(rows: DataFrame, best: DataFrame) -> DataFrame:
+    """Add to every row the match of its name (``_fs_norm``, once in ``best``). The matches are few and short, so
+    they are hashed; to merge them in order, Spark would sort whole listings and spill them to disk."""
+    return key_join(rows, best.hint("shuffle_hash"), "_fs_norm", "left", null_safe=False)
+
+
 def closest_companies(feed: DataFrame, companies: DataFrame, threshold: int = MATCH_THRESHOLD) -> DataFrame:
     """One row per distinct non-empty normalized feed name: the closest company at or above
     ``threshold`` (company_id, matched_name as stored, score), all null without one."""
@@ -87,7 +93,7 @@ def fuzzy_lookup(
         F.col("a").alias("_fs_norm"), F.col("_fs_id").alias(f"matched_{lookup_id}"), "matched_name", F.col("score").alias("match_score")
     )
     keyed = feed.withColumn("_fs_norm", _spread_key(quoted(feed_key), feed.columns))
-    return key_join(keyed, best, "_fs_norm", "left", null_safe=False).drop("_fs_norm")
+    return _with_matches(keyed, best).drop("_fs_norm")
 
 
 def match_feed(feed: DataFrame, companies: DataFrame, threshold: int = MATCH_THRESHOLD) -> DataFrame:
@@ -99,7 +105,7 @@ def match_feed(feed: DataFrame, companies: DataFrame, threshold: int = MATCH_THR
         "matched_name", F.col("score").alias("match_score"),
     )
     keyed = feed.withColumn("_fs_norm", _spread_key(F.col("company_name"), feed.columns))
-    joined = key_join(keyed, best, "_fs_norm", "left", null_safe=False)
+    joined = _with_matches(keyed, best)
     columns = [F.col("_fs_match_id").alias("company_id") if c == "company_id" else F.col(c) for c in feed.columns]
     if "company_id" not in feed.columns:
         columns.append(F.col("_fs_match_id").alias("company_id"))
@@ -114,7 +120,7 @@ def enrich_with_fuzzy(feed: DataFrame, companies: DataFrame, industries: DataFra
         F.col("name_norm").alias("_fs_norm"), F.col("company_id").alias("_fs_fuzzy_id")
     )
     keyed = rows.withColumn("_fs_norm", _spread_key(F.when(F.col("company_id").isNull(), F.col("company_name")), rows.columns))
-    joined = key_join(keyed, best, "_fs_norm", "left", null_safe=False)
+    joined = _with_matches(keyed, best)
     match = (
         F.when(F.col("company_id").isNotNull(), F.lit("exact"))
         .when(F.col("_fs_fuzzy_id").isNotNull(), F.lit("fuzzy"))

@@ -200,3 +200,18 @@ def test_rows_without_a_name_to_look_up_are_spread(spark):
     parts = keys.repartition(4, "key").groupBy(F.spark_partition_id()).count().collect()
     assert len(parts) == 4 and max(r[1] for r in parts) < 200
     assert keys.where("key not like ' %'").count() == 0
+
+
+def test_listings_are_not_sorted_to_receive_their_matches(spark):
+    """Sorting whole listings spills them to disk once the matches are too many to be broadcast."""
+    feed = spark.createDataFrame([("Acme Corp", "x", "old"), ("acme  corp", "y", None), (None, "z", "old")], "company_name string, title string, company_id string")
+    companies = spark.createDataFrame([("7", "ACME Corp"), ("8", "Other")], "company_id string, name string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        matched = matching.match_feed(feed, companies)
+        top = matched._jdf.queryExecution().sparkPlan().toString().split("Join", 1)[0]
+        rows = sorted((r.title, r.company_id, r.match_score) for r in matched.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert top.endswith("ShuffledHash")
+    assert rows == [("x", "7", 100), ("y", "7", 100), ("z", None, None)]
