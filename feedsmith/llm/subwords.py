@@ -18,6 +18,8 @@ import numpy as np
 
 #: Words a worker remembers; the memory is emptied between batches when it holds more.
 REMEMBERED_WORDS = 400_000
+#: First characters of a word, the space before it included, whose prefixes are counted once for all words.
+SHARED_START = 6
 
 # The characters with the Unicode property White_Space, which the byte-level pattern's \s means.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -145,15 +147,16 @@ class PieceCounts:
         }
         endings: dict[str, set[int]] = {}
         for piece in self._scores:
-            endings.setdefault(piece[-3:], set()).add(len(piece))
-        #: Lengths that a piece can have, from the longest, by the last three characters before its end.
+            endings.setdefault(piece[-4:], set()).add(len(piece))
+        #: Lengths that a piece can have, from the longest, by the last four characters before its end.
         self._lengths = _Remembered(lambda tail: sorted(
             {size for start in range(len(tail)) for size in endings.get(tail[start:], ())}, reverse=True
         ))
         self._has_bytes = any(map(model.is_byte, range(len(pieces))))
         self._halves = _Remembered(self._last_merge)
         self._fits = _Remembered(self._stay_apart)
-        self._words = _Remembered(self._steps)
+        self._starts = _Remembered(lambda start: self._extended(start, [""], [0]))
+        self._words: dict[str, bytes] = {}
 
     def _merged(self, text: str, least: int = 1) -> list[str]:
         """The pieces of a short text: the neighbours that make the best piece are joined first, until
@@ -206,13 +209,11 @@ class PieceCounts:
                 return False
         return True
 
-    def _prefix_counts(self, word: str) -> list[int] | None:
-        """Token counts of the word's prefixes from the empty one on, with the space before it."""
-        text = "▁" + word.replace(" ", "▁")
-        last, counts = [""], [0]
+    def _extended(self, text: str, last: list[str], counts: list[int]) -> tuple[list[str], list[int]] | None:
+        """The last pieces and token counts of the text's prefixes, from those of its first prefixes."""
         scores, fits, lengths = self._scores, self._fits, self._lengths
-        for end in range(1, len(text) + 1):
-            for size in lengths[text[max(0, end - 3) : end]]:
+        for end in range(len(last), len(text) + 1):
+            for size in lengths[text[end - 4 if end > 4 else 0 : end]]:
                 start = end - size
                 if start < 0:
                     continue
@@ -223,21 +224,36 @@ class PieceCounts:
                     break
             else:
                 unknown = text[end - 1]
-                if unknown in self._scores:
+                if unknown in scores:
                     return None
                 # A character without a piece counts by its bytes, or a run of them as one token.
                 size = len(unknown.encode()) if self._has_bytes else int(last[-1] != "" or end == 1)
                 last.append("")
                 counts.append(counts[-1] + size)
-        return counts[1:]
+        return last, counts
 
-    def _steps(self, word: str) -> bytes:
-        """By how much the count grows with the space before the word and with each character."""
+    def _prefix_counts(self, word: str) -> list[int] | None:
+        """Token counts of the word's prefixes from the empty one on, with the space before it."""
+        text = "▁" + word.replace(" ", "▁")
+        known = self._starts[text[:SHARED_START]]
+        if known and len(text) > SHARED_START:
+            known = self._extended(text, known[0].copy(), known[1].copy())
+        return known[1][1:] if known else None
+
+    def _steps(self, word: str, total: int) -> bytes:
+        """By how much the count grows with the space before the word and with each character, for a word of
+        ``total`` tokens."""
         counts = self._prefix_counts(word) if self._by_word else None
-        if counts is None or word and counts[-1] != len(self._model.encode(word)):
+        if counts is None or word and counts[-1] != total:
             counts = [1, *(len(self._model.encode(word[:end])) for end in range(1, len(word) + 1))]
         return array("i", map(sub, counts, [0, *counts])).tobytes()
 
+    def _learn(self, words: list[str]) -> None:
+        """Remember the steps of new words. The library encodes them together, as a check."""
+        new = list(set(words).difference(self._words))
+        for word, ids in zip(new, self._model.encode(new, num_threads=1)):
+            self._words[word] = self._steps(word, len(ids))
+
     def running(self, text: str) -> np.ndarray:
         """The token counts of all prefixes: entry k is that of ``text[:k]``."""
         if self._by_word:
@@ -246,6 +262,7 @@ class PieceCounts:
             words = text.split(" ") if plain else [word[1:] for word in _SPACED_WORD.findall(" " + text)]
         else:
             words = [text]
+        self._learn(words)
         counts = np.cumsum(np.frombuffer(b"".join(map(self._words.__getitem__, words)), np.intc))
         counts[0] = 0
         return counts
@@ -254,7 +271,9 @@ class PieceCounts:
         return int(self.running(text)[-1])
 
     def trim(self) -> None:
-        self._words.trim()
+        if len(self._words) > REMEMBERED_WORDS:
+            self._words.clear()
+        self._starts.trim()
         self._fits.trim()
         self._halves.trim()
         self._lengths.trim()

@@ -95,3 +95,12 @@ def test_rows_of_every_kind(spark, pieces):
         assert row.n_tokens == len(pieces[1].encode(text or ""))
         assert row.n_tokens == (row.prefix_tokens[-1] if row.prefix_tokens else 0)
     assert count_tokens(docs.limit(0), tokenizer_file("piece_bpe_32k.model")).count() == 0
+
+
+def test_new_words_of_a_text_are_encoded_together(monkeypatch):
+    counts = PieceCounts(tokenizer_file("piece_bpe_32k.model"))
+    text = "internationalisation internationally international interns intern " * 3 + "東京都 internet"
+    expected, calls, encode = len(counts._model.encode(text)), [], counts._model.encode
+    monkeypatch.setattr(counts._model, "encode", lambda *args, **options: calls.append(args) or encode(*args, **options))
+    assert counts.total(text) == expected and len(calls) == 1
+    assert counts.total(text + " intern") == expected + counts.total("intern") and len(calls) <= 3
