Token counts: count inside tokens once for each pair of neighbours

Symptom: op10_token_counts spent 924 CPU seconds a GB, nearly all of it in Python.
Evidence: A profile showed the pass over the characters of each new word on top, though most words consist of pairs of tokens seen before. One library call for each new word came next.
Fix: The pass over characters now runs once for each pair of neighbouring tokens, and words are put together from their pairs. A text's new words are encoded as one text.
Effect: at 0.6 GB of input CPU 788 -> 521 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 70 -> 41 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7250 -> 4046 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 202 -> 93 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 363 -> 208 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 39 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -18,8 +18,6 @@ import numpy as np
 
 #: Words a worker remembers; the memory is emptied between batches when it holds more.
 REMEMBERED_WORDS = 400_000
-#: First characters of a word, the space before it included, whose prefixes are counted once for all words.
-SHARED_START = 6
 
 # The characters with the Unicode property White_Space, which the byte-level pattern's \s means.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -130,7 +128,10 @@ class PieceCounts:
 
     Counts equal ``len(SentencePieceProcessor.encode(text[:k]))``. A prefix's tokens are those of a
     shorter prefix and one more, and only one last token fits the token before it, so one pass over
-    a word's characters gives the counts of all its prefixes.
+    the characters gives the counts of all prefixes.
+
+    Inside a token, the count nearly always grows in a way that only the token before it decides. So one
+    pass serves each pair of neighbouring tokens, and a word's counts are put together from its pairs.
     """
 
     def __init__(self, path: str):
@@ -141,10 +142,12 @@ class PieceCounts:
         probe = "\ufb01\u00b2 A\u00a0\u3000b"
         unchanged = model.normalize(probe) == "▁" + probe.replace(" ", "▁")
         self._by_word = unchanged and not any("▁" in piece.lstrip("▁") for piece in pieces)
-        self._scores = {
-            piece: model.get_score(i) for i, piece in enumerate(pieces)
-            if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))
-        }
+        #: The text of each token by its id; '' for bytes and control tokens.
+        self._texts = [
+            "" if model.is_control(i) or model.is_unknown(i) or model.is_byte(i) else piece
+            for i, piece in enumerate(pieces)
+        ]
+        self._scores = {piece: model.get_score(i) for i, piece in enumerate(self._texts) if piece}
         endings: dict[str, set[int]] = {}
         for piece in self._scores:
             endings.setdefault(piece[-4:], set()).add(len(piece))
@@ -153,9 +156,15 @@ class PieceCounts:
             {size for start in range(len(tail)) for size in endings.get(tail[start:], ())}, reverse=True
         ))
         self._has_bytes = any(map(model.is_byte, range(len(pieces))))
+        #: Tokens that begin with a space, and those that are spaces only.
+        self._spaced = {i for i, piece in enumerate(self._texts) if piece[:1] == "▁"}
+        self._blank = {i for i in self._spaced if not self._texts[i].strip("▁")}
         self._halves = _Remembered(self._last_merge)
         self._fits = _Remembered(self._stay_apart)
-        self._starts = _Remembered(lambda start: self._extended(start, [""], [0]))
+        #: Stands for the token before a word's first one. Its text is empty.
+        self._none = model.unk_id()
+        self._alone = _Remembered(lambda piece: self._extended(piece, [""], [0]))
+        self._pairs = _Remembered(self._steps_after)
         self._words: dict[str, bytes] = {}
 
     def _merged(self, text: str, least: int = 1) -> list[str]:
@@ -186,12 +195,12 @@ class PieceCounts:
 
         Going back in time, the later of the two pieces' last merges is undone, and the parts that then
         touch at the border must not make a piece that would have been joined before that merge."""
-        if any(len(part) > 1 and self._halves[part] is None for part in pair):
-            return self._merged("".join(pair)) == [part for part in pair if part]
         left, right = pair
+        scores, halves = self._scores, self._halves
+        if halves[left] is None or halves[right] is None:
+            return self._merged(left + right) == [part for part in pair if part]
         if not left:
             return True
-        scores, halves = self._scores, self._halves
         of_left = scores[left] if len(left) > 1 else math.inf
         of_right = scores[right] if len(right) > 1 else math.inf
         if left + right in scores:
@@ -232,27 +241,69 @@ class PieceCounts:
                 counts.append(counts[-1] + size)
         return last, counts
 
+    def _steps_after(self, pair: tuple[int, int]) -> tuple[bytes, tuple[str, ...]] | None:
+        """By how much the count grows with each character of the second token, and the pieces other than the first
+        token that the two begin with meanwhile. None if their characters don't give these two tokens."""
+        before, text = self._texts[pair[0]], self._texts[pair[1]]
+        if self._model.is_byte(pair[1]):
+            # The first byte of a character begins with as many ones as the character has bytes, or with none.
+            ones = 8 - (int(self._model.id_to_piece(pair[1])[1:-1], 16) ^ 0xFF).bit_length()
+            return array("i", [] if ones == 1 else [ones or 1]).tobytes(), ()
+        known = self._alone[before]
+        known = known and self._extended(before + text, known[0].copy(), known[1].copy())
+        if not known or "" in known[0][1:] or known[0][-1] != text or known[1][-1] != (2 if before else 1):
+            return None
+        (last, counts), size, others = known, len(before), set()
+        if before:
+            for end in range(size + 1, len(last)):
+                while end > len(last[end]):
+                    end -= len(last[end])
+                others.add(last[end])
+        return array("i", map(sub, counts[size + 1 :], counts[size:])).tobytes(), tuple(others - {before})
+
+    def _joined_steps(self, ids: list[int]) -> bytes | None:
+        """The steps of a word with these tokens; None if a prefix changes more of them than the last whole one."""
+        steps, pairs, far, near = [], self._pairs, self._none, self._none
+        for token in ids:
+            known = pairs[near, token]
+            if known is None:
+                return None
+            grown, others = known
+            for piece in others:
+                if not self._fits[self._texts[far], piece]:
+                    return None
+            steps.append(grown)
+            far, near = near, token
+        return b"".join(steps)
+
     def _prefix_counts(self, word: str) -> list[int] | None:
         """Token counts of the word's prefixes from the empty one on, with the space before it."""
-        text = "▁" + word.replace(" ", "▁")
-        known = self._starts[text[:SHARED_START]]
-        if known and len(text) > SHARED_START:
-            known = self._extended(text, known[0].copy(), known[1].copy())
+        known = self._extended("▁" + word.replace(" ", "▁"), [""], [0])
         return known[1][1:] if known else None
 
-    def _steps(self, word: str, total: int) -> bytes:
-        """By how much the count grows with the space before the word and with each character, for a word of
-        ``total`` tokens."""
+    def _steps(self, word: str, ids: list[int]) -> bytes:
+        """By how much the count grows with the space before the word and with each character, for a word with
+        these tokens."""
+        steps = self._joined_steps(ids) if self._by_word and ids else None
+        if steps is not None:
+            return steps
         counts = self._prefix_counts(word) if self._by_word else None
-        if counts is None or word and counts[-1] != total:
+        if counts is None or word and counts[-1] != len(ids):
             counts = [1, *(len(self._model.encode(word[:end])) for end in range(1, len(word) + 1))]
         return array("i", map(sub, counts, [0, *counts])).tobytes()
 
     def _learn(self, words: list[str]) -> None:
-        """Remember the steps of new words. The library encodes them together, as a check."""
-        new = list(set(words).difference(self._words))
-        for word, ids in zip(new, self._model.encode(new, num_threads=1)):
-            self._words[word] = self._steps(word, len(ids))
+        """Remember the steps of a text's new words. The library encodes them as one text."""
+        new = [word for word in dict.fromkeys(words) if word not in self._words]
+        ids = self._model.encode(" ".join(new)) if self._by_word else []
+        spaced, blank = self._spaced, self._blank
+        starts = [at for at, token in enumerate(ids) if token in spaced and not (at and ids[at - 1] in blank)]
+        if len(starts) == len(new):
+            tokens = [ids[start:end] for start, end in zip(starts, [*starts[1:], len(ids)])]
+        else:
+            tokens = self._model.encode(new, num_threads=1)
+        for word, of_word in zip(new, tokens):
+            self._words[word] = self._steps(word, of_word)
 
     def running(self, text: str) -> np.ndarray:
         """The token counts of all prefixes: entry k is that of ``text[:k]``."""
@@ -273,7 +324,8 @@ class PieceCounts:
     def trim(self) -> None:
         if len(self._words) > REMEMBERED_WORDS:
             self._words.clear()
-        self._starts.trim()
+        self._alone.trim()
+        self._pairs.trim()
         self._fits.trim()
         self._halves.trim()
         self._lengths.trim()

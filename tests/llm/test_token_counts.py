@@ -104,3 +104,20 @@ def test_new_words_of_a_text_are_encoded_together(monkeypatch):
     monkeypatch.setattr(counts._model, "encode", lambda *args, **options: calls.append(args) or encode(*args, **options))
     assert counts.total(text) == expected and len(calls) == 1
     assert counts.total(text + " intern") == expected + counts.total("intern") and len(calls) <= 3
+
+
+def test_words_share_the_counts_of_their_pairs_of_tokens(monkeypatch, pieces):
+    counts, model = PieceCounts(tokenizer_file("piece_bpe_32k.model")), pieces[1]
+    words = [a + b + c for a in ("", "un", "re", "over", "dis", "inter") for b in (
+        "work", "play", "nation", "count", "order", "Straße\n", "Êtat", "port"
+    ) for c in ("", "s", "ed", "ing", "able", "al", "ally", "er", "\n\nThe")]
+    passes, extended = [], counts._extended
+    monkeypatch.setattr(counts, "_extended", lambda *args: passes.append(args) or extended(*args))
+    running = counts.running(" ".join(words))
+    assert len(passes) < len(words)
+    end = 0
+    for word in words:
+        before, end = end, end + len(word)
+        grown = [int(count) - int(running[before - 1] if before else 0) for count in running[before + 1 : end + 1]]
+        assert grown == [len(model.encode(word[:k])) for k in range(1, len(word) + 1)]
+        end += 1
