@@ -44,14 +44,16 @@ def best_match(pairs: DataFrame, key: str, id_column: str, extra: list[str]) ->
     return chosen.select(key, F.col(f"_m.{id_column}").alias(id_column), *[F.col(f"_m.{c}").alias(c) for c in extra], F.col("_m.score").alias("score"))
 
 
-def _closest(names: DataFrame, known: DataFrame, id_column: str, threshold: int) -> DataFrame:
+def _closest(names: DataFrame, known: DataFrame, id_column: str, threshold: int) -> tuple[DataFrame, DataFrame]:
     """Per string of ``names`` (one column) the best match among ``known`` (b, matched_name and the id):
-    a, the id, matched_name and score. Names without a match are left out."""
+    a, the id, matched_name and score. Names without a match are left out. The second table holds only the
+    names with a match (a, perhaps repeated), which are known before the best match is."""
     # Rows of one name score alike, so only that with the smallest id can win.
     first = F.min_by(F.struct(id_column, "matched_name"), F.struct(id_column)).alias("_k")
     known = known.groupBy("b").agg(first).select("b", f"_k.{id_column}", "_k.matched_name")
     pairs = closest_pairs(names, known.select("b", id_column), threshold)
-    return best_match(key_join(pairs, known, "b", "inner", null_safe=False), "a", id_column, ["matched_name"])
+    best = best_match(key_join(pairs, known, "b", "inner", null_safe=False), "a", id_column, ["matched_name"])
+    return best, pairs.select("a")
 
 
 def _spread_key(names: Column, columns: list[str]) -> Column:
@@ -72,10 +74,13 @@ def closest_companies(feed: DataFrame, companies: DataFrame, threshold: int = MA
     ``threshold`` (company_id, matched_name as stored, score), all null without one."""
     names = feed.select(normalize_name("company_name").alias("name_norm")).filter(F.col("name_norm").isNotNull()).distinct()
     known = _normalized_companies(companies).withColumnRenamed("name", "matched_name")
-    best = _closest(names, known, "company_id", threshold).withColumnRenamed("a", "name_norm")
-    # Both sides hold one row per normalized name.
-    joined = key_join(names, best, "name_norm", "left", null_safe=False)
-    return joined.select("name_norm", "company_id", "matched_name", "score")
+    best, paired = _closest(names, known, "company_id", threshold)
+    best = best.select(F.col("a").alias("name_norm"), "company_id", "matched_name", "score")
+    # Names without a match are added as rows of their own. Callers that want matches only filter by the id; Spark
+    # then drops this part of the plan, and the feed isn't read for its names again.
+    missed = key_join(names, paired, [("name_norm", "a")], "left_anti", null_safe=False)
+    nulls = [F.lit(None).cast(best.schema[c].dataType).alias(c) for c in ("company_id", "matched_name", "score")]
+    return best.unionByName(missed.select("name_norm", *nulls))
 
 
 def fuzzy_lookup(
@@ -89,7 +94,7 @@ def fuzzy_lookup(
     known = lookup.select(
         quoted(lookup_id).alias("_fs_id"), quoted(lookup_key).alias("matched_name"), normalize_name(quoted(lookup_key)).alias("b")
     ).filter(F.col("b").isNotNull())
-    best = _closest(names, known, "_fs_id", threshold).select(
+    best = _closest(names, known, "_fs_id", threshold)[0].select(
         F.col("a").alias("_fs_norm"), F.col("_fs_id").alias(f"matched_{lookup_id}"), "matched_name", F.col("score").alias("match_score")
     )
     keyed = feed.withColumn("_fs_norm", _spread_key(quoted(feed_key), feed.columns))
@@ -151,7 +156,7 @@ def closest_industries(feed: DataFrame, industries: DataFrame, threshold: int =
     misses = key_join(texts, industries.select(F.col("name").alias("industry")), "industry", "left_anti", null_safe=False)
     misses = misses.withColumn("a", normalize_name("industry"))
     known = industries.select(F.col("id").alias("industry_id"), F.col("name").alias("matched_name"), normalize_name("name").alias("b")).filter(F.col("b").isNotNull())
-    best = _closest(misses.select("a"), known, "industry_id", threshold)
+    best, _ = _closest(misses.select("a"), known, "industry_id", threshold)
     # One suggestion per normalized text; only a few raw texts share a normalized form.
     joined = key_join(misses, best, "a", "left", null_safe=False)
     return joined.select("industry", "industry_id", "matched_name", "score")

@@ -215,3 +215,16 @@ def test_listings_are_not_sorted_to_receive_their_matches(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert top.endswith("ShuffledHash")
     assert rows == [("x", "7", 100), ("y", "7", 100), ("z", None, None)]
+
+
+def test_listings_are_matched_with_two_scans(spark, scratch_dir):
+    """One scan finds the names, which are compared at once; the other gives the rows that receive the matches."""
+    names = ["Acme Corp", "acme  corp", "Zebra", "Zebra", None, " "]
+    spark.createDataFrame([(n, "x") for n in names], "company_name string, title string").write.parquet(f"{scratch_dir}/feed")
+    feed = spark.read.parquet(f"{scratch_dir}/feed")
+    companies = spark.createDataFrame([("7", "ACME Corp"), ("8", None)], "company_id string, name string")
+    matched = matching.match_feed(feed, companies)
+    assert matched._jdf.queryExecution().optimizedPlan().toString().count("Relation [company_name#") == 1
+    assert sorted(str(r.company_id) for r in matched.collect()) == ["7", "7", "None", "None", "None", "None"]
+    closest = sorted(tuple(r) for r in matching.closest_companies(feed, companies).collect())
+    assert closest == [("acme corp", "7", "ACME Corp", 100), ("zebra", None, None, None)]
