@@ -42,11 +42,12 @@ def enrich_files(
     encoding: str = "ISO-8859-1",
 ) -> None:
     """Make an exported listing feed load-ready with exported lookups, and write it as UTF-8 CSV, replacing
-    earlier output. Industries without an id are listed beside it; they and extra columns are logged."""
-    with scratch_tables(spark, "listing-export") as keep:
-        listings = keep(read_export(spark, listings_path, encoding))
-        companies, industries = (read_export(spark, path, encoding) for path in (companies_path, industries_path))
-        report_enrichment(enrich_feed(listings, companies, industries, run_ts), output_path)
+    earlier output. Industries without an id are listed beside it; they and extra columns are logged. The
+    listings are read by the lookups, whose result is stored once for all outputs."""
+    listings, companies, industries = (
+        read_export(spark, path, encoding) for path in (listings_path, companies_path, industries_path)
+    )
+    report_enrichment(enrich_feed(listings, companies, industries, run_ts), output_path)
 
 
 def load_files(
